@@ -8,7 +8,9 @@ makes Spark refuse to start it.
 
 Input that has ended can be flushed: :func:`end_inputs` appends one sentinel record
 far in the future to each input folder, which moves event time past every open
-window; the sentinel itself never matches and is never emitted.
+window; the sentinel itself never matches and is never emitted. The run that reads
+the sentinel follows it with a micro-batch without data, in which the moved watermark
+emits what was held back.
 """
 
 from __future__ import annotations
@@ -75,11 +77,12 @@ def end_inputs(spark: SparkSession, folders: Sequence[str], schemas: Sequence[st
     """Append one end-of-input sentinel row to each input folder: all columns null
     except the time, set far in the future."""
     for folder, schema, time in zip(folders, schemas, time_columns):
-        empty = spark.createDataFrame([], schema)
-        row = empty.select(*[(F.lit(END_OF_INPUT).cast("timestamp") if c == time
-                              else F.lit(None).cast(empty.schema[c].dataType)).alias(c)
-                             for c in empty.columns])
-        spark.range(1).crossJoin(row).drop("id").write.mode("append").parquet(folder)
+        fields = spark.createDataFrame([], schema).schema.fields
+        # One row, one file: a stream reading a file per micro-batch sees it at once.
+        row = spark.range(1, numPartitions=1).select(
+            *[(F.lit(END_OF_INPUT) if f.name == time else F.lit(None)).cast(f.dataType)
+              .alias(f.name) for f in fields])
+        row.write.mode("append").parquet(folder)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: str | T.StructType) -> DataFrame:
