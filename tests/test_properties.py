@@ -93,3 +93,34 @@ def test_history_intervals_reproduce_asof(spark, folder):
                                                      or o["record_ts"] < r["valid_to"]):
                 tier = r["tier"]
         assert tier == o["customer_tier"], o
+
+
+def test_upsert_in_batches_equals_one_merge(spark, folder):
+    from tidejoin.operators.tables import upsert_into
+    from tidejoin.session import scratch_root
+    rows = enrichment.enriched_orders(spark, folder, with_seq=True)
+    whole = enrichment.upsert_enriched_orders(spark, folder)
+    path = scratch_root(spark, "upsert") + "/orders"
+    mid = rows.approxQuantile("seq", [0.5], 0.0)[0]
+    upsert_into(spark, path, rows.where(f"seq < {mid}"), "order_id")
+    upsert_into(spark, path, rows.where(f"seq >= {mid}"), "order_id")
+    final = upsert_into(spark, path, rows.where(f"seq >= {mid}"), "order_id")
+    cols = whole.columns
+    assert Counter(tuple(r[c] for c in cols) for r in final.collect()) == Counter(
+        tuple(r[c] for c in cols) for r in whole.collect())
+
+
+def test_roster_table_merge_in_place(spark, folder):
+    from tidejoin.operators.tables import merge_into_roster_table
+    from tidejoin.session import scratch_root
+    roster = read_table(spark, folder, "customer_roster")
+    changes = read_table(spark, folder, "tier_updates")
+    path = scratch_root(spark, "roster") + "/customers"
+    mid = changes.approxQuantile("seq", [0.5], 0.0)[0]
+    merge_into_roster_table(spark, path, changes.where(f"seq < {mid}"), roster=roster)
+    merge_into_roster_table(spark, path, changes.where(f"seq >= {mid}"))
+    final = merge_into_roster_table(spark, path, changes.where(f"seq >= {mid}"))
+    cols = ["customer_id", "tier", "timestamp", "source"]
+    want = tiers.merge_tier_changes_into_roster(spark, folder)
+    assert Counter(tuple(r[c] for c in cols) for r in final.collect()) == Counter(
+        tuple(r[c] for c in cols) for r in want.collect())

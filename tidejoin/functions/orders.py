@@ -61,8 +61,8 @@ def coalesce_sides(order: Column, change: Column, field: str) -> Column:
 
 
 def epoch_second(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 UTC, rounded down."""
-    return F.unix_seconds(ts)
+    """Whole seconds since 1970-01-01 UTC, rounded down (also before 1970)."""
+    return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("bigint")
 
 
 def join_trace_line(epoch_sec: Column, customer_id: Column, order_id: Column,

@@ -186,22 +186,39 @@ def anchored_windows(df: DataFrame, on: str = "customer_id", time: str = "record
     :func:`assign_anchored`). One row per record (equal ``arrival`` once):
     ``on``, ``arrival``, ``time``, ``window_start`` (null when dropped), ``dropped``.
 
-    The rule is sequential per key, so it runs as a grouped pandas step; only the key,
-    arrival and time columns travel to Python.
+    The rule is sequential per key. Rows are hash-partitioned by key and sorted by
+    (key, arrival) within each partition. One pandas pass per partition then walks them,
+    restarting the state at each new key, so there is no per-key call overhead. Only the
+    key, arrival and time columns travel to Python, and copies are removed before that.
     """
     size_us, grace_us = to_micros(size), to_micros(grace)
 
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        start, dropped, _ = assign_anchored(pdf["t"].to_numpy(dtype=np.int64), size_us, grace_us)
-        return pd.DataFrame({"key": pdf["key"].to_numpy(), "seq": pdf["seq"].to_numpy(),
-                             "t": pdf["t"].to_numpy(), "window_start": start,
-                             "dropped": dropped})
+    def per_partition(batches):
+        key, state = None, None
+        for pdf in batches:
+            keys = pdf["key"].to_numpy()
+            times = pdf["t"].to_numpy(dtype=np.int64)
+            start = np.empty(len(pdf), dtype=np.int64)
+            dropped = np.empty(len(pdf), dtype=bool)
+            i = 0
+            while i < len(pdf):
+                j = i
+                while j < len(pdf) and keys[j] == keys[i]:
+                    j += 1
+                if keys[i] != key:
+                    key, state = keys[i], None
+                s_, d_, state = assign_anchored(times[i:j], size_us, grace_us, state)
+                start[i:j], dropped[i:j] = s_, d_
+                i = j
+            yield pd.DataFrame({"key": keys, "seq": pdf["seq"].to_numpy(), "t": times,
+                                "window_start": start, "dropped": dropped})
 
     slim = (df.select(F.col(on).alias("key"), F.col(arrival).alias("seq"),
                       micros(time).alias("t"))
-            .dropDuplicates(["key", "seq"]))
-    out = slim.groupBy("key").applyInPandas(per_key, ANCHOR_SCHEMA)
+            .repartition("key")
+            .dropDuplicates(["key", "seq"])
+            .sortWithinPartitions("key", "seq"))
+    out = slim.mapInPandas(per_partition, ANCHOR_SCHEMA)
     return out.select(F.col("key").alias(on), F.col("seq").alias(arrival),
                       F.timestamp_micros("t").alias(time),
                       F.when(~F.col("dropped"), F.timestamp_micros("window_start"))

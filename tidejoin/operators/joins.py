@@ -72,12 +72,11 @@ def window_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     right_time = right_time or time
     joiner = joiner or _default_joiner
     w = to_micros(window)
-    lid, rid = as_list(left_id), as_list(right_id)
+    rid = as_list(right_id)
     lk, rk = _key_names(on, "l"), _key_names(on, "r")
 
     L = left.select(*[F.col(k).alias(a) for k, a in zip(on, lk)],
                     micros(time).alias("__lt"), bucket_of(time, w).alias("__lb"),
-                    *[F.col(c).alias(f"__lid{i}") for i, c in enumerate(lid)],
                     row_struct(left).alias("__l"))
     rb = bucket_of(right_time, w)
     R = right.select(*[F.col(k).alias(a) for k, a in zip(on, rk)],
@@ -90,18 +89,17 @@ def window_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     cond_col = cond[0]
     for c in cond[1:]:
         cond_col = cond_col & c
-    lids = [f"__lid{i}" for i in range(len(lid))]
     rids = [f"__rid{i}" for i in range(len(rid))]
 
     if how in ("inner", "left"):
         joined = L.join(R, cond_col, "inner" if how == "inner" else "left_outer")
-        # Copies share key and bucket: de-duplicate inside the join's partitioning.
-        rows = joined.dropDuplicates(lk + ["__lb"] + lids + rids)
-        rows = rows.select("__l", "__r")
+        # Copies of a record are equal rows and share key and bucket: a hash distinct
+        # over key, bucket and both records removes them inside the join's partitioning.
+        rows = joined.select(*lk, "__lb", "__l", "__r").distinct().select("__l", "__r")
     else:
         joined = L.join(R, cond_col, "full_outer")
         with_left = (joined.where(F.col("__l").isNotNull())
-                     .dropDuplicates(lk + ["__lb"] + lids + rids).select("__l", "__r"))
+                     .select(*lk, "__lb", "__l", "__r").distinct().select("__l", "__r"))
         # A right record visits three buckets; it is unmatched only if all three visits
         # found nothing.
         right_only = (joined.where(F.col("__l").isNull())
@@ -198,8 +196,8 @@ def table_join(stream: DataFrame, changes: DataFrame, on: str | Sequence[str],
             c = F.col(f"__k{i}") == F.col(f"__ck{i}")
             cond = c if cond is None else cond & c
         joined = S.join(C, cond, "inner" if how == "inner" else "left_outer")
-        keys = [f"__k{i}" for i in range(len(on))] + [f"__id{i}" for i in range(len(sid))]
-        rows = joined.dropDuplicates(keys)
+        keys = [f"__k{i}" for i in range(len(on))]
+        rows = joined.select(*keys, "__l", "__r").distinct()
         return rows.select(*joiner(l, r), l.getField(result_source).alias(result_time))
     if lookup != "as_of":
         raise ValueError(f"lookup must be as_of or current, not {lookup!r}")
@@ -262,8 +260,8 @@ def table_join(stream: DataFrame, changes: DataFrame, on: str | Sequence[str],
               .where(F.col("__side") == 1))
     if how == "inner":
         looked = looked.where(F.col("__m").isNotNull())
-    ids = [f"__id{i}" for i in range(len(sid))]
-    # Copies of a record share key and bucket: de-duplicate in the window's partitioning.
-    rows = looked.dropDuplicates(ks + ["__b"] + ids)
+    # Copies of a record are equal rows sharing key and bucket: a hash distinct removes
+    # them inside the window's partitioning.
+    rows = looked.select(*ks, "__b", "__l", "__m").distinct()
     m = F.col("__m")
     return rows.select(*joiner(l, m), l.getField(result_source).alias(result_time))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.functions.orders import (UNKNOWN_TIER, customer_order, join_trace_line, match_kind,
-                                       pair)
-from tidejoin.functions.wire import CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD, encode_pair, encode_value
+from tidejoin.functions.orders import (UNKNOWN_TIER, customer_order, epoch_second,
+                                       join_trace_line, match_kind, pair)
+from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD, encode_pair,
+                                     encode_value)
 from tidejoin.operators.anti import window_anti_join
 from tidejoin.operators.common import micros, to_micros
 from tidejoin.operators.event_time import with_neighbor
@@ -209,7 +210,7 @@ FROM o LEFT JOIN c ON o.customer_id = c.customer_id
 def join_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable audit line per window left join result."""
     rows = window_join_left(spark, data_dir)
-    sec = F.floor(micros("timestamp") / F.lit(1_000_000)).cast("bigint")
+    sec = epoch_second(F.col("timestamp"))
     return rows.select(sec.alias("epoch_second"), "customer_id", "order_id", "customer_tier",
                        join_trace_line(sec, F.col("customer_id"), F.col("order_id"),
                                        F.col("customer_tier")).alias("line"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.functions.wire import ORDER_RECORD, TIER_RECORD, decode, validate
+from tidejoin.functions.wire import ORDER_RECORD, TIER_RECORD, decode, quarantine, validate
 from tidejoin.operators.profiles import partition_summary, property_profile
 from tidejoin.operators.tables import compact_log
 from tidejoin.plans.inputs import (customer_roster, order_log, placed_orders, tier_log,
@@ -41,6 +41,16 @@ def validate_tier_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("partition", "offset", "key", "error")
 
 
+def quarantine_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid order-log records with their reason and value, once per log position."""
+    return quarantine(order_log(spark, data_dir).dropDuplicates(LOG_IDS), ORDER_RECORD)
+
+
+def quarantine_tier_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid tier-log records with their reason and value, once per log position."""
+    return quarantine(tier_log(spark, data_dir).dropDuplicates(LOG_IDS), TIER_RECORD)
+
+
 def publish_orders_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded orders as a keyed order log, in arrival order per order id."""
     orders = placed_orders(spark, data_dir).dropDuplicates(["seq"])

@@ -51,9 +51,17 @@ def job_paths(root: str, name: str) -> dict[str, str]:
 
 def start(df: DataFrame, name: str, sink: str, checkpoint: str, fmt: str = "parquet",
           output_mode: str = "append", trigger: str = "availableNow",
-          foreach_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+          foreach_batch: Callable[[DataFrame, int], None] | None = None,
+          watermark_policy: str = "min") -> StreamingQuery:
     """Start a named streaming query; ``trigger`` is ``availableNow`` (process what is
-    there, then stop) or ``continuous`` (a micro-batch every commit interval)."""
+    there, then stop) or ``continuous`` (a micro-batch every commit interval).
+
+    ``watermark_policy`` decides how the watermarks of several inputs combine: ``min``
+    (default) waits for the slowest input, so a quiet input holds back unmatched rows of
+    the other; ``max`` follows the fastest, as a single stream clock would, but drops
+    the slower input's rows during a backfill.
+    """
+    df.sparkSession.conf.set("spark.sql.streaming.multipleWatermarkPolicy", watermark_policy)
     writer = (df.writeStream.queryName(name.replace("-", "_"))
               .option("checkpointLocation", checkpoint).outputMode(output_mode))
     writer = (writer.trigger(availableNow=True) if trigger == "availableNow"
@@ -72,6 +80,15 @@ def run_until_done(df: DataFrame, name: str, sink: str, checkpoint: str, **kw) -
     return q
 
 
+def stream_time(query: StreamingQuery) -> str | None:
+    """The event-time watermark of a running or finished query, from its last progress."""
+    progress = query.lastProgress
+    if not progress:
+        return None
+    return progress.get("eventTime", {}).get("watermark") if isinstance(progress, dict) \
+        else progress.eventTime.get("watermark")
+
+
 def end_inputs(spark: SparkSession, folders: Sequence[str], schemas: Sequence[str | T.StructType],
                time_columns: Sequence[str]) -> None:
     """Append one end-of-input sentinel row to each input folder: all columns null
