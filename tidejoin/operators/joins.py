@@ -155,7 +155,8 @@ def table_join(stream: DataFrame, changes: DataFrame, on: str | Sequence[str],
                change_time: str | None = None, stream_id: str | Sequence[str] = "seq",
                change_order: str | Sequence[str] = "seq", joiner: Joiner | None = None,
                result_time: str = "record_ts", result_source: str | None = None,
-               bucket: str | int | None = "1 hour", **stream_options) -> DataFrame:
+               bucket: str | int | None = "1 hour", stream_keys: DataFrame | None = None,
+               **stream_options) -> DataFrame:
     """Give each stream record the change of its key current at the record's time.
 
     ``lookup="as_of"``: the change with the greatest ``(change_time, change_order)``
@@ -167,7 +168,9 @@ def table_join(stream: DataFrame, changes: DataFrame, on: str | Sequence[str],
     stream record's ``result_source`` column (default: ``time``).
 
     ``bucket`` sets the time partitioning of the as-of join (see the module notes);
-    ``None`` partitions by key alone.
+    ``None`` partitions by key alone. The join needs the (key, bucket) pairs holding
+    stream records; ``stream_keys`` (the key columns and ``time``) may supply a cheaper
+    superset of them, such as keys read from raw records without decoding them fully.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be inner or left, not {how!r}")
@@ -236,7 +239,12 @@ def table_join(stream: DataFrame, changes: DataFrame, on: str | Sequence[str],
         last_in_bucket = (C.groupBy(*ks, "__b")
                           .agg(F.max_by("__r", F.struct("__t", *orders)).alias("__r"))
                           .withColumn("__f", F.lit(1)))
-        wanted = (S.select(*ks, "__b").distinct()
+        if stream_keys is not None:
+            where = stream_keys.select(*[F.col(k).alias(a) for k, a in zip(on, ks)],
+                                       bucket_col(time).alias("__b"))
+        else:
+            where = S.select(*ks, "__b")
+        wanted = (where.distinct()
                   .withColumn("__r", null_of(rstruct)).withColumn("__f", F.lit(0)))
         earlier = Window.partitionBy(*ks).orderBy("__b", "__f").rowsBetween(
             Window.unboundedPreceding, -1)

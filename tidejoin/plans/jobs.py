@@ -18,7 +18,7 @@ from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_R
                                      encode_pair, encode_value)
 from tidejoin.operators.event_time import with_stream_time
 from tidejoin.operators.joins import table_join, window_join
-from tidejoin.plans.inputs import decoded_orders, decoded_tiers
+from tidejoin.plans.inputs import decoded_orders, decoded_tiers, order_log
 
 JOB_PREFIX = "customer-orders-"
 JOBS = ("stream-stream-inner", "stream-stream-left", "stream-stream-outer",
@@ -30,9 +30,11 @@ JOIN_WINDOW = "10 seconds"
 
 
 def enrich(orders: DataFrame, changes: DataFrame, kind: str,
-           window: str = JOIN_WINDOW, time: str = "record_ts") -> DataFrame:
+           window: str = JOIN_WINDOW, time: str = "record_ts",
+           order_keys: DataFrame | None = None) -> DataFrame:
     """Run one job's join on decoded frames; returns the output log rows
-    (``key``, ``value``, ``record_ts``)."""
+    (``key``, ``value``, ``record_ts``). ``order_keys`` optionally gives the as-of join
+    a cheap superset of the orders' (customer_id, time) pairs."""
     if kind.startswith("stream-stream-"):
         how = {"inner": "inner", "left": "left", "outer": "full"}[kind.rsplit("-", 1)[1]]
         if how == "full":
@@ -46,18 +48,26 @@ def enrich(orders: DataFrame, changes: DataFrame, kind: str,
         how = kind.rsplit("-", 1)[1]
         rows = table_join(orders, changes, "customer_id", how=how, lookup="as_of", time=time,
                           stream_id=RECORD_IDS, change_order=CHANGE_ORDER,
-                          joiner=customer_order, result_source="record_ts")
+                          joiner=customer_order, result_source="record_ts",
+                          stream_keys=order_keys)
     else:
         raise ValueError(f"unknown job {kind!r}")
     return rows.select(F.col("order_id").alias("key"),
                        encode_value(CUSTOMER_ORDER_RECORD).alias("value"), "record_ts")
 
 
+def raw_order_keys(log: DataFrame) -> DataFrame:
+    """Customer id and record time of every raw order record, read with a streaming
+    JSON path lookup instead of a full decode; a superset of the valid orders' keys."""
+    return log.select(F.get_json_object("value", "$.customerId").alias("customer_id"),
+                      "record_ts")
+
+
 def customer_orders_job(spark: SparkSession, data_dir: str, kind: str,
                         on_error: str = "skip") -> DataFrame:
     orders = decoded_orders(spark, data_dir, on_error)
     changes = decoded_tiers(spark, data_dir, on_error)
-    return enrich(orders, changes, kind)
+    return enrich(orders, changes, kind, order_keys=raw_order_keys(order_log(spark, data_dir)))
 
 
 def customer_orders_stream_stream_inner(spark: SparkSession, data_dir: str) -> DataFrame:
