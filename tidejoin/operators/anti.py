@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidejoin.operators.common import as_list, bucket_of, micros, to_micros
@@ -35,3 +35,47 @@ def window_anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     # Copies share key and bucket: de-duplicate in the join's partitioning.
     kept = kept.dropDuplicates(on + ["__lb"] + [c for c in lid if c not in on])
     return kept.drop("__lt", "__lb")
+
+
+def window_match_counts(left: DataFrame, right: DataFrame, on: str | Sequence[str],
+                        windows: dict[str, str | int | float], time: str = "record_ts",
+                        right_time: str | None = None, left_id: str | Sequence[str] = "seq",
+                        right_id: str | Sequence[str] = "seq") -> DataFrame:
+    """Each ``left`` record (one row per id) with, per named window, the number of
+    ``right`` records of equal key within that window (ends included).
+
+    Counts come from a RANGE window over time instead of a join, so no pair is ever
+    built: rows are partitioned by key and a time bucket as wide as the widest window,
+    right rows visit the three buckets they can match in, and per left row the count is
+    the number of right rows within +-window. Copies (equal ids) count once.
+    """
+    on, lid, rid = as_list(on), as_list(left_id), as_list(right_id)
+    right_time = right_time or time
+    widths = {name: to_micros(w) for name, w in windows.items()}
+    width = max(widths.values())
+    ks = [f"__k{i}" for i in range(len(on))]
+    n_ids = max(len(lid), len(rid))
+    id_types = [left.schema[c].dataType for c in lid]
+
+    def ids(df, cols):
+        out = [F.col(c).alias(f"__id{i}") for i, c in enumerate(cols)]
+        out += [F.lit(None).cast(id_types[i] if i < len(id_types) else "bigint").alias(f"__id{i}")
+                for i in range(len(cols), n_ids)]
+        return out
+
+    L = left.select(*[F.col(k).alias(a) for k, a in zip(on, ks)], micros(time).alias("__t"),
+                    bucket_of(time, width).alias("__b"), F.lit(1).alias("__side"),
+                    *ids(left, lid), F.struct(*[F.col(f"`{c}`") for c in left.columns]).alias("__l"))
+    rb = bucket_of(right_time, width)
+    R = right.select(*[F.col(k).alias(a) for k, a in zip(on, ks)],
+                     micros(right_time).alias("__t"),
+                     F.explode(F.array(rb - 1, rb, rb + 1)).alias("__b"), F.lit(0).alias("__side"),
+                     *ids(right, rid), F.lit(None).cast(L.schema["__l"].dataType).alias("__l"))
+    idn = [f"__id{i}" for i in range(n_ids)]
+    rows = (L.unionByName(R).repartition(*ks, "__b")
+            .dropDuplicates([*ks, "__b", "__side", *idn]))
+    order = Window.partitionBy(*ks, "__b").orderBy("__t")
+    for name, w in widths.items():
+        rows = rows.withColumn(name, F.sum(1 - F.col("__side")).over(order.rangeBetween(-w, w)))
+    return rows.where(F.col("__side") == 1).select(
+        "__l.*", *[F.col(name).cast("bigint").alias(name) for name in widths])

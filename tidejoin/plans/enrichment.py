@@ -15,7 +15,7 @@ from tidejoin.functions.orders import (UNKNOWN_TIER, customer_order, epoch_secon
                                        join_trace_line, match_kind, pair)
 from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD, encode_pair,
                                      encode_value)
-from tidejoin.operators.anti import window_anti_join
+from tidejoin.operators.anti import window_anti_join, window_match_counts
 from tidejoin.operators.common import micros, to_micros
 from tidejoin.operators.event_time import with_neighbor
 from tidejoin.operators.joins import latest_by_key, table_join, window_join
@@ -297,13 +297,13 @@ def unknown_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_fanout_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders match 0, 1, 2, ... tier changes in the 10 s window join."""
+    """How many orders match 0, 1, 2, ... tier changes in the 10 s window join.
+
+    Counts come from a time-range window per customer and time bucket, so the pairs
+    themselves are never built."""
     orders, changes = placed_orders(spark, data_dir), tier_updates(spark, data_dir)
-    rows = window_join(orders, changes, "customer_id", window=DEFAULT_WINDOW, how="left",
-                       joiner=lambda o, c: [o.getField("seq").alias("seq"),
-                                            c.isNotNull().alias("hit")])
-    per_order = rows.groupBy("seq").agg(F.sum(F.col("hit").cast("bigint")).alias("matches"))
-    return per_order.groupBy("matches").agg(F.count(F.lit(1)).alias("orders"))
+    counts = window_match_counts(orders, changes, "customer_id", {"matches": DEFAULT_WINDOW})
+    return counts.groupBy("matches").agg(F.count(F.lit(1)).alias("orders"))
 
 
 ORDER_FANOUT_DISTRIBUTION_SQL = _RECORDS_SQL + """,
@@ -321,25 +321,17 @@ SENSITIVITY_WINDOWS = (1, 10, 60, 600, 3600)
 def window_match_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and unmatched orders of the window join for windows of 1 s to 1 h.
 
-    One join at the widest window records each pair's distance; every narrower window
-    is a filter on that distance, so the data is joined once.
+    Each order's match count for every window comes from time-range windows in one
+    pass; pairs are counted, never built, so a wide window over a busy customer costs
+    no more than a narrow one.
     """
     orders, changes = placed_orders(spark, data_dir), tier_updates(spark, data_dir)
-    widest = max(SENSITIVITY_WINDOWS)
-    rows = window_join(orders, changes, "customer_id", window=widest, how="left",
-                       joiner=lambda o, c: [
-                           o.getField("seq").alias("seq"),
-                           F.abs(micros(c.getField("record_ts"))
-                                 - micros(o.getField("record_ts"))).alias("gap")])
-    per_order = rows.groupBy("seq").agg(
-        F.min("gap").alias("nearest"),
-        *[F.sum((F.col("gap") <= F.lit(to_micros(w))).cast("bigint")).alias(f"p{w}")
-          for w in SENSITIVITY_WINDOWS])
-    totals = per_order.agg(
-        *[F.coalesce(F.sum(f"p{w}"), F.lit(0)).cast("bigint").alias(f"p{w}")
+    counts = window_match_counts(orders, changes, "customer_id",
+                                 {f"m{w}": w for w in SENSITIVITY_WINDOWS})
+    totals = counts.agg(
+        *[F.coalesce(F.sum(f"m{w}"), F.lit(0)).cast("bigint").alias(f"p{w}")
           for w in SENSITIVITY_WINDOWS],
-        *[F.sum((F.col("nearest").isNull() | (F.col("nearest") > F.lit(to_micros(w))))
-                .cast("bigint")).alias(f"u{w}") for w in SENSITIVITY_WINDOWS])
+        *[F.sum((F.col(f"m{w}") == 0).cast("bigint")).alias(f"u{w}") for w in SENSITIVITY_WINDOWS])
     stack = ", ".join(f"{w}L, p{w}, u{w}" for w in SENSITIVITY_WINDOWS)
     return totals.selectExpr(
         f"stack({len(SENSITIVITY_WINDOWS)}, {stack}) AS (window_seconds, pairs, unmatched_orders)")
