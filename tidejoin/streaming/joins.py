@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidejoin.operators.common import as_list, micros, row_struct, to_micros
+from tidejoin.operators.common import as_list, bucket_of, micros, row_struct, to_micros
 
 # Python steps of this module run on executors, which need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,14 +72,25 @@ def stream_window_join(left: DataFrame, right: DataFrame, on: str | Sequence[str
     w_ms = to_micros(window) // 1000
     L = dedupe_within_watermark(left, as_list(left_id), time, delay)
     R = dedupe_within_watermark(right, as_list(right_id), right_time, delay)
-    L = L.select(*[F.col(k).alias(f"__lk{i}") for i, k in enumerate(on)],
+    # Inner and left joins also key their state by a time bucket one window wide, each
+    # right record visiting the three buckets it can match in, so a busy key's state is
+    # split into short lists. A full join keys by the key alone: a right record must
+    # surface unmatched exactly once.
+    bucketed = how != "full"
+    width = max(to_micros(window), 1)
+    lb = [bucket_of(time, width).alias("__lb")] if bucketed else []
+    rbc = bucket_of(right_time, width)
+    rb = [F.explode(F.array(rbc - 1, rbc, rbc + 1)).alias("__rb")] if bucketed else []
+    L = L.select(*[F.col(k).alias(f"__lk{i}") for i, k in enumerate(on)], *lb,
                  F.col(time).alias("__lt"), row_struct(left).alias("__l"))
-    R = R.select(*[F.col(k).alias(f"__rk{i}") for i, k in enumerate(on)],
+    R = R.select(*[F.col(k).alias(f"__rk{i}") for i, k in enumerate(on)], *rb,
                  F.col(right_time).alias("__rt"), row_struct(right).alias("__r"))
     cond = ((F.col("__rt") >= F.col("__lt") - F.expr(f"INTERVAL {w_ms} MILLISECONDS"))
             & (F.col("__rt") <= F.col("__lt") + F.expr(f"INTERVAL {w_ms} MILLISECONDS")))
     for i in range(len(on)):
         cond = cond & (F.col(f"__lk{i}") == F.col(f"__rk{i}"))
+    if bucketed:
+        cond = cond & (F.col("__lb") == F.col("__rb"))
     kind = {"inner": "inner", "left": "left_outer", "full": "full_outer"}[how]
     joined = L.join(R, cond, kind)
     l, r = F.col("__l"), F.col("__r")
