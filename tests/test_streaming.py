@@ -73,6 +73,11 @@ def test_stream_anchored_windows_equal_batch(spark):
         event_time.anchored_windows(spark, FOLDER), cols)
 
 
+def test_stream_asof_in_one_batch_equals_batch(spark):
+    assert bag(streaming.streaming_asof_tier_join_left(spark, FOLDER, batches=1)) == bag(
+        enrichment.asof_tier_join_left(spark, FOLDER))
+
+
 def test_stream_asof_gives_one_row_per_order(spark):
     got = streaming.streaming_asof_tier_join_left(spark, FOLDER)
     orders = read_table(spark, FOLDER, "placed_orders").dropDuplicates(["seq"]).count()

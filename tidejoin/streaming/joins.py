@@ -16,6 +16,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -177,23 +178,30 @@ def _stateful_asof(stream: DataFrame, changes: DataFrame, on: list[str], how: st
     def step(key: tuple, batches: Iterator[pd.DataFrame],
              state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True)
-        current = dict(zip(rnames, state.get)) if state.exists else None
-        pdf = pdf.sort_values(["__t", "__side", *onames], kind="stable", na_position="first")
-        rows = []
-        for rec in pdf.to_dict("records"):
-            if rec["__side"] == 0:
-                current = {c: rec[c] for c in rnames}
-                continue
-            if current is None and inner:
-                continue
-            out = {c: rec[c] for c in lnames}
-            out.update(current if current is not None else {c: None for c in rnames})
-            out["__hit"] = current is not None
-            rows.append(out)
-        if current is not None:
-            state.update(tuple(current[c] for c in rnames))
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in out_fields])
+        pdf = pdf.sort_values(["__t", "__side", *onames], kind="stable",
+                              na_position="first").reset_index(drop=True)
+        is_change = (pdf["__side"] == 0).to_numpy()
+        # Position of the last change at or before each row, -1 before the first one.
+        last = np.maximum.accumulate(np.where(is_change, np.arange(len(pdf)), -1))
+        rows = ~is_change
+        picked = last[rows]
+        hit = picked >= 0
+        out = pdf.loc[rows, lnames].reset_index(drop=True)
+        taken = pdf.loc[picked[hit], rnames].reset_index(drop=True)
+        for c in rnames:
+            col = pd.Series([None] * len(out), dtype=object)
+            if state.exists:
+                col[:] = state.get[rnames.index(c)]
+            col[np.flatnonzero(hit)] = taken[c].to_numpy(dtype=object)
+            out[c] = col
+        out["__hit"] = hit | state.exists
+        if inner:
+            out = out[out["__hit"]]
+        if is_change.any():
+            final = pdf.loc[int(np.flatnonzero(is_change)[-1]), rnames]
+            state.update(tuple(None if pd.isna(v) else v for v in final.tolist()))
+        if len(out):
+            yield out[[f.name for f in out_fields]]
 
     looked = both.groupBy(*key_cols).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
