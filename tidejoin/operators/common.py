@@ -66,20 +66,3 @@ def null_of(dtype: T.DataType) -> Column:
 
 def struct_type(df: DataFrame) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-
-
-def dedupe_within(df: DataFrame, partition_cols: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    """Keep one row per record id, shuffling only on ``partition_cols``.
-
-    Copies of a record agree in every column, so they agree in ``partition_cols`` too.
-    Hash partitioning on those columns satisfies the clustering the de-duplication
-    needs, and a following window or aggregate on the same columns reuses it: the data
-    crosses the network once.
-    """
-    cols = list(partition_cols)
-    return df.repartition(*cols).dropDuplicates(cols + [c for c in ids if c not in cols])
-
-
-def distinct_records(df: DataFrame, ids: str | Sequence[str] = "seq") -> DataFrame:
-    """One row per record id (copies of a record are equal rows)."""
-    return df.dropDuplicates(as_list(ids))

@@ -16,7 +16,7 @@ from tidejoin.functions.orders import (UNKNOWN_TIER, customer_order, epoch_secon
 from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD, encode_pair,
                                      encode_value)
 from tidejoin.operators.anti import window_anti_join, window_match_counts
-from tidejoin.operators.common import micros, to_micros
+from tidejoin.operators.common import micros
 from tidejoin.operators.event_time import with_neighbor
 from tidejoin.operators.joins import latest_by_key, table_join, window_join
 from tidejoin.plans.inputs import customer_roster, placed_orders, tier_updates

@@ -31,7 +31,6 @@ from tidejoin.functions.wire import ORDER_RECORD, TIER_RECORD, decode, validate
 from tidejoin.operators.common import micros, to_micros
 from tidejoin.operators.event_time import assign_anchored
 from tidejoin.sources.logs import read_log, topic_name
-from tidejoin.sources.tables import LOG_SCHEMA
 
 # Python steps of this module run on executors, which need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -107,21 +106,6 @@ def stream_folder(spark: SparkSession, folder: str, schema: str | T.StructType)
     return spark.readStream.schema(schema).parquet(folder)
 
 
-def append_batches(df: DataFrame, folder: str, order: str, bounds: Sequence[int]) -> list[DataFrame]:
-    """Split ``df`` by ``order`` at ``bounds`` into consecutive slices to append to a
-    stream's input folder one by one."""
-    edges = [None, *bounds, None]
-    parts = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col(order) >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col(order) < F.lit(hi))
-        parts.append(df.where(cond))
-    return parts
-
-
 # --- the customer-orders jobs -------------------------------------------------------
 
 def job_query(spark: SparkSession, kind: str, orders_log: DataFrame, tiers_log: DataFrame,
@@ -232,7 +216,3 @@ def stream_anchored_windows(stream: DataFrame, on: str = "customer_id", time: st
                       F.timestamp_micros("t").alias(time),
                       F.when(~F.col("dropped"), F.timestamp_micros("window_start"))
                       .alias("window_start"), "dropped")
-
-
-def log_frame_schema() -> str:
-    return LOG_SCHEMA
