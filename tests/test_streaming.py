@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -140,3 +142,18 @@ def test_restart_reads_nothing_twice(spark):
     assert spark.read.parquet(again["output"]).count() == n
     bad = spark.read.parquet(first["quarantine"])
     assert bad.where(F.col("error").isNull()).count() == 0 and bad.count() > 0
+
+
+@pytest.mark.parametrize("kind", ["stream-stream-left", "stream-stream-outer"])
+def test_named_join_job_flushes_at_end_of_input(spark, kind):
+    root = scratch_root(spark, f"flush-{kind}")
+    for name, topic in (("order_log", "orders-topic"), ("tier_log", "customers-topic")):
+        read_table(spark, FOLDER, name).write.partitionBy("partition").parquet(f"{root}/{topic}")
+    paths = run_job(spark, kind, f"{root}/orders-topic", f"{root}/customers-topic",
+                    f"{root}/jobs", on_error="skip", end_of_input=True)
+    got = bag(spark.read.parquet(paths["output"]), ["key", "value", "record_ts"])
+    batch = (jobs.customer_orders_stream_stream_left if kind.endswith("left")
+             else jobs.customer_orders_stream_stream_outer)(spark, FOLDER)
+    assert got == bag(batch, ["key", "value", "record_ts"])
+    bad = spark.read.parquet(paths["quarantine"])
+    assert bad.where("record_ts > TIMESTAMP '3000-01-01 00:00:00'").count() == 0

@@ -115,19 +115,28 @@ def job_query(spark: SparkSession, kind: str, orders_log: DataFrame, tiers_log:
     from tidejoin.functions.orders import customer_order, pair
     from tidejoin.functions.wire import CUSTOMER_ORDER_RECORD, encode_pair, encode_value
     from tidejoin.operators.joins import table_join, window_join
-    orders = decode(orders_log, ORDER_RECORD, on_error=on_error)
-    changes = decode(tiers_log, TIER_RECORD, on_error=on_error)
+    from tidejoin.streaming.joins import watermark_delay_ms
     ids = ["partition", "seq"]
+    # End-of-input markers move event time but are not records.
+    real = F.col("record_ts") < F.lit(END_OF_INPUT)
     if kind.startswith("stream-stream-"):
+        # The watermark is set on the raw logs, so that an end-of-input marker record,
+        # invalid by design, still moves event time before decoding drops it.
+        delay = f"{watermark_delay_ms(window, grace)} milliseconds"
+        orders = decode(orders_log.withWatermark("record_ts", delay).where(real), ORDER_RECORD,
+                        on_error=on_error)
+        changes = decode(tiers_log.withWatermark("record_ts", delay).where(real), TIER_RECORD,
+                         on_error=on_error)
         how = {"inner": "inner", "left": "left", "outer": "full"}[kind.rsplit("-", 1)[1]]
+        joiner = pair if how == "full" else customer_order
+        rows = window_join(orders, changes, "customer_id", window=window, how=how, grace=grace,
+                           left_id=ids, right_id=ids, joiner=joiner, watermarked=True)
         if how == "full":
-            rows = window_join(orders, changes, "customer_id", window=window, how="full",
-                               grace=grace, left_id=ids, right_id=ids, joiner=pair)
             return rows.select("key", encode_pair(ORDER_RECORD, "order", TIER_RECORD, "customer")
                                .alias("value"), "record_ts")
-        rows = window_join(orders, changes, "customer_id", window=window, how=how, grace=grace,
-                           left_id=ids, right_id=ids, joiner=customer_order)
     else:
+        orders = decode(orders_log.where(real), ORDER_RECORD, on_error=on_error)
+        changes = decode(tiers_log.where(real), TIER_RECORD, on_error=on_error)
         how = kind.rsplit("-", 1)[1]
         from tidejoin.streaming.joins import dedupe_within_watermark
         # Copies of a record carry the same record time; the watermark only bounds state.
@@ -139,15 +148,32 @@ def job_query(spark: SparkSession, kind: str, orders_log: DataFrame, tiers_log:
                        encode_value(CUSTOMER_ORDER_RECORD).alias("value"), "record_ts")
 
 
+def end_logs(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Append an end-of-input marker record to each log folder: null key and value,
+    partition -1, and a record time later than any real record."""
+    for folder in folders:
+        marker = spark.range(1, numPartitions=1).select(
+            F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"),
+            F.lit(-1).cast("bigint").alias("offset"),
+            F.lit(END_OF_INPUT).cast("timestamp").alias("record_ts"),
+            F.lit(-1).alias("partition"))
+        marker.write.mode("append").partitionBy("partition").parquet(folder)
+
+
 def run_job(spark: SparkSession, kind: str, orders_source: str, tiers_source: str, root: str,
             name: str | None = None, trigger: str = "availableNow", fmt: str = "parquet",
-            on_error: str = "skip", quarantine: bool = True) -> dict[str, str]:
+            on_error: str = "skip", quarantine: bool = True,
+            end_of_input: bool = False) -> dict[str, str]:
     """Run customer-orders job ``kind`` under its name (``customer-orders-<kind>``),
     reading both logs from their earliest position and appending results to the
     job's output log. In lenient mode invalid records go to a quarantine folder.
+    ``end_of_input=True`` (log folders only) first appends end-of-input markers, so
+    that every unmatched row still waiting for its window is emitted.
     Returns the job's folders."""
     name = name or f"customer-orders-{kind}"
     paths = job_paths(root, name)
+    if end_of_input:
+        end_logs(spark, [orders_source, tiers_source])
     orders_log = read_log(spark, orders_source, fmt=fmt, streaming=True)
     tiers_log = read_log(spark, tiers_source, fmt=fmt, streaming=True)
     query = job_query(spark, kind, orders_log, tiers_log, on_error=on_error)
@@ -155,10 +181,12 @@ def run_job(spark: SparkSession, kind: str, orders_source: str, tiers_source: st
     runner = run_until_done if trigger == "availableNow" else start
     runner(query, name, sink, paths["checkpoint"], trigger=trigger)
     if quarantine and on_error == "skip":
-        bad = (validate(orders_log, ORDER_RECORD).where(F.col("error").isNotNull())
+        real = F.col("record_ts") < F.lit(END_OF_INPUT)
+        bad = (validate(orders_log.where(real), ORDER_RECORD).where(F.col("error").isNotNull())
                .select(F.lit("orders").alias("topic"), "partition", "offset", "key", "value",
                        "record_ts", "error")
-               .unionByName(validate(tiers_log, TIER_RECORD).where(F.col("error").isNotNull())
+               .unionByName(validate(tiers_log.where(real), TIER_RECORD)
+                            .where(F.col("error").isNotNull())
                             .select(F.lit("customers").alias("topic"), "partition", "offset",
                                     "key", "value", "record_ts", "error")))
         runner(bad, f"{name}-quarantine", paths["quarantine"], paths["quarantine_checkpoint"],

@@ -64,15 +64,23 @@ def stream_window_join(left: DataFrame, right: DataFrame, on: str | Sequence[str
                        left_id: str | Sequence[str] = "seq",
                        right_id: str | Sequence[str] = "seq",
                        grace: str | int | float = "0 seconds", joiner: Joiner | None = None,
-                       result_time: str = "record_ts") -> DataFrame:
-    """Watermarked stream-stream join with the batch :func:`window_join` semantics."""
+                       result_time: str = "record_ts", watermarked: bool = False) -> DataFrame:
+    """Watermarked stream-stream join with the batch :func:`window_join` semantics.
+
+    ``watermarked=True`` says both inputs already carry a watermark on their time
+    column (for example set on a raw log before decoding), which is then kept.
+    """
     on = as_list(on)
     right_time = right_time or time
     joiner = joiner or (lambda l, r: [l.alias("left"), r.alias("right")])
     delay = watermark_delay_ms(window, grace)
     w_ms = to_micros(window) // 1000
-    L = dedupe_within_watermark(left, as_list(left_id), time, delay)
-    R = dedupe_within_watermark(right, as_list(right_id), right_time, delay)
+    if watermarked:
+        L = left.dropDuplicates([*as_list(left_id), time])
+        R = right.dropDuplicates([*as_list(right_id), right_time])
+    else:
+        L = dedupe_within_watermark(left, as_list(left_id), time, delay)
+        R = dedupe_within_watermark(right, as_list(right_id), right_time, delay)
     # Inner and left joins also key their state by a time bucket one window wide, each
     # right record visiting the three buckets it can match in, so a busy key's state is
     # split into short lists. A full join keys by the key alone: a right record must
