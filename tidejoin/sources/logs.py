@@ -8,7 +8,7 @@ connector must be on the classpath to use a topic.)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidejoin.functions.wire import WireRecord, encode_value
@@ -62,8 +62,10 @@ def publish(table: DataFrame, record: WireRecord, key: str, order: str,
     """A table as a keyed log: one JSON record per row, keyed by ``key``.
 
     Equal keys share a partition. When ``order`` is a numeric arrival sequence it is the
-    offset, so offsets are unique within a partition and rise with arrival per key;
-    otherwise offsets number each partition's rows in ``order``.
+    offset, so offsets are unique within a partition and rise with arrival per key.
+    A table without an arrival order (one row per key, such as a roster) takes Spark's
+    row ids as offsets: unique across the frame, so within each partition, and computed
+    without gathering a partition's rows into one task.
     """
     out = table.select(F.col(key).alias("key"), encode_value(record).alias("value"),
                        key_partition(key, partitions).alias("partition"),
@@ -71,6 +73,5 @@ def publish(table: DataFrame, record: WireRecord, key: str, order: str,
     if dict(table.dtypes)[order] in ("bigint", "int"):
         out = out.withColumn("offset", F.col("__order").cast("bigint"))
     else:
-        out = out.withColumn("offset", (F.row_number().over(
-            Window.partitionBy("partition").orderBy("__order")) - 1).cast("bigint"))
+        out = out.withColumn("offset", F.monotonically_increasing_id())
     return out.select(*LOG_COLUMNS)
