@@ -37,6 +37,10 @@ CASES = {
     "result_gaps": (enrichment.result_gaps, enrichment.RESULT_GAPS_SQL),
     "upsert_enriched_orders": (enrichment.upsert_enriched_orders,
                                enrichment.UPSERT_ENRICHED_ORDERS_SQL),
+    "validate_order_log": (logs.validate_order_log, logs.VALIDATE_ORDER_LOG_SQL),
+    "validate_tier_log": (logs.validate_tier_log, logs.VALIDATE_TIER_LOG_SQL),
+    "decode_order_log": (logs.decode_order_log, logs.DECODE_ORDER_LOG_SQL),
+    "decode_tier_log": (logs.decode_tier_log, logs.DECODE_TIER_LOG_SQL),
     "dedupe_redelivered_records": (logs.dedupe_redelivered_records,
                                    logs.DEDUPE_REDELIVERED_RECORDS_SQL),
     "dedupe_order_retries": (logs.dedupe_order_retries, logs.DEDUPE_ORDER_RETRIES_SQL),

@@ -41,6 +41,81 @@ def validate_tier_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("partition", "offset", "key", "error")
 
 
+def _validation_sql(table: str, fields: dict[str, str]) -> str:
+    """Reference SQL for the record rules of one log: one row per log position with
+    its error (null when valid) and the typed payload values."""
+    names = ", ".join(f"'{n}'" for n in fields)
+    required = " AND ".join(f"list_contains(k, '{n}')" for n, kind in fields.items()
+                            if kind != "time")
+    t = {n: f"json_type(value, '$.{n}')" for n in fields}
+    nulls = " OR ".join(f"{t[n]} = 'NULL'" for n in fields)
+    numeric = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+    wrong = []
+    for n, kind in fields.items():
+        if kind == "string":
+            wrong.append(f"{t[n]} <> 'VARCHAR'")
+        elif kind == "number":
+            wrong.append(f"{t[n]} NOT IN {numeric}")
+        else:
+            wrong.append(f"({t[n]} IS NOT NULL AND {t[n]} NOT IN {numeric} AND {t[n]} <> 'VARCHAR')")
+    ts_text = "json_extract_string(value, '$.timestamp')"
+    iso = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$'"
+    raw_number = r"""regexp_extract(value, '"timestamp"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)"""
+    cols = []
+    for n, kind in fields.items():
+        col = {"orderId": "order_id", "customerId": "customer_id", "productId": "product_id",
+               "amount": "amount", "tier": "tier", "timestamp": "timestamp"}[n]
+        if kind == "string":
+            cols.append(f"json_extract_string(value, '$.{n}') AS {col}")
+        elif kind == "number":
+            cols.append(f"CAST(json_extract(value, '$.{n}') AS DOUBLE) AS {col}")
+        else:
+            cols.append(f"""CASE WHEN {t[n]} IS NULL THEN record_ts
+                 WHEN {t[n]} = 'VARCHAR' THEN TRY_CAST({ts_text} AS TIMESTAMPTZ)
+                 ELSE make_timestamp(CAST(floor(CAST({raw_number} AS DECIMAL(38, 18)) * 1000000)
+                                          AS BIGINT))::TIMESTAMPTZ END AS {col}""")
+    return f"""
+WITH r AS (SELECT DISTINCT * FROM {table}),
+j AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+                     THEN json_keys(value) END AS k FROM r),
+v AS (
+  SELECT *, CASE
+    WHEN value IS NULL THEN 'null_value'
+    WHEN k IS NULL THEN 'malformed_json'
+    WHEN len(list_filter(k, lambda x: x NOT IN ({names}))) > 0 THEN 'unknown_property'
+    WHEN NOT ({required}) THEN 'missing_field'
+    WHEN {nulls} THEN 'null_field'
+    WHEN {" OR ".join(wrong)} THEN 'wrong_type'
+    WHEN {t['timestamp']} = 'VARCHAR' AND (NOT regexp_matches({ts_text}, {iso})
+         OR TRY_CAST({ts_text} AS TIMESTAMPTZ) IS NULL) THEN 'bad_timestamp'
+  END AS error FROM j)
+SELECT partition, "offset", key, error, {", ".join(cols)}, record_ts FROM v
+"""
+
+
+_ORDER_FIELDS = {"orderId": "string", "customerId": "string", "productId": "string",
+                 "amount": "number", "timestamp": "time"}
+_TIER_FIELDS = {"customerId": "string", "tier": "string", "timestamp": "time"}
+_ORDER_CHECK_SQL = _validation_sql("order_log", _ORDER_FIELDS)
+_TIER_CHECK_SQL = _validation_sql("tier_log", _TIER_FIELDS)
+
+VALIDATE_ORDER_LOG_SQL = f"""
+SELECT partition, "offset", key, error FROM ({_ORDER_CHECK_SQL})
+"""
+VALIDATE_TIER_LOG_SQL = f"""
+SELECT partition, "offset", key, error FROM ({_TIER_CHECK_SQL})
+"""
+DECODE_ORDER_LOG_SQL = f"""
+SELECT order_id, customer_id, product_id, amount, timestamp, record_ts, partition,
+       "offset" AS seq
+FROM ({_ORDER_CHECK_SQL}) WHERE error IS NULL
+"""
+DECODE_TIER_LOG_SQL = f"""
+SELECT customer_id, tier, timestamp, record_ts, partition, "offset" AS seq
+FROM ({_TIER_CHECK_SQL}) WHERE error IS NULL
+"""
+
+
 def quarantine_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid order-log records with their reason and value, once per log position."""
     return quarantine(order_log(spark, data_dir).dropDuplicates(LOG_IDS), ORDER_RECORD)
