@@ -152,9 +152,17 @@ def stream_table_join(stream: DataFrame, changes: DataFrame, on: str | Sequence[
                           as_list(change_order), joiner, result_time, result_source)
 
 
+# Groups of keys sharing one state row in the streaming as-of lookup.
+KEY_GROUPS = 256
+
+
 def _stateful_asof(stream: DataFrame, changes: DataFrame, on: list[str], how: str, time: str,
                    change_time: str, order: list[str], joiner: Joiner, result_time: str,
-                   result_source: str) -> DataFrame:
+                   result_source: str, key_groups: int = KEY_GROUPS) -> DataFrame:
+    """Keys are hashed into ``key_groups`` groups; each group's state maps its keys to
+    their latest change. One Python call then serves a whole group per micro-batch
+    instead of one call per key, and the state of a group stays small as long as there
+    are enough groups for the number of keys."""
     lcols, rcols = stream.columns, changes.columns
     key_cols = [f"__k{i}" for i in range(len(on))]
     S = stream.select(*[F.col(k).alias(a) for k, a in zip(on, key_cols)],
@@ -170,48 +178,66 @@ def _stateful_asof(stream: DataFrame, changes: DataFrame, on: list[str], how: st
         micros(change_time).alias("__t"), F.lit(0).alias("__side"),
         *[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
         *_nulls(stream, "l__"), *_flat(changes, "r__"))
-    both = S.unionByName(C)
+    both = S.unionByName(C).withColumn(
+        "__g", F.pmod(F.xxhash64(*[F.col(k) for k in key_cols]), F.lit(key_groups)))
     out_fields = ([T.StructField(f"l__{f.name}", f.dataType, True) for f in stream.schema.fields]
                   + [T.StructField(f"r__{f.name}", f.dataType, True)
                      for f in changes.schema.fields]
                   + [T.StructField("__hit", T.BooleanType(), False)])
     out_schema = T.StructType(out_fields)
     state_schema = T.StructType(
-        [T.StructField(f"r__{f.name}", f.dataType, True) for f in changes.schema.fields])
+        [T.StructField("__keys", T.ArrayType(T.StringType()), True)]
+        + [T.StructField(f"r__{f.name}", T.ArrayType(f.dataType), True)
+           for f in changes.schema.fields])
     lnames = [f"l__{c}" for c in lcols]
     rnames = [f"r__{c}" for c in rcols]
     onames = [f"__o{i}" for i in range(len(order))]
+    out_names = [f.name for f in out_fields]
     inner = how == "inner"
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame],
+    def step(group: tuple, batches: Iterator[pd.DataFrame],
              state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["__t", "__side", *onames], kind="stable",
-                              na_position="first").reset_index(drop=True)
-        is_change = (pdf["__side"] == 0).to_numpy()
-        # Position of the last change at or before each row, -1 before the first one.
-        last = np.maximum.accumulate(np.where(is_change, np.arange(len(pdf)), -1))
-        rows = ~is_change
-        picked = last[rows]
-        hit = picked >= 0
-        out = pdf.loc[rows, lnames].reset_index(drop=True)
-        taken = pdf.loc[picked[hit], rnames].reset_index(drop=True)
-        for c in rnames:
-            col = pd.Series([None] * len(out), dtype=object)
-            if state.exists:
-                col[:] = state.get[rnames.index(c)]
-            col[np.flatnonzero(hit)] = taken[c].to_numpy(dtype=object)
-            out[c] = col
-        out["__hit"] = hit | state.exists
-        if inner:
-            out = out[out["__hit"]]
-        if is_change.any():
-            final = pdf.loc[int(np.flatnonzero(is_change)[-1]), rnames]
-            state.update(tuple(None if pd.isna(v) else v for v in final.tolist()))
-        if len(out):
-            yield out[[f.name for f in out_fields]]
-
-    looked = both.groupBy(*key_cols).applyInPandasWithState(
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        latest: dict = {}
+        if state.exists:
+            saved = state.get
+            for j, k in enumerate(saved[0] or []):
+                latest[k] = tuple(saved[1 + i][j] for i in range(len(rnames)))
+        key_text = pdf[key_cols].astype(str).agg("\x1f".join, axis=1) if len(key_cols) > 1 \
+            else pdf[key_cols[0]].astype(str)
+        pdf = pdf.assign(__key=key_text.to_numpy(),
+                         __nokey=pdf[key_cols].isna().any(axis=1).to_numpy())
+        sort_cols = ["__key", "__t", "__side", *onames]
+        pdf = pdf.sort_values(sort_cols, kind="stable", na_position="first")
+        keys = pdf["__key"].to_numpy()
+        no_key = pdf["__nokey"].to_numpy()
+        side = pdf["__side"].to_numpy()
+        rvals = [pdf[c].to_numpy(dtype=object) for c in rnames]
+        rows, hits, taken = [], [], []
+        for pos in range(len(pdf)):
+            k = keys[pos]
+            if side[pos] == 0:
+                latest[k] = tuple(v[pos] for v in rvals)
+                continue
+            cur = None if no_key[pos] else latest.get(k)
+            if cur is None and inner:
+                continue
+            rows.append(pos)
+            hits.append(cur is not None)
+            taken.append(cur)
+        if latest:
+            names = list(latest)
+            state.update((names, *[[None if pd.isna(latest[n][i]) else latest[n][i]
+                                    for n in names] for i in range(len(rnames))]))
+        if rows:
+            out = {c: pdf[c].to_numpy()[rows] for c in lnames}
+            for i, c in enumerate(rnames):
+                out[c] = [t[i] if t is not None else None for t in taken]
+            out["__hit"] = hits
+            yield pd.DataFrame(out, columns=out_names)
+
+    looked = both.groupBy("__g").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
     l = F.struct(*[F.col(f"l__{c}").alias(c) for c in lcols])
     r = F.when(F.col("__hit"), F.struct(*[F.col(f"r__{c}").alias(c) for c in rcols]))
