@@ -202,43 +202,62 @@ ANCHOR_OUT = T.StructType([
     T.StructField("t", T.LongType()), T.StructField("window_start", T.LongType()),
     T.StructField("dropped", T.BooleanType())])
 ANCHOR_STATE = T.StructType([
-    T.StructField("anchors", T.ArrayType(T.LongType())), T.StructField("stream_time", T.LongType()),
-    T.StructField("last_seq", T.LongType())])
+    T.StructField("keys", T.ArrayType(T.StringType())),
+    T.StructField("anchors", T.ArrayType(T.ArrayType(T.LongType()))),
+    T.StructField("stream_time", T.ArrayType(T.LongType())),
+    T.StructField("last_seq", T.ArrayType(T.LongType()))])
+# Groups of keys sharing one state row.
+KEY_GROUPS = 256
 
 
 def stream_anchored_windows(stream: DataFrame, on: str = "customer_id", time: str = "record_ts",
                             arrival: str = "seq", size: str = "10 seconds",
-                            grace: str = "0 seconds") -> DataFrame:
+                            grace: str = "0 seconds", key_groups: int = KEY_GROUPS) -> DataFrame:
     """Anchored windows on a stream: per key, the open windows and stream time are
     state, so the result does not depend on micro-batch boundaries. Copies of a record
-    (an arrival number already seen) are skipped."""
+    (an arrival number already seen) are skipped. Keys are hashed into ``key_groups``
+    groups whose state maps each key to its windows, so one Python call serves a group
+    per micro-batch."""
     size_us, grace_us = to_micros(size), to_micros(grace)
     slim = stream.select(F.col(on).alias("key"), F.col(arrival).alias("seq"),
-                         micros(time).alias("t"))
+                         micros(time).alias("t"),
+                         F.pmod(F.xxhash64(F.col(on)), F.lit(key_groups)).alias("__g"))
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame],
+    def step(group: tuple, batches: Iterator[pd.DataFrame],
              state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        kept: dict = {}
         if state.exists:
-            anchors, stream_time, last_seq = state.get
-            carried = (list(anchors or []), stream_time)
-        else:
-            carried, last_seq = None, None
-        pdf = pdf.drop_duplicates("seq")
-        if last_seq is not None:
-            pdf = pdf[pdf["seq"] > last_seq]
-        if pdf.empty:
-            return
-        start_, dropped, (anchors, stream_time) = assign_anchored(
-            pdf["t"].to_numpy(dtype="int64"), size_us, grace_us, carried)
-        # Only the newest anchor can still take events that are not dropped.
-        keep = [a for a in anchors if a + size_us + grace_us >= stream_time] or anchors[-1:]
-        state.update((keep, int(stream_time), int(pdf["seq"].iloc[-1])))
-        yield pd.DataFrame({"key": pdf["key"].to_numpy(), "seq": pdf["seq"].to_numpy(),
-                            "t": pdf["t"].to_numpy(), "window_start": start_,
-                            "dropped": dropped})
-
-    out = slim.groupBy("key").applyInPandasWithState(
+            keys, anchors, times, seqs = state.get
+            for i, k in enumerate(keys or []):
+                kept[k] = (list(anchors[i] or []), times[i], seqs[i])
+        pdf = (pdf.drop_duplicates("seq").sort_values(["key", "seq"], kind="stable",
+                                                      na_position="first"))
+        outs = []
+        for key, rows in pdf.groupby("key", sort=False, dropna=False):
+            anchors, stream_time, last_seq = kept.get(key, ([], None, None))
+            if last_seq is not None:
+                rows = rows[rows["seq"] > last_seq]
+            if rows.empty:
+                continue
+            start_, dropped, (anchors, stream_time) = assign_anchored(
+                rows["t"].to_numpy(dtype="int64"), size_us, grace_us,
+                (anchors, stream_time) if anchors else None)
+            # Only windows whose grace has not ended can still take events.
+            live = [a for a in anchors if a + size_us + grace_us >= stream_time] or anchors[-1:]
+            kept[key] = (live, int(stream_time), int(rows["seq"].iloc[-1]))
+            outs.append(pd.DataFrame({"key": rows["key"].to_numpy(), "seq": rows["seq"].to_numpy(),
+                                      "t": rows["t"].to_numpy(), "window_start": start_,
+                                      "dropped": dropped}))
+        if kept:
+            names = list(kept)
+            state.update((names, [kept[n][0] for n in names], [kept[n][1] for n in names],
+                          [kept[n][2] for n in names]))
+        if outs:
+            yield pd.concat(outs, ignore_index=True)
+
+    out = slim.groupBy("__g").applyInPandasWithState(
         step, ANCHOR_OUT, ANCHOR_STATE, "append", GroupStateTimeout.NoTimeout)
     return out.select(F.col("key").alias(on), F.col("seq").alias(arrival),
                       F.timestamp_micros("t").alias(time),
