@@ -12,15 +12,14 @@ from tidejoin.operators.common import as_list, bucket_of, micros, to_micros
 
 def window_anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
                      window: str | int | float = "10 seconds", time: str = "record_ts",
-                     right_time: str | None = None,
-                     left_id: str | Sequence[str] = "seq") -> DataFrame:
+                     right_time: str | None = None) -> DataFrame:
     """Rows of ``left`` with no ``right`` row of equal key within ``window`` (ends
-    included), one per record id. Null keys never match, so they are always kept.
+    included), copies of a row once. Null keys never match, so they are always kept.
 
     The right side visits the three time buckets it can match in, so a left row only
     meets right rows near it in time, and a hot key spreads over many tasks.
     """
-    on, lid = as_list(on), as_list(left_id)
+    on = as_list(on)
     right_time = right_time or time
     w = to_micros(window)
     L = (left.withColumn("__lt", micros(time)).withColumn("__lb", bucket_of(time, w)))
@@ -32,9 +31,9 @@ def window_anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     for i, k in enumerate(on):
         cond = cond & (F.col(k) == F.col(f"__rk{i}"))
     kept = L.join(R, cond, "left_anti")
-    # Copies share key and bucket: de-duplicate in the join's partitioning.
-    kept = kept.dropDuplicates(on + ["__lb"] + [c for c in lid if c not in on])
-    return kept.drop("__lt", "__lb")
+    # Copies are equal rows sharing key and bucket: a hash distinct removes them inside
+    # the join's partitioning.
+    return kept.distinct().drop("__lt", "__lb")
 
 
 def window_match_counts(left: DataFrame, right: DataFrame, on: str | Sequence[str],

@@ -66,3 +66,14 @@ def null_of(dtype: T.DataType) -> Column:
 
 def struct_type(df: DataFrame) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+
+
+def utc_day(col: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(col: str | Column) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(micros(col) / F.lit(hour)).cast("bigint") * F.lit(hour))

@@ -16,7 +16,7 @@ from tidejoin.functions.orders import (UNKNOWN_TIER, customer_order, epoch_secon
 from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD, encode_pair,
                                      encode_value)
 from tidejoin.operators.anti import window_anti_join, window_match_counts
-from tidejoin.operators.common import micros
+from tidejoin.operators.common import micros, utc_day
 from tidejoin.operators.event_time import with_neighbor
 from tidejoin.operators.joins import latest_by_key, table_join, window_join
 from tidejoin.plans.inputs import customer_roster, placed_orders, tier_updates
@@ -424,7 +424,7 @@ def tier_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidejoin.operators.tables import merge_latest
     rows = merge_latest(None, enriched_orders(spark, data_dir, with_seq=True), "order_id",
                         order="seq")
-    return (rows.groupBy(F.to_date("record_ts").alias("day"), "customer_tier")
+    return (rows.groupBy(utc_day("record_ts").alias("day"), "customer_tier")
             .agg(F.count("order_id").alias("orders"), F.sum("amount").alias("amount")))
 
 

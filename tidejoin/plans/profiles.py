@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidejoin.operators.common import utc_hour
 from tidejoin.operators.profiles import heavy_hitters, top_k
 from tidejoin.plans.inputs import placed_orders
 
@@ -13,7 +14,7 @@ def approx_distinct_customers_hourly(spark: SparkSession, data_dir: str) -> Data
     """Approximate distinct ordering customers per hour of record time (HyperLogLog++,
     relative standard deviation 1%)."""
     orders = placed_orders(spark, data_dir)
-    return (orders.groupBy(F.date_trunc("hour", "record_ts").alias("hour"))
+    return (orders.groupBy(utc_hour("record_ts").alias("hour"))
             .agg(F.approx_count_distinct("customer_id", 0.01).alias("customers")))
 
 
