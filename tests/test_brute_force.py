@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir, utc
-from reference_rules import ORDER_FIELDS, check
+from plain_rules import ORDER_FIELDS, check
 from tidejoin.plans import enrichment, event_time, logs, profiles, tiers
 from tidejoin.sources.tables import read_table
 

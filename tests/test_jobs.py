@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import data_dir, utc
-from reference_rules import ORDER_FIELDS, TIER_FIELDS, check
+from plain_rules import ORDER_FIELDS, TIER_FIELDS, check
 from tidejoin.plans import jobs
 from tidejoin.sources.tables import read_table
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, utc
-from reference_rules import ORDER_FIELDS, TIER_FIELDS, check
+from plain_rules import ORDER_FIELDS, TIER_FIELDS, check
 from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD, decode,
                                      encode_value, validate)
 from tidejoin.sources.tables import read_table
