@@ -58,6 +58,7 @@ CASES = {
     "stream_time_tags": (event_time.stream_time_tags, event_time.STREAM_TIME_TAGS_SQL),
     "drop_late_records": (event_time.drop_late_records, event_time.DROP_LATE_RECORDS_SQL),
     "late_drop_by_grace": (event_time.late_drop_by_grace, event_time.LATE_DROP_BY_GRACE_SQL),
+    "late_order_records": (event_time.late_order_records, event_time.LATE_ORDER_RECORDS_SQL),
     "approx_heavy_hitter_customers": (profiles.approx_heavy_hitter_customers,
                                       profiles.APPROX_HEAVY_HITTER_CUSTOMERS_SQL),
     "hot_customer_top_k": (profiles.hot_customer_top_k, profiles.HOT_CUSTOMER_TOP_K_SQL),

@@ -50,6 +50,27 @@ FROM t WHERE stream_time <= record_ts + INTERVAL 10 SECOND
 """
 
 
+def late_order_records(spark: SparkSession, data_dir: str, window: str = "10 seconds",
+                       grace: str = "0 seconds") -> DataFrame:
+    """The side table of :func:`drop_late_records`: order records that arrived after
+    stream time had passed their window end plus grace, with the stream time then."""
+    tagged = _tagged(spark, data_dir)
+    late = tagged.where(is_late(window, grace))
+    return late.select("order_id", "customer_id", "product_id", "amount", "timestamp",
+                       "record_ts", "partition", "seq", "stream_time",
+                       lateness_ms().alias("lateness_ms"))
+
+
+LATE_ORDER_RECORDS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM placed_orders),
+t AS (SELECT *, max(record_ts) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS stream_time FROM o)
+SELECT order_id, customer_id, product_id, amount, timestamp, record_ts, partition, seq,
+       stream_time,
+       CAST(floor((epoch_us(stream_time) - epoch_us(record_ts)) / 1000) AS BIGINT) AS lateness_ms
+FROM t WHERE stream_time > record_ts + INTERVAL 10 SECOND
+"""
+
+
 def late_drop_by_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order records each grace period would drop (window 10 s)."""
     tagged = _tagged(spark, data_dir)
