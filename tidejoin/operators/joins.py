@@ -97,15 +97,15 @@ def window_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
         # over key, bucket and both records removes them inside the join's partitioning.
         rows = joined.select(*lk, "__lb", "__l", "__r").distinct().select("__l", "__r")
     else:
-        joined = L.join(R, cond_col, "full_outer")
-        with_left = (joined.where(F.col("__l").isNotNull())
+        # Pairs and unmatched left rows: a left join (Catalyst plans the full join's
+        # left-present part that way anyway).
+        with_left = (L.join(R, cond_col, "left_outer")
                      .select(*lk, "__lb", "__l", "__r").distinct().select("__l", "__r"))
-        # A right record visits three buckets; it is unmatched only if all three visits
-        # found nothing.
-        right_only = (joined.where(F.col("__l").isNull())
-                      .groupBy(*rk, *rids)
-                      .agg(F.count_distinct("__rb").alias("__visits"),
-                           F.first("__r").alias("__r"))
+        # A right record visits three buckets; it is unmatched only if none of the three
+        # visits finds a left row. Copies are equal rows, removed by the hash distinct.
+        right_only = (R.join(L, cond_col, "left_anti").distinct()
+                      .groupBy(*rk, *rids, "__r")
+                      .agg(F.count(F.lit(1)).alias("__visits"))
                       .where(F.col("__visits") == 3)
                       .select(null_of(struct_type(left)).alias("__l"), "__r"))
         rows = with_left.unionByName(right_only)
