@@ -113,14 +113,14 @@ def test_resume_after_every_batch_equals_a_run_fed_batch_by_batch(spark):
     query = job_query(spark, "stream-table-left", read_log(spark, orders_dir, streaming=True),
                       read_log(spark, tiers_dir, streaming=True))
     paths = job_paths(root, "one-run")
-    q = start(query, "one_run", paths["sink"], paths["checkpoint"], trigger="continuous")
+    q = start(query, "one_run", paths["sink"], paths["checkpoint"], trigger="interval")
     try:
         q.processAllAvailable()
         for o_part, t_part in zip(o_parts[1:], t_parts[1:]):
             q.stop()
             o_part.write.mode("append").partitionBy("partition").parquet(orders_dir)
             t_part.write.mode("append").partitionBy("partition").parquet(tiers_dir)
-            q = start(query, "one_run", paths["sink"], paths["checkpoint"], trigger="continuous")
+            q = start(query, "one_run", paths["sink"], paths["checkpoint"], trigger="interval")
             q.processAllAvailable()
     finally:
         q.stop()
@@ -157,3 +157,12 @@ def test_named_join_job_flushes_at_end_of_input(spark, kind):
     assert got == bag(batch, ["key", "value", "record_ts"])
     bad = spark.read.parquet(paths["quarantine"])
     assert bad.where("record_ts > TIMESTAMP '3000-01-01 00:00:00'").count() == 0
+
+
+def test_strict_job_stops_at_an_invalid_record(spark):
+    root = scratch_root(spark, "strict")
+    for name, topic in (("order_log", "orders-topic"), ("tier_log", "customers-topic")):
+        read_table(spark, FOLDER, name).write.partitionBy("partition").parquet(f"{root}/{topic}")
+    with pytest.raises(Exception, match="invalid record"):
+        run_job(spark, "stream-table-left", f"{root}/orders-topic", f"{root}/customers-topic",
+                f"{root}/jobs", on_error="fail")

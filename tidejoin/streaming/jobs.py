@@ -53,13 +53,16 @@ def start(df: DataFrame, name: str, sink: str, checkpoint: str, fmt: str = "parq
           foreach_batch: Callable[[DataFrame, int], None] | None = None,
           watermark_policy: str = "min") -> StreamingQuery:
     """Start a named streaming query; ``trigger`` is ``availableNow`` (process what is
-    there, then stop) or ``continuous`` (a micro-batch every commit interval).
+    there, then stop) or ``interval`` (a micro-batch every commit interval, running
+    until stopped).
 
     ``watermark_policy`` decides how the watermarks of several inputs combine: ``min``
     (default) waits for the slowest input, so a quiet input holds back unmatched rows of
     the other; ``max`` follows the fastest, as a single stream clock would, but drops
     the slower input's rows during a backfill.
     """
+    if trigger not in ("availableNow", "interval"):
+        raise ValueError(f"trigger must be availableNow or interval, not {trigger!r}")
     df.sparkSession.conf.set("spark.sql.streaming.multipleWatermarkPolicy", watermark_policy)
     writer = (df.writeStream.queryName(name.replace("-", "_"))
               .option("checkpointLocation", checkpoint).outputMode(output_mode))
