@@ -166,3 +166,14 @@ def test_strict_job_stops_at_an_invalid_record(spark):
     with pytest.raises(Exception, match="invalid record"):
         run_job(spark, "stream-table-left", f"{root}/orders-topic", f"{root}/customers-topic",
                 f"{root}/jobs", on_error="fail")
+
+
+def test_restart_with_other_settings_fails_clearly(spark):
+    root = scratch_root(spark, "settings")
+    for name, topic in (("order_log", "orders-topic"), ("tier_log", "customers-topic")):
+        read_table(spark, FOLDER, name).write.partitionBy("partition").parquet(f"{root}/{topic}")
+    run_job(spark, "stream-stream-inner", f"{root}/orders-topic", f"{root}/customers-topic",
+            f"{root}/jobs", name="orders-job")
+    with pytest.raises(ValueError, match="belongs to a job"):
+        run_job(spark, "stream-table-left", f"{root}/orders-topic", f"{root}/customers-topic",
+                f"{root}/jobs", name="orders-job")

@@ -163,6 +163,26 @@ def end_logs(spark: SparkSession, folders: Sequence[str]) -> None:
         marker.write.mode("append").partitionBy("partition").parquet(folder)
 
 
+def check_job_settings(spark: SparkSession, folder: str, settings: dict[str, str]) -> None:
+    """Record a job's settings beside its checkpoint on first start; on a restart,
+    refuse to run when they differ, since the saved offsets and state belong to
+    another plan."""
+    import json
+    wanted = json.dumps(settings, sort_keys=True)
+    path = f"{folder}/settings"
+    try:
+        saved = [r.value for r in spark.read.text(path).collect()]
+    except Exception:
+        saved = []
+    if not saved:
+        spark.createDataFrame([(wanted,)], "value STRING").coalesce(1).write.mode(
+            "errorifexists").text(path)
+        return
+    if saved[0] != wanted:
+        raise ValueError(f"the saved state under {folder} belongs to a job with settings "
+                         f"{saved[0]}, not {wanted}; use another job name or root")
+
+
 def run_job(spark: SparkSession, kind: str, orders_source: str, tiers_source: str, root: str,
             name: str | None = None, trigger: str = "availableNow", fmt: str = "parquet",
             on_error: str = "skip", quarantine: bool = True,
@@ -175,6 +195,9 @@ def run_job(spark: SparkSession, kind: str, orders_source: str, tiers_source: st
     Returns the job's folders."""
     name = name or f"customer-orders-{kind}"
     paths = job_paths(root, name)
+    check_job_settings(spark, f"{root.rstrip('/')}/{name}",
+                       {"kind": kind, "on_error": on_error, "quarantine": str(quarantine),
+                        "orders": orders_source, "customers": tiers_source})
     if end_of_input:
         end_logs(spark, [orders_source, tiers_source])
     orders_log = read_log(spark, orders_source, fmt=fmt, streaming=True)
