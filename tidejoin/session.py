@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,14 +36,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, sinks and cut lineage go below it, so that they survive
-    the loss of any executor. There is no fallback to a machine-local folder.
+    the loss of any executor. Only a session whose driver and executors are one process
+    may leave it unset, and gets a folder of its own; a cluster must name one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder on shared storage")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder on shared storage")
+        path = tempfile.mkdtemp(prefix="tidejoin-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
