@@ -145,10 +145,9 @@ def repeated_ranges(df: DataFrame, text: str = "text") -> DataFrame:
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates(["version", "place"])
         sizes = group["piece"].map(len).to_numpy()
-        column, rows = group["column"].to_numpy(), np.arange(len(group))
-        table = np.full((len(group), WIDTH), PAD, np.uint8)
-        inner = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        table[np.repeat(rows, sizes), np.repeat(column, sizes) + inner] = np.frombuffer(b"".join(group["piece"]), np.uint8)
+        column, pad = group["column"].to_numpy(), bytes([PAD]) * WIDTH
+        table = np.frombuffer(b"".join(pad[:c] + piece + pad[c + n:] for c, n, piece in zip(column, sizes, group["piece"])),
+                              np.uint8).reshape(-1, WIDTH)
         found = common_columns(table)
         starts = np.arange(found.shape[1])
         found &= (starts >= column[:, None]) & (starts + LENGTH <= (column + sizes)[:, None])
