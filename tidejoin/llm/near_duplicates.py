@@ -55,6 +55,12 @@ def set_digest(shingles: np.ndarray) -> int | None:
     return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))]))[0].view(np.int64)) if len(shingles) else None
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """For each of the hash functions, the smallest value in the set."""
+    parts = np.array_split(_FACTORS, min(len(_FACTORS), 1 + len(shingles) // 4096))  # long texts in less memory
+    return np.concatenate([((shingles * f[:, None]).min(1) >> np.uint64(33)).astype(np.int32) for f in parts])
+
+
 def signatures(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``key, n_shingles, node, signature``; documents with equal sets share a node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +69,7 @@ def signatures(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
             for own in shingle_sets(batch.column(1)):
                 sizes.append(len(own))
                 nodes.append(set_digest(own))
-                found.append(((own * _FACTORS[:, None]).min(1) >> np.uint64(33)).astype(np.int32) if len(own) else None)
+                found.append(signature(own) if len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(found, pa.list_(pa.int32()))], names=[key, "n_shingles", "node", "signature"])
