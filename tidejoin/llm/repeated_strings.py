@@ -35,7 +35,6 @@ LENGTH, ANCHOR = 200, 32
 SIDE = LENGTH - ANCHOR  # bytes of a window that can lie on one side of its anchor
 WIDTH = LENGTH + SIDE  # columns of a lined-up piece
 GROUP = 30_000  # pieces sorted together
-SMALL_TABLE = 2_000_000  # numbers up to this many are sent to every executor
 PAD = 0xFF  # no byte of UTF-8
 
 
@@ -124,8 +123,14 @@ def repeated_ranges(df: DataFrame, text: str = "text") -> DataFrame:
     n = wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
         for batch in batches:
-            version, known = batch.column(0).to_numpy(), batch.column(2)
+            # The join leaves copies of a text side by side; one stands for all.
+            version = batch.column(0).to_numpy()
+            new = np.append(version[:1] != before, version[1:] != version[:-1])
+            before = version[-1] if len(version) else before
+            batch, version = batch.filter(pa.array(new)), version[new]
+            known = batch.column(2)
             for first, last, data, at in text_blocks(batch.column(1)):
                 doc, place, code, start, stop = anchors(data, at)
                 own = np.flatnonzero(np.isin(code, np.concatenate(
@@ -137,9 +142,7 @@ def repeated_ranges(df: DataFrame, text: str = "text") -> DataFrame:
                     pa.array([raw[a:b + LENGTH] for a, b in zip(start[own], stop[own])], pa.binary())],
                     names=["version", "anchor", "place", "column", "piece"])
 
-    # One row stands for all copies of a text.
-    once = texts.join(F.broadcast(wanted) if n <= SMALL_TABLE else wanted, "version")
-    pieces = once.mapInArrow(cut, "version long, anchor long, place long, column int, piece binary")
+    pieces = texts.join(wanted, "version").mapInArrow(cut, "version long, anchor long, place long, column int, piece binary")
     groups = max(1, n // GROUP)
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
@@ -177,15 +180,13 @@ def without_repeats(df: DataFrame, text: str = "text", as_text: bool = False) ->
 
     With ``as_text``, ``kept`` is a string; characters that a range cuts in two are left out.
     """
-    ranges = repeated_ranges(df, text).checkpoint()
-    few = (ranges.agg(F.sum(F.size("ranges"))).first()[0] or 0) <= SMALL_TABLE
-    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("record"), F.col(text).alias("text"),
-                     F.xxhash64(text).alias("version")).join(F.broadcast(ranges) if few else ranges, "version", "left")
+    rows = (df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("record"), F.xxhash64(text).alias("version"))
+            .join(repeated_ranges(df, text), "version", "left").select("record", "ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
-            for raw, found in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
+            for raw, found in zip(batch.column(0).field(text).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
                 runs, raw, at, parts = removed_runs(found), raw or b"", 0, []
                 for start, stop in runs:
                     parts.append(raw[at:start])
@@ -198,7 +199,6 @@ def without_repeats(df: DataFrame, text: str = "text", as_text: bool = False) ->
                  pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))],
                 names=["record", "kept", "removed"])
 
-    rows = rows.select("record", "text", "ranges")
     return rows.mapInArrow(cut, f"record {rows.schema[0].dataType.simpleString()}, "
                            f"kept {'string' if as_text else 'binary'}, removed array<struct<start:long,stop:long>>")
 
