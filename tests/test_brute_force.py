@@ -10,6 +10,7 @@ import pytest
 
 from conftest import data_dir, utc
 from plain_rules import ORDER_FIELDS, check
+from tidejoin.operators.profiles import cesaro_limit
 from tidejoin.plans import enrichment, event_time, logs, profiles, tiers
 from tidejoin.sources.tables import read_table
 
@@ -110,7 +111,14 @@ def test_stationary_mix_equals_long_run_average(spark, folder):
     got = {r["tier"]: r["share"] for r in tiers.tier_mix_stationary(spark, folder).collect()}
     assert abs(sum(got.values()) - 1) < 1e-9
     for s in states:
-        assert got[s] == pytest.approx(want[ix[s]], rel=1e-3, abs=1e-5)
+        assert got[s] == pytest.approx(want[ix[s]], rel=1e-4, abs=1e-9)
+
+
+@pytest.mark.parametrize("leak", [1e-6, 1e-7, 1e-12])
+def test_stationary_mix_of_a_chain_that_hardly_moves(leak):
+    share = cesaro_limit(["a", "b"], np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1]),
+                         np.array([1 - 3 * leak, 3 * leak, leak, 1 - leak]))
+    assert share == pytest.approx([0.25, 0.75], rel=1e-4)
 
 
 def _rank_ok(values, q, v, tol):

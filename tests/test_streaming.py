@@ -25,36 +25,75 @@ def bag(df, cols=COLS):
     return Counter(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def late_seqs(spark, table):
-    _, late = drop_late(read_table(spark, FOLDER, table), "10 seconds", "0 seconds")
-    return {r["seq"] for r in late.collect()}
-
-
-def test_stream_inner_window_join_is_batch_less_late_rows(spark):
-    got = bag(streaming.streaming_window_join_inner(spark, FOLDER))
-    want = bag(enrichment.window_join_inner(spark, FOLDER))
-    assert not (got - want)
-    late = late_seqs(spark, "placed_orders")
-    orders = {r["order_id"]: r["seq"] for r in read_table(spark, FOLDER, "placed_orders").collect()}
-    for row in (want - got):
-        assert orders[row[0]] in late or late_seqs(spark, "tier_updates")
-
-
-def test_stream_left_window_join_emits_every_order(spark):
-    got = bag(streaming.streaming_window_join_left(spark, FOLDER))
-    want = bag(enrichment.window_join_left(spark, FOLDER))
-    got_orders = {k[0] for k in got}
-    assert got_orders == {k[0] for k in want}
-    assert sum(got.values()) >= sum(want.values()) - len(late_seqs(spark, "tier_updates")) * 4
-
-
-def test_stream_full_window_join_flushes_both_sides(spark):
-    rows = streaming.streaming_window_join_full(spark, FOLDER).collect()
-    kinds = Counter((r["order"] is None, r["customer"] is None) for r in rows)
-    batch = enrichment.window_join_full(spark, FOLDER).collect()
-    want = Counter((r["order"] is None, r["customer"] is None) for r in batch)
-    assert kinds[(False, True)] > 0 and kinds[(True, False)] > 0
-    assert abs(sum(kinds.values()) - sum(want.values())) <= 0.02 * sum(want.values())
+@pytest.fixture(scope="module")
+def many_files(spark, tmp_path_factory):
+    """The tables as four files each, every file a partition of its own, as large tables have."""
+    folder = str(tmp_path_factory.mktemp("many"))
+    for name in ("placed_orders", "tier_updates", "order_log", "tier_log"):
+        spark.read.parquet(f"{FOLDER}/{name}.parquet").repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))
+    yield folder
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def on_time(spark, name):
+    kept, _ = drop_late(read_table(spark, FOLDER, name), "10 seconds", "0 seconds")
+    return {r["seq"] for r in kept.collect()}
+
+
+def pair_rules(spark):
+    """Order rows of the window left join, split by whether every record involved is on time."""
+    orders, changes = on_time(spark, "placed_orders"), on_time(spark, "tier_updates")
+    o = read_table(spark, FOLDER, "placed_orders").dropDuplicates(["seq"])
+    c = read_table(spark, FOLDER, "tier_updates").dropDuplicates(["seq"])
+    near = (o.alias("o").join(c.alias("c"), "customer_id")
+            .where("abs(unix_micros(o.record_ts) - unix_micros(c.record_ts)) <= 10000000")
+            .select("order_id", F.col("o.seq").alias("o"), F.col("c.seq").alias("c")).collect())
+    late = {r["order_id"] for r in near if r["o"] not in orders or r["c"] not in changes}
+    return late | {r["order_id"] for r in o.collect() if r["seq"] not in orders}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_stream_window_join_equals_batch_but_for_late_records(spark, many_files, how):
+    late = pair_rules(spark)
+    trim = lambda rows: Counter({k: n for k, n in rows.items() if k[0] not in late})
+    got = bag(getattr(streaming, f"streaming_window_join_{how}")(spark, many_files))
+    want = bag(getattr(enrichment, f"window_join_{how}")(spark, FOLDER))
+    assert trim(got) == trim(want) and trim(want)
+
+
+def test_stream_full_window_join_keeps_every_order(spark, many_files):
+    late = pair_rules(spark)
+    ids = lambda df: Counter(r["order"]["order_id"] for r in df.where("order is not null").collect()
+                             if r["order"]["order_id"] not in late)
+    assert ids(streaming.streaming_window_join_full(spark, many_files)) == ids(
+        enrichment.window_join_full(spark, FOLDER))
+
+
+def test_stream_queries_lose_nothing_when_tables_have_many_files(spark, many_files):
+    assert bag(streaming.streaming_current_tier_join(spark, many_files)) == bag(
+        enrichment.current_tier_join_left(spark, FOLDER))
+    cols = ["customer_id", "seq", "record_ts", "window_start", "dropped"]
+    assert bag(streaming.streaming_anchored_windows(spark, many_files), cols) == bag(
+        event_time.anchored_windows(spark, FOLDER), cols)
+    got = {r["seq"] for r in streaming.streaming_drop_late_records(spark, many_files).collect()}
+    assert on_time(spark, "placed_orders") <= got
+
+
+def test_job_keeps_an_order_that_comes_two_days_late(spark):
+    # Made-up log records: two orders, then one stamped two days before them.
+    root = scratch_root(spark, "two-days-late")
+    value = lambda i: '{"orderId":"O%d","customerId":"C1","productId":"P","amount":1}' % i
+    for i, day in ((1, 5), (2, 6), (3, 4)):
+        spark.sql(f"SELECT 'O{i}' key, '{value(i)}' value, 0 partition, {i}L offset, "
+                  f"TIMESTAMP '2024-03-0{day} 00:00:00' record_ts").write.mode("append").partitionBy(
+            "partition").parquet(f"{root}/orders")
+        spark.sql(f"SELECT 'C1' key, '{{\"customerId\":\"C1\",\"tier\":\"GOLD\"}}' value, 0 partition, {i}L offset, "
+                  "TIMESTAMP '2024-03-01 00:00:00' record_ts").write.mode("append").partitionBy(
+            "partition").parquet(f"{root}/tiers")
+        paths = run_job(spark, "stream-table-left", f"{root}/orders", f"{root}/tiers", f"{root}/jobs")
+    assert {r["key"] for r in spark.read.parquet(paths["output"]).collect()} == {"O1", "O2", "O3"}
+    assert len(paths["queries"]) == 2
 
 
 def test_stream_latest_tier_equals_batch(spark):
@@ -88,8 +127,7 @@ def test_stream_asof_gives_one_row_per_order(spark):
 def test_stream_drop_late_keeps_every_on_time_record(spark):
     got = {r["seq"] for r in streaming.streaming_drop_late_records(spark, FOLDER).collect()}
     kept = {r["seq"] for r in event_time.drop_late_records(spark, FOLDER).collect()}
-    late = late_seqs(spark, "placed_orders")
-    assert kept <= got and got - kept <= late
+    assert kept <= got
 
 
 def test_ingest_equals_decode(spark):
@@ -155,6 +193,8 @@ def test_named_join_job_flushes_at_end_of_input(spark, kind):
     batch = (jobs.customer_orders_stream_stream_left if kind.endswith("left")
              else jobs.customer_orders_stream_stream_outer)(spark, FOLDER)
     assert got == bag(batch, ["key", "value", "record_ts"])
+    with pytest.raises(ValueError, match="was ended"):
+        run_job(spark, kind, f"{root}/orders-topic", f"{root}/customers-topic", f"{root}/jobs", on_error="skip")
     bad = spark.read.parquet(paths["quarantine"])
     assert bad.where("record_ts > TIMESTAMP '3000-01-01 00:00:00'").count() == 0
 

@@ -130,3 +130,23 @@ def test_encoded_time_has_nine_fraction_digits(spark):
     assert '"timestamp":1704067205.000000000' in text
     assert set(json.loads(text)) == {"orderId", "customerId", "customerTier", "productId",
                                      "amount", "timestamp"}
+
+
+@pytest.mark.parametrize("value,error", [
+    ('{"customerId":"C","tier":"GOLD"}', None),
+    (' {"customerId":"C","tier":"GOLD"} ', None),
+    ('{"customerId":"C","tier":"GOLD","tier":"BRONZE"}', None),
+    ('{"customerId":"C","tier":"GOLD"} {"x":1}', "malformed_json"),
+    ('{"customerId":"C","tier":"GOLD"}xyz', "malformed_json"),
+    ('{"customerId":"C","tier":"GOLD"}] junk', "malformed_json"),
+    ('{"customerId":"C","tier":"GOLD"},{"x":1}', "malformed_json"),
+    ('{"customerId":"C","tier":"GOLD","timestamp":"2024-03-04T10:00:00Z\\n"}', "bad_timestamp"),
+])
+def test_a_value_is_one_json_object_and_nothing_more(spark, value, error):
+    # Made-up log values, some of them broken on purpose.
+    log = spark.createDataFrame([("k", value, 0, 1)], "key STRING, value STRING, partition INT, offset BIGINT") \
+        .withColumn("record_ts", F.current_timestamp())
+    row = validate(log, TIER_RECORD).first()
+    assert row["error"] == error
+    if "BRONZE" in value:
+        assert row["tier"] == "BRONZE"

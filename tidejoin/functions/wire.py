@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Reasons a record is invalid, in the order they are checked; the first that applies wins.
@@ -22,7 +22,7 @@ ERROR_REASONS = ("null_value", "malformed_json", "unknown_property", "missing_fi
                  "null_field", "wrong_type", "bad_timestamp")
 
 # ISO-8601 instant in UTC, e.g. 2024-03-04T10:00:00.123Z (fraction of 1 to 9 digits optional).
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -104,6 +104,28 @@ def parse_wire_time(v: Column, name: str = "timestamp") -> Column:
     return _parse_time(v, _type_of(v, name), name)
 
 
+# Follows the value in the array that is parsed; no payload text ends a record with it.
+_END = "end of this record"
+
+
+def _in_array(value: Column) -> Column:
+    """The text parsed as the first of two array elements; null if it is not JSON."""
+    spark = SparkSession.active()
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # of repeated names, the last counts
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+
+
+def _alone(parsed: Column) -> Column:
+    """The first element, if nothing else stood in the text. A parser stops after a whole
+    value and ignores the rest, so the closing element is missing where text followed."""
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def parse_value(value: Column) -> Column:
+    """A JSON text as a VARIANT; null unless the text is one JSON value and nothing more."""
+    return _alone(_in_array(value))
+
+
 def validate(log: DataFrame, record: WireRecord, value: str = "value",
              default_time: Column | str = "record_ts") -> DataFrame:
     """Add ``error`` (null when valid) and the typed payload columns to a log frame.
@@ -119,7 +141,7 @@ def validate(log: DataFrame, record: WireRecord, value: str = "value",
     raw = F.col(value)
     default = F.col(default_time) if isinstance(default_time, str) else default_time
     base = log.columns
-    d = log.withColumn("__default", default).withColumn("__v", F.try_parse_json(raw))
+    d = log.withColumn("__default", default).withColumn("__a", _in_array(raw)).withColumn("__v", _alone(F.col("__a")))
     v = F.col("__v")
     d = d.select("*", F.map_keys(v.try_cast("map<string,variant>")).alias("__keys"),
                  *[_type_of(v, f.json_name).alias(f"__t_{f.json_name}") for f in record.fields])

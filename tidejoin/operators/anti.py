@@ -43,7 +43,7 @@ def window_match_counts(left: DataFrame, right: DataFrame, on: str | Sequence[st
     """Each ``left`` record (one row per id) with, per named window, the number of
     ``right`` records of equal key within that window (ends included).
 
-    Counts come from a RANGE window over time instead of a join, so no pair is ever
+    Counts come from running totals over time instead of a join, so no pair is ever
     built: rows are partitioned by key and a time bucket as wide as the widest window,
     right rows visit the three buckets they can match in, and per left row the count is
     the number of right rows within +-window. Copies (equal ids) count once.
@@ -75,6 +75,9 @@ def window_match_counts(left: DataFrame, right: DataFrame, on: str | Sequence[st
             .dropDuplicates([*ks, "__b", "__side", *idn]))
     order = Window.partitionBy(*ks, "__b").orderBy("__t")
     for name, w in widths.items():
-        rows = rows.withColumn(name, F.sum(1 - F.col("__side")).over(order.rangeBetween(-w, w)))
+        # Two running counts: a sliding frame would be added up anew for every row.
+        upto = lambda t: F.coalesce(F.sum(1 - F.col("__side")).over(
+            order.rangeBetween(Window.unboundedPreceding, t)), F.lit(0))
+        rows = rows.withColumn(name, upto(w) - upto(-w - 1))
     return rows.where(F.col("__side") == 1).select(
         "__l.*", *[F.col(name).cast("bigint").alias(name) for name in widths])

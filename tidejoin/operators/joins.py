@@ -179,7 +179,8 @@ def table_join(stream: DataFrame, changes: DataFrame, on: str | Sequence[str],
         return stream_table_join(stream, changes, on, how=how, lookup=lookup, time=time,
                                  change_time=change_time, stream_id=stream_id,
                                  change_order=change_order, joiner=joiner,
-                                 result_time=result_time, **stream_options)
+                                 result_time=result_time, result_source=result_source,
+                                 **stream_options)
     on = as_list(on)
     change_time = change_time or time
     result_source = result_source or time

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from tidejoin.functions.wire import parse_value
 from tidejoin.operators.common import as_list
 from tidejoin.operators.event_time import with_neighbor
 
@@ -80,24 +81,40 @@ def cesaro_limit(states: list[str], frm: np.ndarray, to: np.ndarray,
                  p: np.ndarray) -> np.ndarray:
     """Long-run average distribution of a Markov chain started uniformly.
 
-    ``lim (1/n) sum_k pi0 P^k`` exists for every finite chain and equals the Abel limit
-    ``lim_{a->1} (1-a) pi0 (I - aP)^-1``; that is one linear solve, evaluated here at a
-    near 1 and refined once by Richardson extrapolation.
+    States that the chain leaves for good are taken out one by one, and their start goes to
+    where they lead. Each closed class then holds its share of the start, spread by the
+    class's own balance. Nothing is ever subtracted (the elimination of Grassmann, Taksar
+    and Heyman), so chains that hardly ever move are as exact as others.
     """
     n = len(states)
     P = np.zeros((n, n))
     P[frm, to] = p
-    stay = P.sum(axis=1) == 0
-    P[stay, stay] = 1.0
-    pi0 = np.full(n, 1.0 / n)
-
-    def abel(a: float) -> np.ndarray:
-        return (1 - a) * np.linalg.solve((np.eye(n) - a * P).T, pi0)
-
-    e = 1e-7
-    x = 2 * abel(1 - e) - abel(1 - 2 * e)
-    x = np.clip(x, 0, None)
-    return x / x.sum()
+    np.fill_diagonal(P, 0.0)  # staying does not change where a chain leads, only how long it stays
+    reach = (P > 0) | np.eye(n, dtype=bool)
+    for k in range(n):
+        reach |= reach[:, [k]] & reach[[k]]
+    lasting = (reach <= reach.T).all(axis=1)
+    start, moves = np.full(n, 1.0 / n), P.copy()
+    for k in np.flatnonzero(~lasting):
+        onward = moves[k] / moves[k].sum()
+        start += start[k] * onward
+        start[k] = 0.0
+        moves += moves[:, [k]] * onward
+        moves[:, k] = moves[k] = 0.0
+        np.fill_diagonal(moves, 0.0)
+    share = np.zeros(n)
+    for first in np.flatnonzero(lasting):
+        own = np.flatnonzero(reach[first])
+        if own[0] != first:
+            continue
+        Q, weight = P[np.ix_(own, own)], np.ones(len(own))
+        for k in range(len(own) - 1, 0, -1):
+            Q[:k, k] /= Q[k, :k].sum()
+            Q[:k, :k] += Q[:k, [k]] * Q[[k], :k]
+        for k in range(1, len(own)):
+            weight[k] = weight[:k] @ Q[:k, k]
+        share[own] = start[own].sum() * weight / weight.sum()
+    return share
 
 
 def stationary_mix(matrix: DataFrame) -> DataFrame:
@@ -123,7 +140,7 @@ def stationary_mix(matrix: DataFrame) -> DataFrame:
 def property_profile(log: DataFrame, value: str = "value") -> DataFrame:
     """Records per set of top-level JSON property names (sorted, case kept); values
     that are not one JSON object form one group with a null set."""
-    v = F.try_parse_json(F.col(value))
+    v = parse_value(F.col(value))
     keys = F.map_keys(v.try_cast("map<string,variant>"))
     props = F.array_sort(F.array_distinct(keys))
     return (log.select(props.alias("properties"))

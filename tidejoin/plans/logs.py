@@ -14,7 +14,8 @@ from tidejoin.operators.profiles import partition_summary, property_profile
 from tidejoin.operators.tables import compact_log
 from tidejoin.plans.inputs import (customer_roster, order_log, placed_orders, tier_log,
                                    tier_updates)
-from tidejoin.sources.logs import publish
+from tidejoin.session import scratch_root
+from tidejoin.sources.logs import publish, read_log, write_log
 
 LOG_IDS = ["partition", "offset"]
 
@@ -126,23 +127,30 @@ def quarantine_tier_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(tier_log(spark, data_dir).dropDuplicates(LOG_IDS), TIER_RECORD)
 
 
+def _written(spark: SparkSession, name: str, log: DataFrame) -> DataFrame:
+    """Write a keyed log to a new log folder, and return it as read back."""
+    folder = scratch_root(spark, f"{name}-log")
+    write_log(log, folder)
+    return read_log(spark, folder).select(*log.columns)
+
+
 def publish_orders_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded orders as a keyed order log, in arrival order per order id."""
     orders = placed_orders(spark, data_dir).dropDuplicates(["seq"])
-    return publish(orders, ORDER_RECORD, key="order_id", order="seq")
+    return _written(spark, "orders", publish(orders, ORDER_RECORD, key="order_id", order="seq"))
 
 
 def publish_tier_changes_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded tier changes as a keyed customer log, in arrival order per customer."""
     changes = tier_updates(spark, data_dir).dropDuplicates(["seq"])
-    return publish(changes, TIER_RECORD, key="customer_id", order="seq")
+    return _written(spark, "tier-changes", publish(changes, TIER_RECORD, key="customer_id", order="seq"))
 
 
 def publish_roster_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starting customer table as the customer log, one record per customer,
     stamped with the customer record's own time."""
     roster = customer_roster(spark, data_dir).withColumn("record_ts", F.col("timestamp"))
-    return publish(roster, TIER_RECORD, key="customer_id", order="customer_id")
+    return _written(spark, "roster", publish(roster, TIER_RECORD, key="customer_id", order="customer_id"))
 
 
 def dedupe_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
@@ -51,6 +52,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the calling process has it.
+
+    Executors on other machines need it installed, or sent with ``--py-files``.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    known = env.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in known:
+        env["PYTHONPATH"] = os.pathsep.join([root, *filter(None, known)])
+
+
 def scratch_root(spark: SparkSession, name: str) -> str:
     """A new folder below the checkpoint dir for one run of ``name``."""
     return f"{checkpoint_dir(spark)}/tidejoin/{name}/{uuid.uuid4().hex}"

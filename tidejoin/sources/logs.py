@@ -46,7 +46,9 @@ def write_log(df: DataFrame, target: str, fmt: str = "parquet", mode: str = "app
     if fmt == "kafka":
         opts.setdefault("topic", target)
         opts.setdefault("kafka.acks", "all")
-        (df.select(F.col("key"), F.col("value"), F.col("partition"))
+        # The topic numbers records as they come: one task writes a key's records in order,
+        # and the producer picks the key's partition among those that the topic has.
+        (df.repartition("key").sortWithinPartitions("offset").select("key", "value")
          .write.format("kafka").options(**opts).save())
         return
     df.select(*LOG_COLUMNS).write.mode(mode).partitionBy("partition").format(fmt).save(target)

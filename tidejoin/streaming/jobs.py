@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,9 +142,8 @@ def job_query(spark: SparkSession, kind: str, orders_log: DataFrame, tiers_log:
         orders = decode(orders_log.where(real), ORDER_RECORD, on_error=on_error)
         changes = decode(tiers_log.where(real), TIER_RECORD, on_error=on_error)
         how = kind.rsplit("-", 1)[1]
-        from tidejoin.streaming.joins import dedupe_within_watermark
-        # Copies of a record carry the same record time; the watermark only bounds state.
-        orders = dedupe_within_watermark(orders, ids, "record_ts", to_micros("1 day") // 1000)
+        from tidejoin.streaming.joins import dedupe_arrivals
+        orders = dedupe_arrivals(orders, ids)
         rows = table_join(orders, changes, "customer_id", how=how, lookup="as_of",
                           change_order=["seq", "partition"], joiner=customer_order,
                           result_source="record_ts")
@@ -163,6 +163,16 @@ def end_logs(spark: SparkSession, folders: Sequence[str]) -> None:
         marker.write.mode("append").partitionBy("partition").parquet(folder)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def check_job_settings(spark: SparkSession, folder: str, settings: dict[str, str]) -> None:
     """Record a job's settings beside its checkpoint on first start; on a restart,
     refuse to run when they differ, since the saved offsets and state belong to
@@ -186,26 +196,33 @@ def check_job_settings(spark: SparkSession, folder: str, settings: dict[str, str
 def run_job(spark: SparkSession, kind: str, orders_source: str, tiers_source: str, root: str,
             name: str | None = None, trigger: str = "availableNow", fmt: str = "parquet",
             on_error: str = "skip", quarantine: bool = True,
-            end_of_input: bool = False) -> dict[str, str]:
+            end_of_input: bool = False) -> dict:
     """Run customer-orders job ``kind`` under its name (``customer-orders-<kind>``),
     reading both logs from their earliest position and appending results to the
     job's output log. In lenient mode invalid records go to a quarantine folder.
     ``end_of_input=True`` (log folders only) first appends end-of-input markers, so
     that every unmatched row still waiting for its window is emitted.
-    Returns the job's folders."""
+    That ends the job: event time has passed every later record, so a restart is refused.
+    Returns the job's folders, and its streaming queries under ``queries``, through which
+    a continuously running job is watched and stopped."""
     name = name or f"customer-orders-{kind}"
-    paths = job_paths(root, name)
+    paths: dict = job_paths(root, name)
     check_job_settings(spark, f"{root.rstrip('/')}/{name}",
                        {"kind": kind, "on_error": on_error, "quarantine": str(quarantine),
                         "orders": orders_source, "customers": tiers_source})
+    ended = f"{root.rstrip('/')}/{name}/ended"
+    if _exists(spark, ended):
+        raise ValueError(f"the input of job {name} was ended; records that came since would all be "
+                         "late. Use another job name or root")
     if end_of_input:
         end_logs(spark, [orders_source, tiers_source])
+        spark.range(1).coalesce(1).write.parquet(ended)
     orders_log = read_log(spark, orders_source, fmt=fmt, streaming=True)
     tiers_log = read_log(spark, tiers_source, fmt=fmt, streaming=True)
     query = job_query(spark, kind, orders_log, tiers_log, on_error=on_error)
     sink = f"{paths['sink']}/{topic_name(name)}"
     runner = run_until_done if trigger == "availableNow" else start
-    runner(query, name, sink, paths["checkpoint"], trigger=trigger)
+    paths["queries"] = [runner(query, name, sink, paths["checkpoint"], trigger=trigger)]
     if quarantine and on_error == "skip":
         real = F.col("record_ts") < F.lit(END_OF_INPUT)
         bad = (validate(orders_log.where(real), ORDER_RECORD).where(F.col("error").isNotNull())
@@ -215,8 +232,8 @@ def run_job(spark: SparkSession, kind: str, orders_source: str, tiers_source: st
                             .where(F.col("error").isNotNull())
                             .select(F.lit("customers").alias("topic"), "partition", "offset",
                                     "key", "value", "record_ts", "error")))
-        runner(bad, f"{name}-quarantine", paths["quarantine"], paths["quarantine_checkpoint"],
-               trigger=trigger)
+        paths["queries"].append(runner(bad, f"{name}-quarantine", paths["quarantine"],
+                                       paths["quarantine_checkpoint"], trigger=trigger))
     paths["output"] = sink
     return paths
 

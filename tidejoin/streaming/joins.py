@@ -44,18 +44,13 @@ def dedupe_within_watermark(stream: DataFrame, ids: Sequence[str], time: str,
             .dropDuplicates([*ids, time]))
 
 
-def dedupe_arrivals(stream: DataFrame, arrival: str = "seq") -> DataFrame:
-    """Drop copies of a record from a stream that arrives in ascending ``arrival``.
+def dedupe_arrivals(stream: DataFrame, arrival: str | Sequence[str] = "seq") -> DataFrame:
+    """Drop copies of a record by its id alone, in whatever order and however late they come.
 
-    The arrival number serves as the event-time clock: state for a number is dropped
-    once a later number has been seen, and a copy arriving after that is recognised
-    because nothing new can arrive below the running maximum.
+    Every id stays in state (on disk with the RocksDB state store), since nothing tells
+    when its last copy has come.
     """
-    clock = F.timestamp_micros(F.col(arrival))
-    return (stream.withColumn("__arrival", clock)
-            .withWatermark("__arrival", "0 seconds")
-            .dropDuplicates([arrival, "__arrival"])
-            .drop("__arrival"))
+    return stream.dropDuplicates(as_list(arrival))
 
 
 def stream_window_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
