@@ -99,7 +99,7 @@ def fit(texts: list[str], langs: list[str], settings: Settings = Settings()) ->
             x[first:last, :size] += np.bincount(owner * size + codes, minlength=(last - first) * size).reshape(-1, size)
     x /= np.maximum(1, x.sum(1, keepdims=True))
     # Frequent n-grams would drown the others; machines see each in units of its usual share.
-    unit = np.sqrt(x.mean(0)) + 1e-4
+    unit = np.sqrt(x.sum(0) / max(1, len(x))) + 1e-4
     x /= unit
     x[:, -1], unit[-1] = 1, 1
     languages = sorted(set(langs))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.session import checkpoint_dir
+from tidejoin.session import checkpoint_dir, share_library
 from tidejoin.sources.tables import table_path
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder: doc_id, text, lang, source, n_chars."""
     checkpoint_dir(spark)  # operators cut long plans there
+    share_library(spark)
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
