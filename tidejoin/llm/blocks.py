@@ -42,6 +42,13 @@ def text_blocks(column: pa.Array, separator: bytes = b"\n", lower: bool = False,
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are small enough to hold several times over."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.llm.blocks import SPACE, sums_between, text_blocks
+from tidejoin.llm.blocks import SPACE, small_batches, sums_between, text_blocks
 from tidejoin.llm.tables import documents, fold
 
 # Languages by family (ISO 639-1 codes). A language not listed is a family of its own.
@@ -160,7 +160,7 @@ def predict(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "tex
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**bits floats for each machine
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             names, scores = predict_texts(batch.column(1), shared.value)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=[key, "lang_pred", "score"])

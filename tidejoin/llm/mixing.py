@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidejoin.llm.blocks import sums_between, span_hasher, text_blocks, word_spans
+from tidejoin.llm.blocks import small_batches, span_hasher, sums_between, text_blocks, word_spans
 from tidejoin.llm.tables import documents
 
 TEMPER = 0.7
@@ -53,7 +53,7 @@ def with_topics(df: DataFrame, text: str = "text") -> DataFrame:
     whole = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("record"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             topic, tokens = topics(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(topic), pa.array(tokens)],
                                              names=["record", "topic", "tokens"])

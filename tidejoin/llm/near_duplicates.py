@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidejoin.llm.blocks import mix, span_hasher, text_blocks, word_spans
+from tidejoin.llm.blocks import mix, small_batches, span_hasher, text_blocks, word_spans
 from tidejoin.llm.components import components
 from tidejoin.llm.tables import documents
 
@@ -64,7 +64,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def signatures(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``key, n_shingles, node, signature``; documents with equal sets share a node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, nodes, found = [], [], []
             for own in shingle_sets(batch.column(1)):
                 sizes.append(len(own))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.llm.blocks import mix, span_hasher, text_blocks
+from tidejoin.llm.blocks import mix, small_batches, span_hasher, text_blocks
 from tidejoin.llm.tables import documents
 
 BLANK = 0xFF  # stands for a space; no byte of UTF-8 has this value
@@ -224,7 +224,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)  # as large as the vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             seeds = batch.column(2).to_numpy().astype(np.uint64)
             pieces = encode_texts(batch.column(1), seeds, shared.value)
             same = [a == (b or "") for a, b in zip(decode_texts(pieces, shared.value), batch.column(1).to_pylist())]

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.llm.blocks import span_hasher, text_blocks
+from tidejoin.llm.blocks import small_batches, span_hasher, text_blocks
 from tidejoin.llm.tables import documents
 
 LENGTH, ANCHOR = 200, 32
@@ -106,7 +106,7 @@ def repeated_ranges(df: DataFrame, text: str = "text") -> DataFrame:
         F.octet_length("text") >= LENGTH)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             version = batch.column(0).to_numpy()
             for first, _, data, at in text_blocks(batch.column(1)):
                 doc, _, code, _, _ = anchors(data, at)
@@ -124,7 +124,7 @@ def repeated_ranges(df: DataFrame, text: str = "text") -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
-        for batch in batches:
+        for batch in small_batches(batches):
             # The join leaves copies of a text side by side; one stands for all.
             version = batch.column(0).to_numpy()
             new = np.append(version[:1] != before, version[1:] != version[:-1])
@@ -184,7 +184,7 @@ def without_repeats(df: DataFrame, text: str = "text", as_text: bool = False) ->
             .join(repeated_ranges(df, text), "version", "left").select("record", "ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kept, removed = [], []
             for raw, found in zip(batch.column(0).field(text).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
                 runs, raw, at, parts = removed_runs(found), raw or b"", 0, []

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.llm.blocks import text_blocks, word_spans
+from tidejoin.llm.blocks import small_batches, text_blocks, word_spans
 from tidejoin.llm.tables import documents, fold, labels
 
 
@@ -174,7 +174,7 @@ def with_scores(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("record"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score_texts(batch.column(1), shared.value))],
                                              names=["record", "score"])
 
