@@ -31,7 +31,7 @@ from tidejoin.llm.tables import documents
 BLANK = 0xFF  # stands for a space; no byte of UTF-8 has this value
 MAX_UNIT = 40  # so that the product of a word's chances stays within a double
 BYTE_CHANCE = 1e-7  # far below any real piece
-BLOCK = 2 << 20
+BLOCK = 4 << 20  # words that repeat within a block share their work
 
 
 @dataclass(frozen=True)
@@ -224,7 +224,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)  # as large as the vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 1024):
             seeds = batch.column(2).to_numpy().astype(np.uint64)
             pieces = encode_texts(batch.column(1), seeds, shared.value)
             same = [a == (b or "") for a, b in zip(decode_texts(pieces, shared.value), batch.column(1).to_pylist())]
