@@ -104,6 +104,8 @@ def test_stationary_mix_equals_long_run_average(spark, folder):
     pi = np.full(len(states), 1 / len(states))
     total = np.zeros(len(states))
     steps = 200_000
+    for _ in range(steps):  # the start would leave a trace of about 1 / steps in the average
+        pi = pi @ P
     for _ in range(steps):
         total += pi
         pi = pi @ P
