@@ -50,7 +50,8 @@ def none(spark, docs):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_strings_equal_brute_force(docs, rows, none):
+@pytest.mark.parametrize("group", [repeated_strings.GROUP, 1, 2])
+def test_repeated_strings_equal_brute_force(docs, rows, none, group):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = Counter(t[p:p + 200] for _, t in texts for p in range(len(t) - 199))
     want = Counter()
@@ -60,12 +61,13 @@ def test_repeated_strings_equal_brute_force(docs, rows, none):
             if seen[t[p:p + 200]] > 1:
                 gone[p:p + 200] = True
         want[key, bytes(np.frombuffer(t, np.uint8)[~gone])] += 1
-    got = Counter((r["record"]["doc_id"], bytes(r["kept"])) for r in repeated_strings.without_repeats(docs).collect())
+    got = Counter((r["record"]["doc_id"], bytes(r["kept"])) for r in repeated_strings.without_repeats(docs, group=group).collect())
     assert got == want
     assert repeated_strings.without_repeats(none).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(docs, rows, none):
+@pytest.mark.parametrize("group", [near_duplicates.GROUP, 1])
+def test_near_duplicates_equal_brute_force(docs, rows, none, group):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -79,7 +81,7 @@ def test_near_duplicates_equal_brute_force(docs, rows, none):
     ids = {r: min((rows[i][0] for i in range(len(rows)) if root[i] == r and rows[i][0] is not None), default=None)
            for r in set(root)}
     want = Counter((rows[i][0], len(sets[i]), ids[root[i]]) for i in range(len(rows)))
-    assert Counter(tuple(r) for r in near_duplicates.with_components(docs).collect()) == want
+    assert Counter(tuple(r) for r in near_duplicates.with_components(docs, group=group).collect()) == want
     assert near_duplicates.with_components(none).count() == 0
 
 

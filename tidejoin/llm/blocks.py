@@ -84,3 +84,9 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` in each range ``bounds[i]`` to ``bounds[i + 1]``, empty ranges too."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def ranges_between(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, end to end."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())

@@ -29,7 +29,7 @@ SHINGLE = 5
 LIKENESS = 85  # linked if 100 * intersection >= LIKENESS * union
 TREES, DEPTH = 16, 4  # documents alike to 0.85 meet in some tree but for 1 pair in 100,000
 GROUP = 4096  # documents that one task compares; larger groups are dealt out
-PIVOTS = 64  # of a larger group, documents that every part sees
+PIVOTS = 64  # of a crowded part, documents that each of its shares sees
 DEALS = 4  # times that a larger group is dealt out anew
 SMALL_TABLE = 500_000  # ids up to this number are sent to every executor
 _FACTORS = np.random.default_rng(5).integers(1, 2**62, TREES * DEPTH, dtype=np.uint64) * 2 + 1
@@ -122,21 +122,37 @@ def linked_sets(sets: list[np.ndarray], likeness: int = LIKENESS) -> np.ndarray:
     return root
 
 
-def with_components(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def dealt_out(groups: DataFrame, nodes: DataFrame, limit: int = GROUP) -> DataFrame:
+    """Return ``key, node, part`` for the nodes of each group; documents of a part are compared with each other.
+
+    A group within ``limit`` is one part. A larger one is dealt out by a single signature
+    value, several times by different ones: linked documents share such a value with a chance of
+    at least 0.85, so all but 1 pair in 2,000 meet. Parts that are still too large hold copies
+    of one template; their shares have some documents in common, through which they link.
+    """
+    members = groups.join(nodes.filter("key is not null"), "node")
+    sizes = groups.groupBy("root").agg(F.count("*").alias("n"))
+    deals = F.array(*[F.struct(F.lit(d).alias("deal"), F.get("signature", F.lit(d * DEPTH)).alias("value"))
+                      for d in range(DEALS)])
+    whole = F.array(F.struct(F.lit(0).alias("deal"), F.lit(0).alias("value")))
+    parts = (members.join(sizes, "root").select(
+        "key", "node", "root", F.explode(F.when(F.col("n") <= limit, whole).otherwise(deals)).alias("at"))
+        .select("key", "node", F.xxhash64("root", "at.deal", "at.value").alias("part")))
+    counts = parts.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1")
+    shares = F.ceil(F.col("n") / limit).cast("int")
+    share = (F.when(F.pmod(F.xxhash64("node"), F.col("n")) < PIVOTS, F.sequence(F.lit(0), shares - 1))
+             .otherwise(F.array(F.pmod(F.xxhash64("node", "part"), shares).cast("int"))))
+    return (parts.join(counts, "part").select("key", "node", "part", F.explode(share).alias("share"))
+            .select("key", "node", F.xxhash64("part", "share").alias("part")))
+
+
+def with_components(df: DataFrame, key: str = "doc_id", text: str = "text", group: int = GROUP) -> DataFrame:
     """Return ``key, n_shingles, component_id``: the smallest key that a document reaches over links."""
     found = signatures(df, key, text).checkpoint()
     nodes = (found.filter("node is not null").groupBy("node")
              .agg(F.min(key).alias("key"), F.first("signature").alias("signature")))
-    groups = components(candidates(nodes))
-    # One document stands for each node; large groups are dealt out in parts that share some documents.
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"), F.count("*").alias("n"))
-    draw = lambda deal: F.pmod(F.xxhash64("node", F.lit(deal)), F.col("parts")).cast("int")
-    pivot = F.pmod(F.xxhash64("node"), F.col("n")) < PIVOTS
-    parts = (F.when(F.col("parts") == 1, F.array(F.lit(0)))
-             .when(pivot, F.sequence(F.lit(0), F.col("parts") * DEALS - 1))
-             .otherwise(F.array(*[draw(d) + F.col("parts") * d for d in range(DEALS)])))
-    members = (groups.join(sizes, "root").join(nodes.select("node", "key"), "node").filter("key is not null")
-               .select("key", "node", "root", F.explode(parts).alias("part")).checkpoint())
+    # One document stands for each node.
+    members = dealt_out(components(candidates(nodes)), nodes, group).checkpoint()
     few = members.count() <= SMALL_TABLE
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
         F.broadcast(members) if few else members, "key")
@@ -148,7 +164,7 @@ def with_components(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
         node = np.array(list(sets), np.int64)
         return pd.DataFrame({"a": node, "b": node[linked_sets(list(sets.values()))]})
 
-    links = texts.groupBy("root", "part").applyInPandas(link, "a long, b long").filter("a != b")
+    links = texts.groupBy("part").applyInPandas(link, "a long, b long").filter("a != b")
     roots = components(links)
     # Every document's own node names it, unless the node belongs to a component.
     names = roots.join(nodes.select("node", "key"), "node").groupBy("root").agg(F.min("key").alias("component_id"))

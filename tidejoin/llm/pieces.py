@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.llm.blocks import mix, small_batches, span_hasher, text_blocks
+from tidejoin.llm.blocks import mix, ranges_between, small_batches, span_hasher, text_blocks
 from tidejoin.llm.tables import documents
 
 BLANK = 0xFF  # stands for a space; no byte of UTF-8 has this value
@@ -103,12 +103,6 @@ class Vocabulary:
         return joined, starts
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges that begin at ``starts``, end to end."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
-
-
 def _lattice(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, words: Vocabulary):
     """The pieces that can end at each byte of each word, with running chances among them.
 
@@ -170,14 +164,14 @@ def encode_texts(column: pa.Array, seeds: np.ndarray, words: Vocabulary) -> pa.L
         sizes = np.diff(np.append(starts, len(data)))
         if sizes.max(initial=0) > MAX_UNIT:
             cuts = -(-sizes // MAX_UNIT)
-            inner = _ranges(np.zeros(len(starts), np.int64), cuts) * MAX_UNIT + np.repeat(starts, cuts)
+            inner = ranges_between(np.zeros(len(starts), np.int64), cuts) * MAX_UNIT + np.repeat(starts, cuts)
             for _ in range(3):  # never inside a character
                 inner -= ((data[inner] & 0xC0) == 0x80) & (inner > 0)
             edge[inner] = True
             starts = np.flatnonzero(edge)
             sizes = np.diff(np.append(starts, len(data)))
         _, one, kind = np.unique(span_hasher(data)(starts, starts + sizes), return_index=True, return_inverse=True)
-        letters = data[_ranges(starts[one], sizes[one])]
+        letters = data[ranges_between(starts[one], sizes[one])]
         point, begin, chance, piece, length = _lattice(letters, np.cumsum(sizes[one]) - sizes[one], sizes[one], words)
         doc = np.searchsorted(at, starts, "right") - 1
         seed = mix(seeds[first:last][doc] + (starts - at[doc]).astype(np.uint64))
@@ -214,7 +208,7 @@ def decode_texts(column: pa.ListArray, words: Vocabulary) -> list[str]:
     out = []
     for row in column:
         number = np.asarray(row.values if row.values is not None else [], np.int64)
-        text = letters[_ranges(starts[number], starts[number + 1] - starts[number])].tobytes()
+        text = letters[ranges_between(starts[number], starts[number + 1] - starts[number])].tobytes()
         out.append(text[1:].decode("utf-8", "replace"))
     return out
 

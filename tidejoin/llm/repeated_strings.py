@@ -14,6 +14,10 @@ is a repeated string. Pieces are short, so the number of rounds is fixed:
    lined up at the anchor, and brought together by anchor.
 3. Each group of pieces is sorted column by column, as above.
 
+An anchor inside a very common passage would bring more pieces together than one task can hold.
+Beyond ``GROUP`` pieces, Spark counts the hashes of the windows around the anchor instead, which
+finds the same repeated strings however many texts share them.
+
 Equal texts are worked on once. A null text counts as empty. Repeated rows repeat each other,
 so both lose their text if it is long enough. Other columns are kept.
 """
@@ -28,13 +32,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.llm.blocks import small_batches, span_hasher, text_blocks
+from tidejoin.llm.blocks import ranges_between, small_batches, span_hasher, text_blocks
 from tidejoin.llm.tables import documents
 
 LENGTH, ANCHOR = 200, 32
 SIDE = LENGTH - ANCHOR  # bytes of a window that can lie on one side of its anchor
 WIDTH = LENGTH + SIDE  # columns of a lined-up piece
-GROUP = 30_000  # pieces sorted together
+GROUP = 30_000  # pieces sorted together; anchors with more are counted
 PAD = 0xFF  # no byte of UTF-8
 
 
@@ -100,50 +104,35 @@ def _runs(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, first, np.nonzero(edge == -1)[1] - 1
 
 
-def repeated_ranges(df: DataFrame, text: str = "text") -> DataFrame:
-    """Return ``version, ranges``: for texts (by ``xxhash64``) with repeated strings, the byte ranges these cover."""
-    texts = df.select(F.xxhash64(text).alias("version"), F.col(text).alias("text")).filter(
-        F.octet_length("text") >= LENGTH)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            version = batch.column(0).to_numpy()
-            for first, _, data, at in text_blocks(batch.column(1)):
-                doc, _, code, _, _ = anchors(data, at)
-                yield pa.RecordBatch.from_arrays([pa.array(version[first + doc]), pa.array(code)],
-                                                 names=["version", "anchor"])
-
-    copies = texts.groupBy("version").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size")) \
-        .filter("n > 1").select("version", F.array(F.struct(F.lit(0).cast("long").alias("start"),
-                                                            F.col("size").cast("long").alias("stop"))).alias("ranges"))
-    every = texts.mapInArrow(find, "version long, anchor long")
-    again = every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    wanted = (every.join(again, "anchor").groupBy("version").agg(F.collect_set("anchor").alias("anchors"))
-              .checkpoint())
-    n = wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0
+def known_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """From rows ``version, text, known``: blocks of text with those of their anchors that are known.
 
+    Yields the version of each anchor, the block, where the anchor's text begins in it, and the
+    anchor's place, hash, first and last window.
+    """
+    before = None
+    for batch in small_batches(batches):
+        # A join leaves copies of a text side by side; one stands for all.
+        version = batch.column(0).to_numpy()
+        new = np.append(version[:1] != before, version[1:] != version[:-1])
+        before = version[-1] if len(version) else before
+        batch, version = batch.filter(pa.array(new)), version[new]
+        known = batch.column(2)
+        for first, last, data, at in text_blocks(batch.column(1)):
+            doc, place, code, start, stop = anchors(data, at)
+            own = np.flatnonzero(np.isin(code, np.concatenate([np.asarray(known[i].values) for i in range(first, last)])))
+            yield version[first + doc[own]], data, at[doc[own]], place[own], code[own], start[own], stop[own]
+
+
+def sorted_repeats(texts: DataFrame, wanted: DataFrame, group: int = GROUP) -> DataFrame:
+    """Return ``version, start, stop`` of repeated strings, found by sorting the pieces around each anchor."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in small_batches(batches):
-            # The join leaves copies of a text side by side; one stands for all.
-            version = batch.column(0).to_numpy()
-            new = np.append(version[:1] != before, version[1:] != version[:-1])
-            before = version[-1] if len(version) else before
-            batch, version = batch.filter(pa.array(new)), version[new]
-            known = batch.column(2)
-            for first, last, data, at in text_blocks(batch.column(1)):
-                doc, place, code, start, stop = anchors(data, at)
-                own = np.flatnonzero(np.isin(code, np.concatenate(
-                    [np.asarray(known[i].values) for i in range(first, last)])))
-                raw = data.tobytes()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(version[first + doc[own]]), pa.array(code[own]), pa.array(place[own] - at[doc[own]]),
-                    pa.array((start - place)[own] + SIDE, pa.int32()),
-                    pa.array([raw[a:b + LENGTH] for a, b in zip(start[own], stop[own])], pa.binary())],
-                    names=["version", "anchor", "place", "column", "piece"])
-
-    pieces = texts.join(wanted, "version").mapInArrow(cut, "version long, anchor long, place long, column int, piece binary")
-    groups = max(1, n // GROUP)
+        for version, data, begin, place, code, start, stop in known_anchors(batches):
+            raw = data.tobytes()
+            yield pa.RecordBatch.from_arrays([
+                pa.array(version), pa.array(code), pa.array(place - begin), pa.array(start - place + SIDE, pa.int32()),
+                pa.array([raw[a:b + LENGTH] for a, b in zip(start, stop)], pa.binary())],
+                names=["version", "anchor", "place", "column", "piece"])
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates(["version", "place"])
@@ -159,8 +148,58 @@ def repeated_ranges(df: DataFrame, text: str = "text") -> DataFrame:
         return pd.DataFrame({"version": group["version"].to_numpy()[row], "start": origin + first,
                              "stop": origin + last + LENGTH})
 
-    ranges = (pieces.groupBy(F.pmod("anchor", F.lit(groups))).applyInPandas(sort, "version long, start long, stop long")
-              .groupBy("version").agg(F.collect_list(F.struct("start", "stop")).alias("ranges")))
+    groups = max(1, (wanted.agg(F.sum(F.size("sorted"))).first()[0] or 0) // group)
+    pieces = texts.join(wanted.filter(F.size("sorted") > 0).select("version", "sorted"), "version").mapInArrow(
+        cut, "version long, anchor long, place long, column int, piece binary")
+    return pieces.groupBy(F.pmod("anchor", F.lit(groups))).applyInPandas(sort, "version long, start long, stop long")
+
+
+def counted_repeats(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Return ``version, start, stop`` of repeated strings around very common anchors, found by counting."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for version, data, begin, _, _, start, stop in known_anchors(batches):
+            sizes = stop - start + 1
+            window = ranges_between(start, sizes)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(version, sizes)), pa.array(window - np.repeat(begin, sizes)),
+                pa.array(span_hasher(data)(window, window + LENGTH).view(np.int64))], names=["version", "start", "code"])
+
+    every = texts.join(wanted.filter(F.size("counted") > 0).select("version", "counted"), "version").mapInArrow(
+        windows, "version long, start long, code long")
+    again = every.groupBy("code").agg(F.count("*").alias("n")).filter("n > 1").select("code")
+    found = every.join(again, "code").groupBy("version").agg(F.array_sort(F.collect_list("start")).alias("starts"))
+    # Of windows side by side, the ends and one in each half length cover the same bytes.
+    beside = lambda i, start: F.get("starts", i).eqNullSafe(start)
+    needed = F.filter("starts", lambda s, i: (s % (LENGTH // 2) == 0) | ~beside(i - 1, s - 1) | ~beside(i + 1, s + 1))
+    return found.select("version", F.explode(needed).alias("start")).withColumn("stop", F.col("start") + LENGTH)
+
+
+def repeated_ranges(df: DataFrame, text: str = "text", group: int = GROUP) -> DataFrame:
+    """Return ``version, ranges``: for texts (by ``xxhash64``) with repeated strings, the byte ranges these cover."""
+    texts = df.select(F.xxhash64(text).alias("version"), F.col(text).alias("text")).filter(
+        F.octet_length("text") >= LENGTH)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            version = batch.column(0).to_numpy()
+            for first, _, data, at in text_blocks(batch.column(1)):
+                doc, _, code, _, _ = anchors(data, at)
+                yield pa.RecordBatch.from_arrays([pa.array(version[first + doc]), pa.array(code)],
+                                                 names=["version", "anchor"])
+
+    copies = texts.groupBy("version").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size")) \
+        .filter("n > 1").select("version", F.array(F.struct(F.lit(0).cast("long").alias("start"),
+                                                            F.col("size").cast("long").alias("stop"))).alias("ranges"))
+    every = texts.mapInArrow(find, "version long, anchor long")
+    again = every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    common = F.col("n") > group
+    wanted = (every.join(again, "anchor").groupBy("version")
+              .agg(F.collect_set(F.when(~common, F.col("anchor"))).alias("sorted"),
+                   F.collect_set(F.when(common, F.col("anchor"))).alias("counted")).checkpoint())
+    found = sorted_repeats(texts, wanted, group)
+    if not wanted.filter(F.size("counted") > 0).isEmpty():
+        found = found.unionByName(counted_repeats(texts, wanted))
+    ranges = found.groupBy("version").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
     return ranges.join(copies.select("version"), "version", "left_anti").unionByName(copies)
 
 
@@ -175,13 +214,13 @@ def removed_runs(ranges) -> list[tuple[int, int]]:
     return [tuple(r) for r in out]
 
 
-def without_repeats(df: DataFrame, text: str = "text", as_text: bool = False) -> DataFrame:
+def without_repeats(df: DataFrame, text: str = "text", as_text: bool = False, group: int = GROUP) -> DataFrame:
     """Return each row as struct ``record`` with ``kept`` (the remaining bytes) and ``removed`` (byte ranges).
 
     With ``as_text``, ``kept`` is a string; characters that a range cuts in two are left out.
     """
     rows = (df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("record"), F.xxhash64(text).alias("version"))
-            .join(repeated_ranges(df, text), "version", "left").select("record", "ranges"))
+            .join(repeated_ranges(df, text, group), "version", "left").select("record", "ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
