@@ -20,6 +20,7 @@ from tidejoin.operators.common import micros, utc_day
 from tidejoin.operators.event_time import with_neighbor
 from tidejoin.operators.joins import latest_by_key, table_join, window_join
 from tidejoin.plans.inputs import customer_roster, placed_orders, tier_updates
+from tidejoin.session import scratch_root
 
 DEFAULT_WINDOW = "10 seconds"
 ENRICHED_COLUMNS = ["order_id", "customer_id", "customer_tier", "product_id", "amount",
@@ -403,11 +404,14 @@ FROM o
 """
 
 
-def upsert_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched orders merged by order id: the latest version (greatest seq) wins."""
-    from tidejoin.operators.tables import merge_latest
+def upsert_enriched_orders(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge enriched orders into ``table`` by order id: the latest version (greatest seq) wins.
+
+    Without ``table``, a new one is started.
+    """
+    from tidejoin.operators.tables import upsert_into
     rows = enriched_orders(spark, data_dir, with_seq=True)
-    return merge_latest(None, rows, "order_id", order="seq")
+    return upsert_into(spark, table or scratch_root(spark, "enriched-orders"), rows, "order_id", order="seq")
 
 
 UPSERT_ENRICHED_ORDERS_SQL = _ASOF_SQL.format(t="record_ts") + """,

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.operators.event_time import (anchored_windows as anchored, drop_late, is_late,
-                                           lateness_ms, with_stream_time)
+from tidejoin.operators.event_time import (anchored_windows as anchored, is_late, lateness_ms,
+                                           with_stream_time)
 from tidejoin.operators.profiles import grouped_quantiles
 from tidejoin.plans.inputs import placed_orders
+from tidejoin.session import scratch_root
+from tidejoin.sources.tables import split_table
 
 GRACE_CHOICES = (0, 60, 600, 3600, 28800)
 
@@ -35,11 +37,12 @@ FROM t
 
 
 def drop_late_records(spark: SparkSession, data_dir: str, window: str = "10 seconds",
-                      grace: str = "0 seconds") -> DataFrame:
-    """Order records that are not late (late ones go to a side table via
-    :func:`tidejoin.operators.event_time.drop_late`)."""
-    kept, _late = drop_late(placed_orders(spark, data_dir), window=window, grace=grace)
-    return kept
+                      grace: str = "0 seconds", folder: str | None = None) -> DataFrame:
+    """Order records that are not late. Late ones are set aside in table ``late=true`` of ``folder``."""
+    orders = placed_orders(spark, data_dir)
+    tagged = _tagged(spark, data_dir).select(*orders.columns, is_late(window, grace).alias("late"))
+    written = split_table(tagged, "late", folder or scratch_root(spark, "order-lateness"))
+    return written.where(~F.col("late")).select(*orders.columns)
 
 
 DROP_LATE_RECORDS_SQL = """

@@ -16,6 +16,7 @@ from tidejoin.plans.inputs import (customer_roster, order_log, placed_orders, ti
                                    tier_updates)
 from tidejoin.session import scratch_root
 from tidejoin.sources.logs import publish, read_log, write_log
+from tidejoin.sources.tables import split_table
 
 LOG_IDS = ["partition", "offset"]
 
@@ -30,16 +31,25 @@ def decode_tier_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(tier_log(spark, data_dir).dropDuplicates(LOG_IDS), TIER_RECORD)
 
 
-def validate_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order-log record with the reason it is invalid (null when valid)."""
-    checked = validate(order_log(spark, data_dir).dropDuplicates(LOG_IDS), ORDER_RECORD)
-    return checked.select("partition", "offset", "key", "error")
+def _checked(log: DataFrame, record, folder: str) -> DataFrame:
+    """Write the verdict on each record; the table ``invalid=true`` is the quarantine, with the values."""
+    checked = validate(log.dropDuplicates(LOG_IDS), record)
+    verdicts = checked.select("partition", "offset", "key", "error", F.col("error").isNotNull().alias("invalid"),
+                              F.when(F.col("error").isNotNull(), F.col("value")).alias("value"))
+    return split_table(verdicts, "invalid", folder).select("partition", "offset", "key", "error")
 
 
-def validate_tier_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tier-log record with the reason it is invalid (null when valid)."""
-    checked = validate(tier_log(spark, data_dir).dropDuplicates(LOG_IDS), TIER_RECORD)
-    return checked.select("partition", "offset", "key", "error")
+def validate_order_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every order-log record with the reason it is invalid (null when valid).
+
+    Invalid records are also set aside with their values, in table ``invalid=true`` of ``folder``.
+    """
+    return _checked(order_log(spark, data_dir), ORDER_RECORD, folder or scratch_root(spark, "order-log-checks"))
+
+
+def validate_tier_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every tier-log record with the reason it is invalid (null when valid), written as for the order log."""
+    return _checked(tier_log(spark, data_dir), TIER_RECORD, folder or scratch_root(spark, "tier-log-checks"))
 
 
 def _validation_sql(table: str, fields: dict[str, str]) -> str:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tidejoin.functions.orders import rotate_tier
 from tidejoin.operators.joins import latest_by_key
 from tidejoin.operators.profiles import stationary_mix, transitions
-from tidejoin.operators.tables import history_intervals, merge_into_roster, snapshot_at
+from tidejoin.operators.tables import history_intervals, merge_into_roster_table, snapshot_at
 from tidejoin.plans.inputs import customer_roster, placed_orders, tier_updates
+from tidejoin.session import scratch_root
 
 SNAPSHOT_AT = dt.datetime(2024, 3, 7, 12, 0, 0, tzinfo=dt.timezone.utc)
 ROTATE_AT = dt.datetime(2024, 3, 11, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -58,9 +59,13 @@ GROUP BY customer_id
 """
 
 
-def merge_tier_changes_into_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table with each customer's last-arrived change merged in."""
-    return merge_into_roster(customer_roster(spark, data_dir), tier_updates(spark, data_dir))
+def merge_tier_changes_into_roster(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge each customer's last-arrived change into the customer table.
+
+    Without ``table``, a new one is started from the roster.
+    """
+    return merge_into_roster_table(spark, table or scratch_root(spark, "customers"), tier_updates(spark, data_dir),
+                                   roster=customer_roster(spark, data_dir))
 
 
 MERGE_TIER_CHANGES_INTO_ROSTER_SQL = """

@@ -45,3 +45,10 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir)
+
+
+def split_table(df: DataFrame, flag: str, path: str) -> DataFrame:
+    """Write ``df`` in one pass to a new folder, one table for each value of the boolean column
+    ``flag`` (``flag=true``, ``flag=false``), and return all rows as read back."""
+    df.write.partitionBy(flag).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
