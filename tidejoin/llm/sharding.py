@@ -7,7 +7,8 @@ its own. Read one after another, the buckets of a shard are a random order of th
 A record's shard depends on its id and the number of shards alone. With one more shard,
 records only move into the new one.
 
-Null ids share one bucket key, null texts count as empty, and repeated rows keep their rows.
+Null ids share a shard, and rows that repeat an id with other texts are spread over its buckets.
+Null texts count as empty, and repeated rows keep their rows.
 The seed fixes the whole order.
 """
 
@@ -51,9 +52,9 @@ def shuffled_shards(df: DataFrame, shards: int, key: str = "doc_id", text: str =
     total = df.agg(F.sum(record_size(F.col(text)))).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
     placed = df.select(shard_of(F.col(key), shards, seed).alias("shard"),
-                       F.pmod(F.xxhash64(F.col(key), F.lit(seed + 1)), F.lit(buckets)).cast("int").alias("bucket"),
+                       F.pmod(F.xxhash64(F.col(key), F.col(text), F.lit(seed + 1)), F.lit(buckets)).cast("int").alias("bucket"),
                        F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("record"))
-    # Where each bucket begins in its shard: a few numbers per bucket, counted from the ids alone.
+    # Where each bucket begins in its shard: a few numbers per bucket.
     counts = placed.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = F.sum("n").over(_earlier_buckets()) - F.col("n")
     starts = counts.select("shard", "bucket", before.alias("begin"))
@@ -62,8 +63,8 @@ def shuffled_shards(df: DataFrame, shards: int, key: str = "doc_id", text: str =
     def fisher_yates(bucket: pd.DataFrame) -> pd.DataFrame:
         place = bucket[["shard", "bucket"]].iloc[0]
         # A fixed order first, so that a lost and repeated task gives the same result.
-        ids = pd.Series([str(r[key]) for r in bucket["record"]])
-        bucket = bucket.iloc[np.argsort(ids.to_numpy(), kind="stable")]
+        names = [(str(r[key]), r[text] or "") for r in bucket["record"]]
+        bucket = bucket.iloc[sorted(range(len(names)), key=names.__getitem__)]
         order = np.random.default_rng([seed, int(place["shard"]), int(place["bucket"])]).permutation(len(bucket))
         return bucket.iloc[order].assign(slot=np.arange(len(bucket)))
 
