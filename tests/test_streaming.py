@@ -14,7 +14,8 @@ from tidejoin.plans import enrichment, event_time, jobs, logs, streaming, tiers
 from tidejoin.sources.tables import read_table
 from tidejoin.session import scratch_root
 from tidejoin.sources.logs import read_log
-from tidejoin.streaming.jobs import job_paths, job_query, run_job, start
+from tidejoin.streaming.jobs import (job_paths, job_query, run_job, run_until_done, start,
+                                     stream_anchored_windows, stream_folder)
 
 FOLDER = data_dir("sf0.001")
 COLS = ["order_id", "customer_id", "customer_tier", "product_id", "amount", "timestamp",
@@ -94,6 +95,22 @@ def test_job_keeps_an_order_that_comes_two_days_late(spark):
         paths = run_job(spark, "stream-table-left", f"{root}/orders", f"{root}/tiers", f"{root}/jobs")
     assert {r["key"] for r in spark.read.parquet(paths["output"]).collect()} == {"O1", "O2", "O3"}
     assert len(paths["queries"]) == 2
+    # The output is a log that another job can read.
+    assert {(r["key"], r["partition"], r["offset"]) for r in read_log(spark, paths["output"]).collect()} == {
+        ("O1", 0, 1), ("O2", 0, 2), ("O3", 0, 3)}
+
+
+def test_anchored_windows_keep_records_that_come_out_of_order(spark):
+    # Made-up records: the second batch holds a smaller arrival number and a copy.
+    root = scratch_root(spark, "anchored-out-of-order")
+    for rows in ([(2, 0), (4, 5)], [(3, 6), (4, 5)]):
+        values = ", ".join(f"('C1', {seq}L, timestamp_seconds({second}))" for seq, second in rows)
+        spark.sql(f"SELECT * FROM VALUES {values} AS t(customer_id, seq, record_ts)").write.mode("append").parquet(f"{root}/in")
+        run_until_done(stream_anchored_windows(stream_folder(
+            spark, f"{root}/in", "customer_id STRING, seq LONG, record_ts TIMESTAMP")), "anchored-out-of-order",
+            f"{root}/out", f"{root}/checkpoint")
+    got = spark.read.parquet(f"{root}/out").selectExpr("seq", "unix_seconds(window_start) start", "dropped").collect()
+    assert sorted(map(tuple, got)) == [(2, 0, False), (3, 0, False), (4, 0, False)]
 
 
 def test_stream_latest_tier_equals_batch(spark):

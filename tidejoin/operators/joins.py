@@ -190,18 +190,17 @@ def table_join(stream: DataFrame, changes: DataFrame, on: str | Sequence[str],
 
     if lookup == "current":
         latest = latest_by_key(changes, on, corder)
-        S = stream.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)],
-                          *[F.col(c).alias(f"__id{i}") for i, c in enumerate(sid)],
-                          row_struct(stream).alias("__l"))
+        # Copies of a record are equal rows. They go before the join: with no step after it
+        # that needs its partitioning, adaptive execution can split a busy key.
+        S = stream.distinct().select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(on)],
+                                     row_struct(stream).alias("__l"))
         C = latest.select(*[F.col(k).alias(f"__ck{i}") for i, k in enumerate(on)],
                           row_struct(latest).alias("__r"))
         cond = None
         for i in range(len(on)):
             c = F.col(f"__k{i}") == F.col(f"__ck{i}")
             cond = c if cond is None else cond & c
-        joined = S.join(C, cond, "inner" if how == "inner" else "left_outer")
-        keys = [f"__k{i}" for i in range(len(on))]
-        rows = joined.select(*keys, "__l", "__r").distinct()
+        rows = S.join(C, cond, "inner" if how == "inner" else "left_outer")
         return rows.select(*joiner(l, r), l.getField(result_source).alias(result_time))
     if lookup != "as_of":
         raise ValueError(f"lookup must be as_of or current, not {lookup!r}")

@@ -144,9 +144,13 @@ def job_query(spark: SparkSession, kind: str, orders_log: DataFrame, tiers_log:
         how = kind.rsplit("-", 1)[1]
         from tidejoin.streaming.joins import dedupe_arrivals
         orders = dedupe_arrivals(orders, ids)
+        # One result per order, so the order's log position serves as the result's.
         rows = table_join(orders, changes, "customer_id", how=how, lookup="as_of",
-                          change_order=["seq", "partition"], joiner=customer_order,
-                          result_source="record_ts")
+                          change_order=["seq", "partition"], result_source="record_ts",
+                          joiner=lambda o, c: [*customer_order(o, c), o.getField("partition").alias("partition"),
+                                               o.getField("seq").alias("offset")])
+        return rows.select(F.col("order_id").alias("key"), encode_value(CUSTOMER_ORDER_RECORD).alias("value"),
+                           "partition", "offset", "record_ts")
     return rows.select(F.col("order_id").alias("key"),
                        encode_value(CUSTOMER_ORDER_RECORD).alias("value"), "record_ts")
 
@@ -199,7 +203,8 @@ def run_job(spark: SparkSession, kind: str, orders_source: str, tiers_source: st
             end_of_input: bool = False) -> dict:
     """Run customer-orders job ``kind`` under its name (``customer-orders-<kind>``),
     reading both logs from their earliest position and appending results to the
-    job's output log. In lenient mode invalid records go to a quarantine folder.
+    job's output log. The output of a stream-table job has log positions, so another job
+    can read it with :func:`read_log`. In lenient mode invalid records go to a quarantine folder.
     ``end_of_input=True`` (log folders only) first appends end-of-input markers, so
     that every unmatched row still waiting for its window is emitted.
     That ends the job: event time has passed every later record, so a restart is refused.
@@ -247,8 +252,7 @@ ANCHOR_OUT = T.StructType([
 ANCHOR_STATE = T.StructType([
     T.StructField("keys", T.ArrayType(T.StringType())),
     T.StructField("anchors", T.ArrayType(T.ArrayType(T.LongType()))),
-    T.StructField("stream_time", T.ArrayType(T.LongType())),
-    T.StructField("last_seq", T.ArrayType(T.LongType()))])
+    T.StructField("stream_time", T.ArrayType(T.LongType()))])
 # Groups of keys sharing one state row.
 KEY_GROUPS = 256
 
@@ -258,11 +262,13 @@ def stream_anchored_windows(stream: DataFrame, on: str = "customer_id", time: st
                             grace: str = "0 seconds", key_groups: int = KEY_GROUPS) -> DataFrame:
     """Anchored windows on a stream: per key, the open windows and stream time are
     state, so the result does not depend on micro-batch boundaries. Copies of a record
-    (an arrival number already seen) are skipped. Keys are hashed into ``key_groups``
+    (equal key and arrival number) count once, and a record that comes in a later batch
+    than its arrival number suggests is still assigned. Keys are hashed into ``key_groups``
     groups whose state maps each key to its windows, so one Python call serves a group
     per micro-batch."""
+    from tidejoin.streaming.joins import dedupe_arrivals
     size_us, grace_us = to_micros(size), to_micros(grace)
-    slim = stream.select(F.col(on).alias("key"), F.col(arrival).alias("seq"),
+    slim = dedupe_arrivals(stream, [on, arrival]).select(F.col(on).alias("key"), F.col(arrival).alias("seq"),
                          micros(time).alias("t"),
                          F.pmod(F.xxhash64(F.col(on)), F.lit(key_groups)).alias("__g"))
 
@@ -272,31 +278,25 @@ def stream_anchored_windows(stream: DataFrame, on: str = "customer_id", time: st
         pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         kept: dict = {}
         if state.exists:
-            keys, anchors, times, seqs = state.get
+            keys, anchors, times = state.get
             for i, k in enumerate(keys or []):
-                kept[k] = (list(anchors[i] or []), times[i], seqs[i])
-        pdf = (pdf.drop_duplicates("seq").sort_values(["key", "seq"], kind="stable",
-                                                      na_position="first"))
+                kept[k] = (list(anchors[i] or []), times[i])
+        pdf = pdf.sort_values(["key", "seq"], kind="stable", na_position="first")
         outs = []
         for key, rows in pdf.groupby("key", sort=False, dropna=False):
-            anchors, stream_time, last_seq = kept.get(key, ([], None, None))
-            if last_seq is not None:
-                rows = rows[rows["seq"] > last_seq]
-            if rows.empty:
-                continue
+            anchors, stream_time = kept.get(key, ([], None))
             start_, dropped, (anchors, stream_time) = assign_anchored(
                 rows["t"].to_numpy(dtype="int64"), size_us, grace_us,
                 (anchors, stream_time) if anchors else None)
             # Only windows whose grace has not ended can still take events.
             live = [a for a in anchors if a + size_us + grace_us >= stream_time] or anchors[-1:]
-            kept[key] = (live, int(stream_time), int(rows["seq"].iloc[-1]))
+            kept[key] = (live, int(stream_time))
             outs.append(pd.DataFrame({"key": rows["key"].to_numpy(), "seq": rows["seq"].to_numpy(),
                                       "t": rows["t"].to_numpy(), "window_start": start_,
                                       "dropped": dropped}))
         if kept:
             names = list(kept)
-            state.update((names, [kept[n][0] for n in names], [kept[n][1] for n in names],
-                          [kept[n][2] for n in names]))
+            state.update((names, [kept[n][0] for n in names], [kept[n][1] for n in names]))
         if outs:
             yield pd.concat(outs, ignore_index=True)
 
