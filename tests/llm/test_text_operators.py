@@ -50,6 +50,14 @@ def none(spark, docs):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_places_of_common_anchors_are_all_found_in_shares(spark):
+    every = spark.range(1000).selectExpr("id version", "if(id < 900, 7, id) anchor")
+    again = every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    found = repeated_strings.in_shares(every, again, share=100)
+    assert sorted(r["version"] for r in found.collect()) == list(range(900))
+    assert found.select("share").distinct().count() == 9
+
+
 @pytest.mark.parametrize("group", [repeated_strings.GROUP, 1, 2])
 def test_repeated_strings_equal_brute_force(docs, rows, none, group):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]

@@ -39,6 +39,8 @@ LENGTH, ANCHOR = 200, 32
 SIDE = LENGTH - ANCHOR  # bytes of a window that can lie on one side of its anchor
 WIDTH = LENGTH + SIDE  # columns of a lined-up piece
 GROUP = 30_000  # pieces sorted together; anchors with more are counted
+SHARE = 4_096  # places of a common anchor that are looked up together
+SMALL_TABLE = 500_000  # anchors up to this number are sent to every executor
 PAD = 0xFF  # no byte of UTF-8
 
 
@@ -174,6 +176,16 @@ def counted_repeats(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.select("version", F.explode(needed).alias("start")).withColumn("stop", F.col("start") + LENGTH)
 
 
+def in_shares(every: DataFrame, again: DataFrame, share: int = SHARE) -> DataFrame:
+    """Join the places of anchors with the counts ``n`` of those that repeat; a common anchor is spread over many tasks."""
+    shares = F.ceil(F.col("n") / share).cast("int")
+    common = again.filter(F.col("n") > share).select("anchor", shares.alias("shares"))
+    few = common.count() <= SMALL_TABLE
+    places = every.join(F.broadcast(common) if few else common, "anchor", "left").withColumn(
+        "share", F.coalesce(F.pmod(F.xxhash64("version"), "shares"), F.lit(0)).cast("int")).drop("shares")
+    return places.join(again.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))), ["anchor", "share"])
+
+
 def repeated_ranges(df: DataFrame, text: str = "text", group: int = GROUP) -> DataFrame:
     """Return ``version, ranges``: for texts (by ``xxhash64``) with repeated strings, the byte ranges these cover."""
     texts = df.select(F.xxhash64(text).alias("version"), F.col(text).alias("text")).filter(
@@ -191,9 +203,9 @@ def repeated_ranges(df: DataFrame, text: str = "text", group: int = GROUP) -> Da
         .filter("n > 1").select("version", F.array(F.struct(F.lit(0).cast("long").alias("start"),
                                                             F.col("size").cast("long").alias("stop"))).alias("ranges"))
     every = texts.mapInArrow(find, "version long, anchor long")
-    again = every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    again = every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
     common = F.col("n") > group
-    wanted = (every.join(again, "anchor").groupBy("version")
+    wanted = (in_shares(every, again).groupBy("version")
               .agg(F.collect_set(F.when(~common, F.col("anchor"))).alias("sorted"),
                    F.collect_set(F.when(common, F.col("anchor"))).alias("counted")).checkpoint())
     found = sorted_repeats(texts, wanted, group)
