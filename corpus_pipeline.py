@@ -14,6 +14,7 @@ from tidejoin.llm import mixing, near_duplicates, pieces, repeated_strings, tabl
 from tidejoin.session import scratch_root
 
 SMALL_TABLE = 500_000  # ids up to this number are sent to every executor
+LIKENESS = 80  # documents that share this percentage of their shingles are near duplicates
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    gone = (near_duplicates.with_components(docs).filter(~near_duplicates.is_first())
+    gone = (near_duplicates.with_components(docs, likeness=LIKENESS).filter(~near_duplicates.is_first())
             .select("doc_id").distinct().checkpoint())
     return docs.join(F.broadcast(gone) if gone.count() <= SMALL_TABLE else gone, "doc_id", "left_anti") \
         .select(*docs.columns)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from conftest import data_dir
 from tidejoin.llm import (fingerprints, language, mixing, near_duplicates, perplexity, pieces, repeated_lines,
                           repeated_strings, sharding, toxicity)
@@ -93,6 +94,15 @@ def test_near_duplicates_equal_brute_force(docs, rows, none, group):
     assert near_duplicates.with_components(none).count() == 0
 
 
+def test_corpus_drops_near_duplicates_from_four_fifths_on(spark):
+    # Made-up texts of 56 shingles; one other word changes 5 of them, so 51 of 61 are shared.
+    texts = [prose(i, 60).split() for i in range(20)]
+    pairs = [(2 * i + k, " ".join([*t[:30], "changed", *t[31:]] if k else t)) for i, t in enumerate(texts) for k in (0, 1)]
+    df = spark.createDataFrame(pairs, "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()} == set(range(0, 40, 2))
+    assert near_duplicates.with_components(df).filter(near_duplicates.is_first()).count() == 40
+
+
 def test_links_between_sets_are_complete():
     rng = np.random.default_rng(3)
     core = rng.integers(0, 2**62, 60, dtype=np.uint64)

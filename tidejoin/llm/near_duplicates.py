@@ -27,7 +27,7 @@ from tidejoin.llm.tables import documents
 
 SHINGLE = 5
 LIKENESS = 85  # linked if 100 * intersection >= LIKENESS * union
-TREES, DEPTH = 16, 4  # documents alike to 0.85 meet in some tree but for 1 pair in 100,000
+TREES, DEPTH = 22, 4  # documents alike to 0.80 meet in some tree but for 1 pair in 100,000
 GROUP = 4096  # documents that one task compares; larger groups are dealt out
 PIVOTS = 64  # of a crowded part, documents that each of its shares sees
 DEALS = 4  # times that a larger group is dealt out anew
@@ -146,8 +146,12 @@ def dealt_out(groups: DataFrame, nodes: DataFrame, limit: int = GROUP) -> DataFr
             .select("key", "node", F.xxhash64("part", "share").alias("part")))
 
 
-def with_components(df: DataFrame, key: str = "doc_id", text: str = "text", group: int = GROUP) -> DataFrame:
-    """Return ``key, n_shingles, component_id``: the smallest key that a document reaches over links."""
+def with_components(df: DataFrame, key: str = "doc_id", text: str = "text", group: int = GROUP,
+                    likeness: int = LIKENESS) -> DataFrame:
+    """Return ``key, n_shingles, component_id``: the smallest key that a document reaches over links.
+
+    Documents are linked if they share ``likeness`` percent of their shingles, 80 or more.
+    """
     found = signatures(df, key, text).checkpoint()
     nodes = (found.filter("node is not null").groupBy("node")
              .agg(F.min(key).alias("key"), F.first("signature").alias("signature")))
@@ -162,7 +166,7 @@ def with_components(df: DataFrame, key: str = "doc_id", text: str = "text", grou
         sets = {n: s for n, s in zip(group["node"], shingle_sets(pa.array(group["text"], pa.string())))
                 if set_digest(s) == n}
         node = np.array(list(sets), np.int64)
-        return pd.DataFrame({"a": node, "b": node[linked_sets(list(sets.values()))]})
+        return pd.DataFrame({"a": node, "b": node[linked_sets(list(sets.values()), likeness)]})
 
     links = texts.groupBy("part").applyInPandas(link, "a long, b long").filter("a != b")
     roots = components(links)
