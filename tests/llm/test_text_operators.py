@@ -209,6 +209,18 @@ def test_raked_weights_meet_all_targets(spark, docs, rows, none):
     assert mixing.sample_mixture(docs).columns == docs.columns and mixing.sample_mixture(none).count() == 0
 
 
+def test_drawn_tokens_meet_all_targets(spark):
+    # Made-up documents; one source and one language are rare.
+    df = spark.createDataFrame([(i, prose(i, 30), None if i % 40 == 0 else "en", "rare" if i % 50 < 2 else "ab"[i % 2])
+                                for i in range(600)], "doc_id long, text string, lang string, source string")
+    out = mixing.with_chances(df).select("record.source", "record.lang", "topic", "tokens", "chance").toPandas()
+    for margin in ("source", "lang", "topic"):
+        by = out[margin].fillna("none")
+        real = out["tokens"].groupby(by).sum() ** mixing.TEMPER
+        drawn = (out["tokens"] * out["chance"]).groupby(by).sum()
+        assert (drawn / drawn.sum()).to_numpy() == pytest.approx((real / real.sum()).to_numpy(), rel=0.01)
+
+
 def test_toxicity_knows_misspellings_and_long_texts():
     # Made-up training texts; the words stand for insults.
     rng = random.Random(0)

@@ -3,7 +3,8 @@
 The token counts of all (source, language, topic) cells are raked: scaled to the target share
 of each source, then of each language, then of each topic, and over again until all three hold.
 The ratio of a cell's raked weight to its real one is the chance at which its documents are
-drawn, up to one common factor.
+drawn, up to one common factor. The factor gives the cell with the highest ratio a chance of 1, so no
+chance is cut off and the drawn tokens are expected to meet every target.
 
 Targets are the real shares, tempered: an exponent below 1 gives rare values more weight.
 Topics are regions of word space: documents that share many long words fall in one.
@@ -28,7 +29,6 @@ TEMPER = 0.7
 TOPIC_PLANES = 3  # 2**3 topics
 LONG_WORD = 8  # bytes; shorter words say more about the language than about the topic
 SWEEPS = 8
-FULL_SHARE = 0.05  # this share of all tokens may lie in cells whose documents are all drawn
 SMALL_TABLE = 100_000  # cells up to this number are sent to every executor
 
 
@@ -82,9 +82,8 @@ def with_chances(df: DataFrame, source: str = "source", lang: str = "lang", text
     rows = rows.select("record", F.col(f"record.{source}").alias("s"), F.col(f"record.{lang}").alias("l"),
                        F.col("topic").alias("t"), "tokens")
     cells = rake(rows.groupBy("s", "l", "t").agg(F.sum("tokens").alias("tokens")), ["s", "l", "t"]).checkpoint()
-    size, top = cells.agg(F.count("*"), F.expr(f"percentile(ratio, {1 - FULL_SHARE}, tokens)")).first()
-    cells = cells.select(F.struct("s", "l", "t").alias("cell"), F.least(
-        F.lit(1.0), F.col("ratio") / F.lit(top or 1.0)).alias("chance"))
+    size, top = cells.agg(F.count("*"), F.max("ratio")).first()
+    cells = cells.select(F.struct("s", "l", "t").alias("cell"), (F.col("ratio") / F.lit(top or 1.0)).alias("chance"))
     same = F.struct(rows.s, rows.l, rows.t).eqNullSafe(cells.cell)
     return (rows.join(F.broadcast(cells) if size <= SMALL_TABLE else cells, same)
             .select("record", F.col("t").alias("topic"), "tokens", "chance"))
