@@ -103,6 +103,19 @@ def test_corpus_drops_near_duplicates_from_four_fifths_on(spark):
     assert near_duplicates.with_components(df).filter(near_duplicates.is_first()).count() == 40
 
 
+def test_pairs_on_a_common_template_are_all_linked(spark):
+    # Made-up texts: 300 pairs, each with 30 words of its own after 70 that all have. Three other
+    # words in the second of a pair leave 89 of 103 shingles shared.
+    template, rows = prose(0, 70), []
+    for i in range(300):
+        own = prose(i + 1, 30).split()
+        rows += [(2 * i, f"{template} {' '.join(own)}"),
+                 (2 * i + 1, " ".join([template, *own[:12], "other", "words", "here", *own[15:]]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.with_components(df, group=10).collect()}
+    assert found == {i: i - i % 2 for i in range(600)}
+
+
 def test_links_between_sets_are_complete():
     rng = np.random.default_rng(3)
     core = rng.integers(0, 2**62, 60, dtype=np.uint64)

@@ -4,7 +4,9 @@ A document is the set of its 5-word shingles. Its signature is sorted in several
 trees of the forest). Neighbours in an order that agree in a long enough prefix are
 candidates; how long depends on how crowded that region of the tree is, so common passages
 do not tie unrelated documents together. Candidates that hang together form a group, and
-within a group full shingle sets decide which documents are linked.
+within a group full shingle sets decide which documents are linked. Documents from crowded
+regions and large groups are also looked up by their rarest shingles, which finds every link
+that is left among them.
 
 Documents with equal sets are one document until the end. A null text, or one without a
 word, has an empty set and is linked with nothing. Null ids never name a component.
@@ -31,6 +33,7 @@ TREES, DEPTH = 22, 4  # documents alike to 0.80 meet in some tree but for 1 pair
 GROUP = 4096  # documents that one task compares; larger groups are dealt out
 PIVOTS = 64  # of a crowded part, documents that each of its shares sees
 DEALS = 4  # times that a larger group is dealt out anew
+COMMON = 1 << 20  # shingles whose numbers of documents are known to every executor
 SMALL_TABLE = 500_000  # ids up to this number are sent to every executor
 _FACTORS = np.random.default_rng(5).integers(1, 2**62, TREES * DEPTH, dtype=np.uint64) * 2 + 1
 
@@ -80,7 +83,10 @@ def signatures(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
-    """Links ``a, b`` between documents that are neighbours in some sorted signature order."""
+    """Return ``a, b, crowded``: links between documents that are neighbours in some sorted signature order.
+
+    Every document ``b`` of a crowded region is returned, with a null ``a`` if no neighbour is close enough.
+    """
     turned = lambda t: F.concat(F.slice("signature", t * DEPTH + 1, TREES * DEPTH), F.slice("signature", 1, t * DEPTH))
     trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.slice(turned(t), 1, DEPTH).alias("head"),
                                          F.slice(turned(t), DEPTH + 1, DEPTH).alias("rest")) for t in range(TREES)]))
@@ -95,7 +101,8 @@ def candidates(nodes: DataFrame) -> DataFrame:
     joined = before.isNotNull() & (F.slice(before, F.lit(1), F.col("asked")) == F.slice("rest", F.lit(1), F.col("asked")))
     return (rows.withColumn("asked", asked.cast("int")).withColumn("joined", joined)
             .withColumn("first", F.last(F.when(~F.col("joined"), F.col("node")), True).over(order))
-            .filter("joined").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
+            .filter("joined or asked > 0").select(F.expr("if(joined, first, null)").alias("a"), F.col("node").alias("b"),
+                                                  (F.col("asked") > 0).alias("crowded")).distinct())
 
 
 def linked_sets(sets: list[np.ndarray], likeness: int = LIKENESS) -> np.ndarray:
@@ -126,9 +133,9 @@ def dealt_out(groups: DataFrame, nodes: DataFrame, limit: int = GROUP) -> DataFr
     """Return ``key, node, part`` for the nodes of each group; documents of a part are compared with each other.
 
     A group within ``limit`` is one part. A larger one is dealt out by a single signature
-    value, several times by different ones: linked documents share such a value with a chance of
-    at least 0.85, so all but 1 pair in 2,000 meet. Parts that are still too large hold copies
-    of one template; their shares have some documents in common, through which they link.
+    value, several times by different ones. Parts that are still too large hold copies of one
+    template; their shares have some documents in common, through which they link. Most links
+    of a large group are found so, and ``rare_links`` finds the others.
     """
     members = groups.join(nodes.filter("key is not null"), "node")
     sizes = groups.groupBy("root").agg(F.count("*").alias("n"))
@@ -146,6 +153,63 @@ def dealt_out(groups: DataFrame, nodes: DataFrame, limit: int = GROUP) -> DataFr
             .select("key", "node", F.xxhash64("part", "share").alias("part")))
 
 
+def shingle_table(texts: DataFrame) -> DataFrame:
+    """Return ``node, shingles`` for ``node, text``, without texts that are not the node's."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = [(n, s.view(np.int64)) for n, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1)))
+                     if set_digest(s) == n]
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()),
+                                              pa.array([s for _, s in found], pa.list_(pa.int64()))],
+                                             names=["node", "shingles"])
+
+    return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>").dropDuplicates(["node"])
+
+
+def rare_links(sets: DataFrame, likeness: int = LIKENESS) -> DataFrame:
+    """All links ``a, b`` between documents of different ``root`` in a table ``node, root, shingles``.
+
+    With shingles in one fixed order, rarest first, the first one that two linked documents share
+    has enough shingles after it in both for the link. So only pairs that share such an early
+    shingle are compared, and none that is linked is left out.
+    """
+    common = (sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+              .filter("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow())
+    known, times = common["shingle"].to_numpy(), common["n"].to_numpy()
+    order = np.argsort(known)
+    shared = sets.sparkSession.sparkContext.broadcast((known[order], times[order]))
+
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, times = shared.value
+        for batch in small_batches(batches):
+            lists = batch.column(2)
+            size = lists.value_lengths().to_numpy()
+            doc, own = np.repeat(np.arange(len(size)), size), lists.flatten().to_numpy()
+            n = np.zeros(len(own), np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                n = np.where(known[at] == own, times[at], 0)
+            order = np.lexsort((own, n, doc))  # the documents stay in their places
+            left = np.repeat(np.cumsum(size), size) - np.arange(len(own))
+            # A shingle of one document alone links nothing; with a full table, others may be missing from it too.
+            use = (100 * left >= likeness * size[doc]) & ((n[order] > 0) | (len(known) == COMMON))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own[order][use]), batch.column(0).take(pa.array(doc[use])), batch.column(1).take(pa.array(doc[use])),
+                 pa.array(left[use].astype(np.int32)), pa.array(size[doc][use].astype(np.int32))],
+                names=["shingle", "node", "root", "remaining", "size"])
+
+    rows = sets.select("node", "root", "shingles").mapInArrow(
+        early, "shingle long, node long, root long, remaining int, size int").checkpoint()
+    x, y = rows.alias("x"), rows.alias("y")
+    pairs = x.join(y, F.expr(f"""x.shingle = y.shingle and x.node < y.node and x.root != y.root and
+        {100 + likeness}L * least(x.remaining, y.remaining) >= {likeness}L * (x.size + y.size)""")).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    of = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
+    both = F.size(F.array_intersect("of_a", "of_b"))
+    return (pairs.join(of("a"), "a").join(of("b"), "b")
+            .filter(100 * both >= likeness * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+
+
 def with_components(df: DataFrame, key: str = "doc_id", text: str = "text", group: int = GROUP,
                     likeness: int = LIKENESS) -> DataFrame:
     """Return ``key, n_shingles, component_id``: the smallest key that a document reaches over links.
@@ -156,7 +220,9 @@ def with_components(df: DataFrame, key: str = "doc_id", text: str = "text", grou
     nodes = (found.filter("node is not null").groupBy("node")
              .agg(F.min(key).alias("key"), F.first("signature").alias("signature")))
     # One document stands for each node.
-    members = dealt_out(components(candidates(nodes)), nodes, group).checkpoint()
+    near = candidates(nodes).checkpoint()
+    groups = components(near.filter("a is not null").select("a", "b"))
+    members = dealt_out(groups, nodes, group).checkpoint()
     few = members.count() <= SMALL_TABLE
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
         F.broadcast(members) if few else members, "key")
@@ -170,6 +236,18 @@ def with_components(df: DataFrame, key: str = "doc_id", text: str = "text", grou
 
     links = texts.groupBy("part").applyInPandas(link, "a long, b long").filter("a != b")
     roots = components(links)
+    large = groups.groupBy("root").agg(F.count("*").alias("n")).filter(F.col("n") > group)
+    crowded = (near.filter("crowded").select(F.col("b").alias("node")).union(groups.join(large, "root").select("node"))
+               .distinct().join(nodes.filter("key is not null").select("node", "key"), "node").checkpoint())
+    among = crowded.count()
+    if among:
+        texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
+            F.broadcast(crowded) if among <= SMALL_TABLE else crowded, "key")
+        sets = shingle_table(texts).join(roots, "node", "left").select(
+            "node", F.coalesce("root", "node").alias("root"), "shingles").checkpoint()
+        more = rare_links(sets, likeness).checkpoint()
+        if not more.isEmpty():
+            roots = components(more.union(roots.filter("node != root").select("node", "root")))
     # Every document's own node names it, unless the node belongs to a component.
     names = roots.join(nodes.select("node", "key"), "node").groupBy("root").agg(F.min("key").alias("component_id"))
     named = (nodes.select("node", "key").join(roots, "node", "left").join(names, "root", "left")
