@@ -26,10 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    gone = (near_duplicates.with_components(docs, likeness=LIKENESS).filter(~near_duplicates.is_first())
-            .select("doc_id").distinct().checkpoint())
-    return docs.join(F.broadcast(gone) if gone.count() <= SMALL_TABLE else gone, "doc_id", "left_anti") \
-        .select(*docs.columns)
+    gone = (near_duplicates.with_components(docs, likeness=LIKENESS, with_digest=True)
+            .filter(~near_duplicates.is_first()).select("doc_id", "digest").distinct().checkpoint())
+    # An id may have several texts, of which only one is a copy.
+    same = (docs["doc_id"] == gone["doc_id"]) & (F.xxhash64(docs["text"]) == gone["digest"])
+    return docs.join(F.broadcast(gone) if gone.count() <= SMALL_TABLE else gone, same, "left_anti")
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

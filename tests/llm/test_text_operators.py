@@ -103,6 +103,13 @@ def test_corpus_drops_near_duplicates_from_four_fifths_on(spark):
     assert near_duplicates.with_components(df).filter(near_duplicates.is_first()).count() == 40
 
 
+def test_corpus_keeps_the_other_text_of_a_repeated_id(spark):
+    # Made-up texts: id 2 has a copy of document 1 and a text of its own.
+    rows = [(1, prose(1, 60)), (2, prose(1, 60)), (2, prose(2, 60))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, df, "").collect())) == [rows[0], rows[2]]
+
+
 def test_pairs_on_a_common_template_are_all_linked(spark):
     # Made-up texts: 300 pairs, each with 30 words of its own after 70 that all have. Three other
     # words in the second of a pair leave 89 of 103 shingles shared.

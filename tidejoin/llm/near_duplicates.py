@@ -65,7 +65,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Return ``key, n_shingles, node, signature``; documents with equal sets share a node."""
+    """Return ``key, n_shingles, node, signature, digest``, the last one of the text; documents with equal sets share a node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sizes, nodes, found = [], [], []
@@ -75,11 +75,12 @@ def signatures(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
                 found.append(signature(own) if len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(found, pa.list_(pa.int32()))], names=[key, "n_shingles", "node", "signature"])
+                 pa.array(found, pa.list_(pa.int32())), batch.column(2)],
+                names=[key, "n_shingles", "node", "signature", "digest"])
 
-    columns = df.select(key, text)
+    columns = df.select(key, text, F.xxhash64(text).alias("digest"))
     return columns.mapInArrow(run, f"`{key}` {columns.schema[0].dataType.simpleString()}, "
-                              "n_shingles long, node long, signature array<int>")
+                              "n_shingles long, node long, signature array<int>, digest long")
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
@@ -211,10 +212,11 @@ def rare_links(sets: DataFrame, likeness: int = LIKENESS) -> DataFrame:
 
 
 def with_components(df: DataFrame, key: str = "doc_id", text: str = "text", group: int = GROUP,
-                    likeness: int = LIKENESS) -> DataFrame:
+                    likeness: int = LIKENESS, with_digest: bool = False) -> DataFrame:
     """Return ``key, n_shingles, component_id``: the smallest key that a document reaches over links.
 
     Documents are linked if they share ``likeness`` percent of their shingles, 80 or more.
+    ``with_digest`` adds ``digest``, the xxhash64 of the text, which tells rows of one key apart.
     """
     found = signatures(df, key, text).checkpoint()
     nodes = (found.filter("node is not null").groupBy("node")
@@ -252,8 +254,9 @@ def with_components(df: DataFrame, key: str = "doc_id", text: str = "text", grou
     names = roots.join(nodes.select("node", "key"), "node").groupBy("root").agg(F.min("key").alias("component_id"))
     named = (nodes.select("node", "key").join(roots, "node", "left").join(names, "root", "left")
              .select("node", F.coalesce("component_id", "key").alias("component_id")))
-    return (found.select(key, "n_shingles", "node").join(named, "node", "left")
-            .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id")))
+    return (found.select(key, "n_shingles", "node", "digest").join(named, "node", "left")
+            .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"),
+                    *["digest"] * with_digest))
 
 
 def is_first(key: str = "doc_id") -> Column:
