@@ -2,7 +2,7 @@
 
 Such a tokenizer never joins two words, so equal words always have equal ids. Each word is
 encoded once and then found in a table, which is several times faster on ordinary text.
-The table belongs to one Python worker and has a size limit; past it, it starts anew.
+The tables belong to one Python worker and have a size limit; past it, they start anew.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -17,12 +18,38 @@ import regex
 from tokenizers import Tokenizer
 
 MAX_WORDS = 1 << 20
+MAX_LENGTH = 40  # longer words are rare, and are encoded each time
+
+
+def byte_letters() -> dict[str, int]:
+    """The letters that stand for bytes in a byte-level vocabulary: printable bytes for
+    themselves, the others, in order, the characters from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = (b for b in range(256) if b not in set(plain))
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
 
 # What the tokenizer never joins across: contractions, runs of letters, single digits, runs of the rest.
 _WORD = regex.compile(r"'(?:[sStTmMdD]|[rRvV][eE]|[lL][lL])|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # Control codes that only Python takes for white space, a capital that becomes two characters in
 # lower case, and the spelling of special tokens.
 _ODD = re.compile("[\x1c-\x1fİ]|<\\|")
+# From Latin-1 text, where each byte is a character, to the letters of the vocabulary.
+_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
+
+
+class Learned(dict):
+    """A dictionary that works out what it lacks, and keeps it if the key is short."""
+
+    def __init__(self, find: Callable[[str], object]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> object:
+        value = self.find(key)
+        if len(key) <= MAX_LENGTH:
+            self[key] = value
+        return value
 
 
 class WordEncoder:
@@ -31,34 +58,25 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.normalizer, self.model = self.tokenizer.normalizer, self.tokenizer.model
+        self.words = Learned(self._word)
+        self.chunks = Learned(lambda chunk: b"".join(map(self.words.__getitem__, _WORD.findall(chunk))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if max(len(self.chunks), len(self.words)) > MAX_WORDS:
-            self.chunks, self.words = {}, {}
-        cut = [t.split() if splits_at_words(t) else None for t in texts]
-        fresh = list(set().union(*filter(None, cut)) - self.chunks.keys())
-        parts = [_WORD.findall(c) for c in fresh]
-        self._learn(sorted(set().union(*parts) - self.words.keys()))
-        for chunk, words in zip(fresh, parts):
-            self.chunks[chunk] = b"".join([self.words[w] for w in words])
-        return [self._whole(t) if c is None else b"".join([self.chunks[x] for x in c]) for t, c in zip(texts, cut)]
+        for known in (self.chunks, self.words):
+            if len(known) > MAX_WORDS:
+                known.clear()
+        return [b"".join(map(self.chunks.__getitem__, (t.lower() if t.isascii() else t).split()))
+                if splits_at_words(t) else self._whole(t) for t in texts]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str], at_once: int = 2000) -> None:
-        for first in range(0, len(words), at_once):
-            some = words[first:first + at_once]
-            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            word = np.array(found.word_ids, np.int64)
-            if not len(word) or word[-1] != len(some) - 1:
-                self.words.update((w, self._whole(w)) for w in some)
-                continue
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = (4 * np.searchsorted(word, np.arange(len(some) + 1))).tolist()
-            self.words.update((w, ids[a:b]) for w, a, b in zip(some, ends, ends[1:]))
+    def _word(self, word: str) -> bytes:
+        plain = word if word.isascii() and word.islower() else self.normalizer.normalize_str(word)
+        if not (plain.isascii() and plain.isprintable()):
+            plain = plain.encode().decode("latin-1").translate(_LETTERS)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(plain)])
 
 
 def splits_at_words(text: str) -> bool:
