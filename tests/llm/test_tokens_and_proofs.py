@@ -134,11 +134,16 @@ def test_alignment_equals_brute_force(docs, rows, none, block_links):
 
 
 def test_groups_hold_the_same_bytes_and_cannot_be_cut_further():
-    cuts = alignment.shared_ends(np.array([2, 3, 7, 9]), np.array([1, 3, 5, 7, 8, 9]))
-    assert cuts == ([2, 3, 4], [2, 4, 6])
-    assert alignment.spelled_groups([1, 2, 3, 4], [5, 6, 7, 8, 9, 10], *cuts) == "1,2|5,6;3|7,8;4|9,10"
-    left, right = alignment.links(np.array([2, 3, 7, 9]), np.array([1, 3, 5, 7, 8, 9]), *cuts)
-    assert sorted(zip(left.tolist(), right.tolist())) == [(0, 0), (0, 1), (1, 1), (2, 2), (2, 3), (3, 4), (3, 5)]
+    groups = alignment.token_groups([1, 2, 3, 4], [5, 6, 7, 8, 9, 10], [2, 1, 4, 2], [1, 2, 2, 2, 1, 1])
+    assert list(groups) == [([1, 2], [5, 6], [(1, 5), (1, 6), (2, 6)]), ([3], [7, 8], [(3, 7), (3, 8)]),
+                            ([4], [9, 10], [(4, 9), (4, 10)])]
+
+
+def test_words_aligned_one_by_one_equal_the_whole_text():
+    both, rng = alignment.Aligner(*PAIR), random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choice("abcé's9.  \n\t\x1c漢▁") for _ in range(rng.randint(1, 30)))
+        assert both.align(text) == (both._align(text) or (0, 0, 0, "", b""))
 
 
 def test_every_proof_leads_to_the_root_and_no_other_leaf_does(docs, rows, none):

@@ -5,10 +5,11 @@ dictionary from end to index for each side, intersected, gives the ends that bot
 cut both id lists into groups that cover the same bytes; within a group, tokens whose byte ranges
 overlap are linked.
 
-How often two ids are linked in the whole corpus tells which piece usually stands for which. Documents
-are handled in blocks. A block asks once for each pair it holds, so a pair that every document
-has costs one row for each block, not one for each document; then each document reads off
-its own figures.
+Neither tokenizer joins words across a single space, so a text is the sum of its words, and a word
+that comes again is looked up. How often two ids are linked in the whole corpus tells which piece
+usually stands for which. Documents are handled in blocks. A block asks once for each pair it holds, so a
+pair that every document has costs one row for each block, not one for each document; then each
+document reads off its own figures.
 
 A text that is null or empty, or that a tokenizer does not spell byte for byte, has no tokens:
 its counts are 0 and its groups ''. Repeated rows count each time and null ids keep their rows.
@@ -20,37 +21,36 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidejoin.llm.blocks import ranges_between, small_batches
+from tidejoin.llm.blocks import small_batches
 from tidejoin.llm.tables import documents
+from tidejoin.llm.word_ids import Learned, byte_letters
 from tidejoin.session import scratch_root
 
 BLOCK_LINKS = 4 << 20  # links of the documents that ask for their pairs together
+MAX_WORDS = 1 << 19  # words that a worker remembers
 
 # How the byte-level vocabulary splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A space that neither tokenizer joins to what stands before it.
+_GAP = re.compile(r"(?<=\S) (?=\S)")
+_WIDE = re.compile(r"\s\s|^\s|\s$")
 
 
-def byte_letters() -> dict[str, int]:
-    """The letters that stand for bytes in a byte-level vocabulary: printable bytes for
-    themselves, the others, in order, the characters from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = (b for b in range(256) if b not in set(plain))
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+class Aligner:
+    """Aligns a byte-level BPE vocabulary (A) with a SentencePiece model with byte pieces (B).
 
-
-class TokenPair:
-    """A byte-level BPE vocabulary (A) and a SentencePiece model with byte pieces (B).
-
-    ``spelling_a`` and ``spelling_b`` hold the bytes of each id.
+    ``words`` maps a text to its numbers of A tokens, B tokens and groups, the groups in words, and
+    the links as 64-bit numbers: the id of A times the size of B's vocabulary, plus the id of B.
     """
 
     def __init__(self, byte_level: str, sentence_pieces: str):
@@ -62,70 +62,65 @@ class TokenPair:
         ranks = {bytes(letters[c] for c in token): number
                  for token, number in saved["model"]["vocab"].items() if number not in special}
         self.a = tiktoken.Encoding("byte level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.spelling_a = [b""] * (max([*ranks.values(), *special]) + 1)
-        for token, number in ranks.items():
-            self.spelling_a[number] = token
+        self.size_a = {number: len(token) for token, number in ranks.items()}
         self.b = SentencePieceProcessor(model_file=sentence_pieces)
         self.spelling_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                            for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]]
-        self.size_a = np.array([len(t) for t in self.spelling_a])
-        self.size_b = np.array([len(t) for t in self.spelling_b])
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both tokenizers for each text, none where they do not spell it."""
-        pieces = self.b.encode([t or "" for t in texts], num_threads=1)
-        for text, b in zip(texts, pieces):
-            whole = f" {text}"
-            if text and b"".join([self.spelling_b[i] for i in b]) == whole.encode():
-                yield self.a.encode_ordinary(whole), b
-            else:
-                yield [], []
+        self.size_b = list(map(len, self.spelling_b))
+        self.words = Learned(self._align)
+
+    def align(self, text: str | None) -> tuple[int, int, int, str, bytes]:
+        """The figures of a text; all are nothing where the tokenizers do not spell it."""
+        if len(self.words) > MAX_WORDS:
+            self.words.clear()
+        words = (_GAP.split(text) if _WIDE.search(text) else text.split(" ")) if text else []
+        found = list(map(self.words.__getitem__, words))
+        if not found or None in found:
+            return 0, 0, 0, "", b""
+        n_a, n_b, n_groups, groups, links = zip(*found)
+        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)
+
+    def _align(self, text: str) -> tuple[int, int, int, str, bytes] | None:
+        b = self.b.encode(text)
+        whole = f" {text}"
+        if b"".join([self.spelling_b[i] for i in b]) != whole.encode():
+            return None
+        a = self.a.encode_ordinary(whole)
+        groups = list(token_groups(a, b, [self.size_a[i] for i in a], [self.size_b[i] for i in b]))
+        width = len(self.size_b)
+        return (len(a), len(b), len(groups),
+                ";".join([f"{','.join(map(str, left))}|{','.join(map(str, right))}" for left, right, _ in groups]),
+                b"".join([(i * width + j).to_bytes(8, "little") for *_, links in groups for i, j in links]))
 
 
 @lru_cache(maxsize=1)
-def token_pair(byte_level: str, sentence_pieces: str) -> TokenPair:
-    """The tokenizers of this Python worker, loaded once."""
-    return TokenPair(byte_level, sentence_pieces)
-
-
-def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[list[int], list[int]]:
-    """After how many tokens of each side the groups end: where both have a token end."""
-    in_a = dict(zip(a_ends.tolist(), count(1)))
-    in_b = dict(zip(b_ends.tolist(), count(1)))
-    common = sorted(in_a.keys() & in_b.keys())
-    return [in_a[end] for end in common], [in_b[end] for end in common]
-
-
-def spelled_groups(a: list[int], b: list[int], a_cuts: list[int], b_cuts: list[int]) -> str:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    a_text, b_text = list(map(str, a)), list(map(str, b))
-    out, i, j = [], 0, 0
-    for p, q in zip(a_cuts, b_cuts):
-        out.append(f"{a_text[i] if p == i + 1 else ','.join(a_text[i:p])}|"
-                   f"{b_text[j] if q == j + 1 else ','.join(b_text[j:q])}")
-        i, j = p, q
-    return ";".join(out)
+def aligner(byte_level: str, sentence_pieces: str) -> Aligner:
+    """The aligner of this Python worker; later tasks find its words again."""
+    return Aligner(byte_level, sentence_pieces)
 
 
-def links(a_ends: np.ndarray, b_ends: np.ndarray, a_cuts: list[int], b_cuts: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Token indices of both sides for all links.
+def token_groups(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]
+                 ) -> Iterator[tuple[list[int], list[int], list[tuple[int, int]]]]:
+    """The smallest groups of ids that cover the same bytes, each with the links between its ids.
 
-    In a group where one side has a single token, that token meets all of the other side. In
-    the rest, each stretch between two neighbouring ends lies in one token of each side.
+    ``a_sizes`` and ``b_sizes`` tell how many bytes each token has.
     """
-    p, q = np.array(a_cuts), np.array(b_cuts)
-    i, j = np.concatenate([[0], p[:-1]]), np.concatenate([[0], q[:-1]])
-    n, m = p - i, q - j
-    plain = (n == 1) | (m == 1)
-    size = np.maximum(n, m)[plain]
-    within = ranges_between(np.zeros(len(size), np.int64), size)
-    left = [np.repeat(i[plain], size) + within * np.repeat(n[plain] > 1, size)]
-    right = [np.repeat(j[plain], size) + within * np.repeat(m[plain] > 1, size)]
-    for g in np.flatnonzero(~plain):
-        ends = np.union1d(a_ends[i[g]:p[g]], b_ends[j[g]:q[g]])
-        left.append(i[g] + np.searchsorted(a_ends[i[g]:p[g]], ends))
-        right.append(j[g] + np.searchsorted(b_ends[j[g]:q[g]], ends))
-    return np.concatenate(left), np.concatenate(right)
+    a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
+    in_a, in_b = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
+    i = j = 0
+    for end in sorted(in_a.keys() & in_b.keys()):
+        p, q = in_a[end], in_b[end]
+        left, right = a[i:p], b[j:q]
+        if len(left) == 1 or len(right) == 1:
+            links = [(x, y) for x in left for y in right]
+        else:
+            links = []
+            while i < p:  # j reaches its end together with i
+                links.append((a[i], b[j]))
+                ahead = a_ends[i] - b_ends[j]
+                i, j = i + (ahead <= 0), j + (ahead >= 0)
+        yield left, right, links
+        i, j = p, q
 
 
 FIGURES = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -139,13 +134,10 @@ def align(df: DataFrame, byte_level: str, sentence_pieces: str, key: str = "doc_
     columns = df.select(key, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = token_pair(byte_level, sentence_pieces)
+        both = aligner(byte_level, sentence_pieces)
         for batch in small_batches(batches):
-            out = []
-            for a, b in pair.encode(batch.column(1).to_pylist()):
-                cuts = shared_ends(np.cumsum(pair.size_a[a]), np.cumsum(pair.size_b[b])) if a else ([], [])
-                out.append(spelled_groups(a, b, *cuts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.string())], names=[key, "groups"])
+            groups = [both.align(t)[3] for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(groups, pa.string())], names=[key, "groups"])
 
     return columns.mapInArrow(run, f"`{key}` {columns.schema[0].dataType.simpleString()}, groups string")
 
@@ -153,14 +145,12 @@ def align(df: DataFrame, byte_level: str, sentence_pieces: str, key: str = "doc_
 def _linked_pairs(df: DataFrame, byte_level: str, sentence_pieces: str, key: str, text: str, block_links: int) -> DataFrame:
     """Each document's figures with its linked pairs and how often it has each, and its block.
 
-    A pair is one number: the id of A times the size of B's vocabulary, plus the id of B.
     The last row of a block also lists the pairs of the whole block.
     """
     columns = df.select(key, text, F.spark_partition_id())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = token_pair(byte_level, sentence_pieces)
-        width, block, held = len(pair.size_b), None, []
+        both, block, held = aligner(byte_level, sentence_pieces), None, []
 
         def close() -> pa.RecordBatch:
             every = np.concatenate([pairs for _, _, pairs, _ in held])
@@ -184,18 +174,12 @@ def _linked_pairs(df: DataFrame, byte_level: str, sentence_pieces: str, key: str
             key_type = batch.column(0).type
             if block is None:
                 block = batch.column(2)[0].as_py() << 33
-            for name, (a, b) in zip(batch.column(0).to_pylist(), pair.encode(batch.column(1).to_pylist())):
-                if not a:
-                    nothing = np.zeros(0, np.int64)
-                    held.append((name, (0, 0, 0, 0, ""), nothing, nothing))
-                    continue
-                a_ends, b_ends = np.cumsum(pair.size_a[a]), np.cumsum(pair.size_b[b])
-                cuts = shared_ends(a_ends, b_ends)
-                left, right = links(a_ends, b_ends, *cuts)
-                pairs, times = np.unique(np.array(a)[left] * width + np.array(b)[right], return_counts=True)
-                digest = hashlib.sha256(spelled_groups(a, b, *cuts).encode()).hexdigest()
-                held.append((name, (len(a), len(b), len(cuts[0]), len(left), digest), pairs, times))
-                size += len(left)
+            for name, text_ in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                n_a, n_b, n_groups, groups, links = both.align(text_)
+                pairs, times = np.unique(np.frombuffer(links, np.int64), return_counts=True)
+                digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                held.append((name, (n_a, n_b, n_groups, len(links) // 8, digest), pairs, times))
+                size += len(links) // 8
                 if size >= block_links:
                     yield close()
                     block, held, size = block + 1, [], 0
@@ -215,7 +199,7 @@ def link_counts(df: DataFrame, byte_level: str, sentence_pieces: str, key: str =
     id in the corpus, ties included) and ``count_sum`` (the pairs' corpus counts, summed over the links).
     """
     spark = df.sparkSession
-    width = len(token_pair(byte_level, sentence_pieces).size_b)
+    width = len(aligner(byte_level, sentence_pieces).size_b)
     path = scratch_root(spark, "alignment")
     _linked_pairs(df, byte_level, sentence_pieces, key, text, block_links).write.parquet(path)
     stored = spark.read.parquet(path)
