@@ -1,7 +1,7 @@
 """Running streaming queries: named jobs with checkpoints, sinks, and end of input.
 
 A job runs under a name. Its offsets and state live in ``<root>/<name>/checkpoint``
-and its results in ``<root>/<name>/sink`` (a file sink, written exactly once), so a
+and its results in ``<root>/<name>/sink`` (written exactly once), so a
 stopped job restarted under the same name goes on where it stopped: nothing is lost
 or repeated. A checkpoint that does not fit the job (another plan or state layout)
 makes Spark refuse to start it.
@@ -32,6 +32,8 @@ from tidejoin.functions.wire import ORDER_RECORD, TIER_RECORD, decode, validate
 from tidejoin.operators.common import micros, to_micros
 from tidejoin.operators.event_time import assign_anchored
 from tidejoin.sources.logs import read_log, topic_name
+from tidejoin.sources.tables import LOG_SCHEMA
+from tidejoin.streaming.log_sink import log_sink
 
 # Python steps of this module run on executors, which need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -144,27 +146,23 @@ def job_query(spark: SparkSession, kind: str, orders_log: DataFrame, tiers_log:
         how = kind.rsplit("-", 1)[1]
         from tidejoin.streaming.joins import dedupe_arrivals
         orders = dedupe_arrivals(orders, ids)
-        # One result per order, so the order's log position serves as the result's.
+        # A change that is delivered again must not bring an old tier back.
+        changes = dedupe_arrivals(changes, ids)
         rows = table_join(orders, changes, "customer_id", how=how, lookup="as_of",
                           change_order=["seq", "partition"], result_source="record_ts",
-                          joiner=lambda o, c: [*customer_order(o, c), o.getField("partition").alias("partition"),
-                                               o.getField("seq").alias("offset")])
-        return rows.select(F.col("order_id").alias("key"), encode_value(CUSTOMER_ORDER_RECORD).alias("value"),
-                           "partition", "offset", "record_ts")
+                          joiner=customer_order)
     return rows.select(F.col("order_id").alias("key"),
                        encode_value(CUSTOMER_ORDER_RECORD).alias("value"), "record_ts")
 
 
 def end_logs(spark: SparkSession, folders: Sequence[str]) -> None:
-    """Append an end-of-input marker record to each log folder: null key and value,
-    partition -1, and a record time later than any real record."""
+    """Append an end-of-input marker to each folder: null key and value, partition -1, and a record time
+    later than any real record."""
     for folder in folders:
-        marker = spark.range(1, numPartitions=1).select(
+        spark.range(1, numPartitions=1).select(
             F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"),
-            F.lit(-1).cast("bigint").alias("offset"),
-            F.lit(END_OF_INPUT).cast("timestamp").alias("record_ts"),
-            F.lit(-1).alias("partition"))
-        marker.write.mode("append").partitionBy("partition").parquet(folder)
+            F.lit(-1).alias("partition"), F.lit(-1).cast("bigint").alias("offset"),
+            F.lit(END_OF_INPUT).cast("timestamp").alias("record_ts")).write.mode("append").parquet(folder)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -203,43 +201,51 @@ def run_job(spark: SparkSession, kind: str, orders_source: str, tiers_source: st
             end_of_input: bool = False) -> dict:
     """Run customer-orders job ``kind`` under its name (``customer-orders-<kind>``),
     reading both logs from their earliest position and appending results to the
-    job's output log. The output of a stream-table job has log positions, so another job
-    can read it with :func:`read_log`. In lenient mode invalid records go to a quarantine folder.
-    ``end_of_input=True`` (log folders only) first appends end-of-input markers, so
-    that every unmatched row still waiting for its window is emitted.
-    That ends the job: event time has passed every later record, so a restart is refused.
+    job's output log, each at its own position, so another job can read it with
+    :func:`read_log`. With ``fmt="kafka"`` the sources are topics and results go to the job's topic.
+    In lenient mode invalid records go to a quarantine folder.
+
+    ``end_of_input=True`` tells that no more records will come for this job, so that every
+    unmatched row still waiting for its window is emitted. The marker for this lies in the job's own
+    folder: other jobs on the same logs go on. A restart after the job has ended is refused,
+    since event time has passed every later record; a run that failed while ending can be repeated.
+
     Returns the job's folders, and its streaming queries under ``queries``, through which
     a continuously running job is watched and stopped."""
     name = name or f"customer-orders-{kind}"
+    base = f"{root.rstrip('/')}/{name}"
     paths: dict = job_paths(root, name)
-    check_job_settings(spark, f"{root.rstrip('/')}/{name}",
-                       {"kind": kind, "on_error": on_error, "quarantine": str(quarantine),
-                        "orders": orders_source, "customers": tiers_source})
-    ended = f"{root.rstrip('/')}/{name}/ended"
+    check_job_settings(spark, base, {"kind": kind, "on_error": on_error, "quarantine": str(quarantine),
+                                     "orders": orders_source, "customers": tiers_source})
+    ended = f"{base}/ended"
     if _exists(spark, ended):
         raise ValueError(f"the input of job {name} was ended; records that came since would all be "
                          "late. Use another job name or root")
+    markers = [f"{base}/end/orders", f"{base}/end/customers"]
+    if not _exists(spark, markers[1]):
+        for folder in markers:
+            spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(folder)
+    end_of_input = end_of_input or not spark.read.parquet(markers[0]).isEmpty()
     if end_of_input:
-        end_logs(spark, [orders_source, tiers_source])
-        spark.range(1).coalesce(1).write.parquet(ended)
-    orders_log = read_log(spark, orders_source, fmt=fmt, streaming=True)
-    tiers_log = read_log(spark, tiers_source, fmt=fmt, streaming=True)
+        end_logs(spark, markers)
+    orders_log, tiers_log = [
+        read_log(spark, source, fmt=fmt, streaming=True).unionByName(stream_folder(spark, folder, LOG_SCHEMA))
+        for source, folder in zip((orders_source, tiers_source), markers)]
     query = job_query(spark, kind, orders_log, tiers_log, on_error=on_error)
-    sink = f"{paths['sink']}/{topic_name(name)}"
+    paths["output"] = topic_name(name) if fmt == "kafka" else f"{paths['sink']}/{topic_name(name)}"
     runner = run_until_done if trigger == "availableNow" else start
-    paths["queries"] = [runner(query, name, sink, paths["checkpoint"], trigger=trigger)]
+    paths["queries"] = [runner(query, name, paths["output"], paths["checkpoint"], trigger=trigger,
+                               foreach_batch=log_sink(paths["output"], fmt))]
     if quarantine and on_error == "skip":
         real = F.col("record_ts") < F.lit(END_OF_INPUT)
-        bad = (validate(orders_log.where(real), ORDER_RECORD).where(F.col("error").isNotNull())
-               .select(F.lit("orders").alias("topic"), "partition", "offset", "key", "value",
-                       "record_ts", "error")
-               .unionByName(validate(tiers_log.where(real), TIER_RECORD)
-                            .where(F.col("error").isNotNull())
-                            .select(F.lit("customers").alias("topic"), "partition", "offset",
-                                    "key", "value", "record_ts", "error")))
-        paths["queries"].append(runner(bad, f"{name}-quarantine", paths["quarantine"],
-                                       paths["quarantine_checkpoint"], trigger=trigger))
-    paths["output"] = sink
+        bad = [validate(log.where(real), record).where(F.col("error").isNotNull())
+               .select(F.lit(topic).alias("topic"), "partition", "offset", "key", "value", "record_ts", "error")
+               for topic, log, record in (("orders", orders_log, ORDER_RECORD), ("customers", tiers_log, TIER_RECORD))]
+        paths["queries"].append(runner(
+            bad[0].unionByName(bad[1]).dropDuplicates(["topic", "partition", "offset"]), f"{name}-quarantine",
+            paths["quarantine"], paths["quarantine_checkpoint"], trigger=trigger))
+    if end_of_input and trigger == "availableNow":
+        spark.range(1).coalesce(1).write.parquet(ended)
     return paths
 
 
