@@ -99,12 +99,12 @@ def test_a_repeated_batch_keeps_its_positions(spark):
     assert sum(whole.values()) == len(whole) == 7
     # As after a crash between writing the rows and noting that they are complete.
     positions = Positions(spark, log)
-    positions.files.rename(positions._path("1.json"), positions._path("lost"))
+    positions.files.rename(positions.path(1, "after"), positions.path(1, "lost"))
     append_batch(rows("e", "d", "a"), 1, log, partitions=2)
     append_batch(rows("e", "d", "a"), 1, log, partitions=2)
     assert found() == whole
     append_batch(rows(), 2, log, partitions=2)
-    append_batch(rows("a"), 3, log, partitions=2)
+    append_batch(rows("a"), 0, log, partitions=2, writer="another")
     out = found()
     for partition in (0, 1):
         own = sorted(o for _, p, o in out if p == partition)

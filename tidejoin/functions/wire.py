@@ -195,12 +195,13 @@ def validate(log: DataFrame, record: WireRecord, value: str = "value",
 
 
 def decode(log: DataFrame, record: WireRecord, on_error: str = "skip",
-           value: str = "value", default_time: Column | str = "record_ts") -> DataFrame:
+           value: str = "value", default_time: Column | str = "record_ts", source: str = "log") -> DataFrame:
     """Decode a log frame into typed rows plus ``record_ts``, ``partition`` and ``seq``.
 
     ``on_error``: ``skip`` drops invalid records (send them to a quarantine with
     :func:`quarantine`), ``fail`` stops the job at the first invalid record, as a
-    consumer without an error handler does, and ``flag`` keeps them with ``error``.
+    consumer without an error handler does, and ``flag`` keeps them with ``error``. The failure
+    names the record's position in ``source``.
     """
     checked = validate(log, record, value=value, default_time=default_time)
     cols = [f.column for f in record.fields]
@@ -209,7 +210,7 @@ def decode(log: DataFrame, record: WireRecord, on_error: str = "skip",
         return checked.select(*cols, *tail, "error")
     if on_error == "fail":
         guard = F.when(F.col("error").isNotNull(), F.raise_error(F.concat(
-            F.lit("invalid record at partition "), F.col("partition").cast("string"),
+            F.lit(f"invalid record in {source} at partition "), F.col("partition").cast("string"),
             F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "), F.col("error"))))
         checked = checked.where(guard.isNull())
     elif on_error != "skip":

@@ -133,6 +133,23 @@ def with_neighbor(df: DataFrame, by: str | Sequence[str], cols: Sequence[str],
     return d.drop("__nb", "__edge", "__carry", "__e_nb", *[f"__e_{b}" for b in by])
 
 
+def peak_records(df: DataFrame, on: str, span: str | int | float, time: str = "record_ts",
+                 bucket: str | int = "1 hour") -> DataFrame:
+    """Per key, ``peak_records``: the most records that ever lie within ``span`` of each other, ends included.
+
+    The most are reached at the time of some record, looking back. Each record also visits the bucket in which
+    its span ends, so time buckets are counted on their own and a busy key spreads over many tasks.
+    """
+    width, back = to_micros(bucket), to_micros(span)
+    if back > width:
+        raise ValueError("a bucket must be at least as long as the span")
+    t = micros(time)
+    visits = F.array_distinct(F.array(F.floor(t / width), F.floor((t + back) / width)))
+    held = Window.partitionBy(on, "__bucket").orderBy("__t").rangeBetween(-back, 0)
+    return (df.select(on, t.alias("__t"), F.explode(visits).alias("__bucket"))
+            .withColumn("__n", F.count(F.lit(1)).over(held)).groupBy(on).agg(F.max("__n").alias("peak_records")))
+
+
 ANCHOR_SCHEMA = "key STRING, seq BIGINT, t BIGINT, window_start BIGINT, dropped BOOLEAN"
 
 

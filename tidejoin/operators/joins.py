@@ -5,9 +5,9 @@
   inclusive window does.
 * :func:`table_join` gives each stream record the change of its key that was current at
   the record's time (as-of), or the latest change overall (``lookup="current"``), as a
-  stream-table join does.
+  stream-table join does; :func:`next_change_join` gives it the first change afterwards.
 
-Both take a ``joiner(left, right) -> list[Column]`` that shapes the output from the
+All take a ``joiner(left, right) -> list[Column]`` that shapes the output from the
 two sides as struct columns; either side may be null. Streaming input is dispatched
 to :mod:`tidejoin.streaming.joins`.
 
@@ -273,3 +273,22 @@ def table_join(stream: DataFrame, changes: DataFrame, on: str | Sequence[str],
     rows = looked.select(*ks, "__b", "__l", "__m").distinct()
     m = F.col("__m")
     return rows.select(*joiner(l, m), l.getField(result_source).alias(result_time))
+
+
+def next_change_join(stream: DataFrame, changes: DataFrame, on: str | Sequence[str], how: str = "left",
+                     time: str = "record_ts", change_time: str | None = None, stream_id: str | Sequence[str] = "seq",
+                     change_order: str | Sequence[str] = "seq", joiner: Joiner | None = None,
+                     **options) -> DataFrame:
+    """Give each record the first change of its key that came after the record's time.
+
+    Among later changes, the one with the smallest ``(change_time, change_order)`` counts; a change at the
+    same instant does not. This is :func:`table_join` with time running backwards, so changes are
+    carried back over time buckets and a busy key spreads over many tasks.
+    """
+    order = as_list(change_order)
+    backwards = lambda t, shift: F.timestamp_micros(-micros(t) - F.lit(shift))
+    records = stream.withColumn("__back", backwards(time, 1))
+    later = changes.withColumn("__back", backwards(change_time or time, 0)).select(
+        "*", *[(-F.col(c)).alias(f"__back{i}") for i, c in enumerate(order)])
+    return table_join(records, later, on, how=how, time="__back", stream_id=stream_id, joiner=joiner,
+                      change_order=[f"__back{i}" for i in range(len(order))], result_source=time, **options)

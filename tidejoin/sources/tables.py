@@ -4,6 +4,8 @@
   (key, value, partition, offset, record_ts).
 * ``placed_orders`` / ``tier_updates``: decoded replay input with an arrival ``seq``.
 * ``customer_roster``: starting customer records.
+* ``surge_orders`` / ``surge_tiers``: as the decoded tables, of a service with one very busy
+  customer; both share one arrival ``seq``.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ SCHEMAS = {
     "placed_orders": ORDER_SCHEMA,
     "tier_updates": TIER_SCHEMA,
     "customer_roster": ROSTER_SCHEMA,
+    "surge_orders": ORDER_SCHEMA,
+    "surge_tiers": TIER_SCHEMA,
 }
 
 

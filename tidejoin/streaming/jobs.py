@@ -130,9 +130,9 @@ def job_query(spark: SparkSession, kind: str, orders_log: DataFrame, tiers_log:
         # invalid by design, still moves event time before decoding drops it.
         delay = f"{watermark_delay_ms(window, grace)} milliseconds"
         orders = decode(orders_log.withWatermark("record_ts", delay).where(real), ORDER_RECORD,
-                        on_error=on_error)
+                        on_error=on_error, source="orders")
         changes = decode(tiers_log.withWatermark("record_ts", delay).where(real), TIER_RECORD,
-                         on_error=on_error)
+                         on_error=on_error, source="customers")
         how = {"inner": "inner", "left": "left", "outer": "full"}[kind.rsplit("-", 1)[1]]
         joiner = pair if how == "full" else customer_order
         rows = window_join(orders, changes, "customer_id", window=window, how=how, grace=grace,
@@ -141,8 +141,8 @@ def job_query(spark: SparkSession, kind: str, orders_log: DataFrame, tiers_log:
             return rows.select("key", encode_pair(ORDER_RECORD, "order", TIER_RECORD, "customer")
                                .alias("value"), "record_ts")
     else:
-        orders = decode(orders_log.where(real), ORDER_RECORD, on_error=on_error)
-        changes = decode(tiers_log.where(real), TIER_RECORD, on_error=on_error)
+        orders = decode(orders_log.where(real), ORDER_RECORD, on_error=on_error, source="orders")
+        changes = decode(tiers_log.where(real), TIER_RECORD, on_error=on_error, source="customers")
         how = kind.rsplit("-", 1)[1]
         from tidejoin.streaming.joins import dedupe_arrivals
         orders = dedupe_arrivals(orders, ids)

@@ -5,8 +5,9 @@ of record time, key and value, after the last one of the batch before. The numbe
 the rows alone, so a batch that is repeated after a crash gets the same ones: what it had already
 written is recognised by position and not written again.
 
-A small file for each batch below ``_positions`` in the log folder (hidden from readers) holds
-the next offset of every partition. A partition is one sequence, as in a message broker, so one task
+Small files below ``_positions`` in the log folder (hidden from readers) hold the next offset of every
+partition before and after each batch. Several writers may append to one log, one at a time, each
+counting its own batches. A partition is one sequence, as in a message broker, so one task
 numbers it; more partitions spread the work.
 """
 
@@ -22,46 +23,53 @@ from tidejoin.sources.logs import DEFAULT_PARTITIONS, key_partition, read_log, w
 
 
 class Positions:
-    """The next offset of each partition of a log folder after each batch."""
+    """The next offset of each partition of a log folder, before and after each batch of a writer."""
 
-    def __init__(self, spark: SparkSession, log: str):
-        self.jvm = spark.sparkContext._jvm
+    def __init__(self, spark: SparkSession, log: str, writer: str = "job"):
+        self.jvm, self.writer = spark.sparkContext._jvm, writer
         self.folder = self.jvm.org.apache.hadoop.fs.Path(f"{log.rstrip('/')}/_positions")
         self.files = self.folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _path(self, name: str):
-        return self.jvm.org.apache.hadoop.fs.Path(self.folder, name)
+    def path(self, batch: int, state: str):
+        return self.jvm.org.apache.hadoop.fs.Path(self.folder, f"{self.writer}-{batch}.{state}")
 
-    def begin(self, batch: int) -> bool:
-        """Note that a batch is about to be written; tells whether an earlier try had begun it."""
-        path = self._path(f"{batch}.begun")
-        if self.files.exists(path):
-            return True
-        self.files.create(path).close()
-        return False
-
-    def done(self, batch: int) -> bool:
-        return self.files.exists(self._path(f"{batch}.json"))
-
-    def before(self, batch: int) -> dict[int, int]:
-        """Next offsets as the latest earlier batch left them."""
-        names = [s.getPath().getName() for s in self.files.listStatus(self.folder)]
-        earlier = [int(n[:-5]) for n in names if n.endswith(".json") and int(n[:-5]) < batch]
-        if not earlier:
-            return {}
-        stream = self.files.open(self._path(f"{max(earlier)}.json"))
+    def _read(self, path) -> dict[int, int]:
+        stream = self.files.open(path)
         try:
-            text = bytes(stream.readAllBytes()).decode()
+            return {int(k): v for k, v in json.loads(bytes(stream.readAllBytes()).decode()).items()}
         finally:
             stream.close()
-        return {int(k): v for k, v in json.loads(text).items()}
 
-    def commit(self, batch: int, following: dict[int, int]) -> None:
-        part, whole = self._path(f"{batch}.part"), self._path(f"{batch}.json")
+    def _write(self, path, offsets: dict[int, int]) -> None:
+        part = path.suffix(".part")
         stream = self.files.create(part, True)
-        stream.write(bytearray(json.dumps(following), "utf-8"))
+        stream.write(bytearray(json.dumps(offsets), "utf-8"))
         stream.close()
-        self.files.rename(part, whole)  # appears at once and complete
+        self.files.rename(part, path)  # appears at once and complete
+
+    def done(self, batch: int) -> bool:
+        return self.files.exists(self.path(batch, "after"))
+
+    def begin(self, batch: int) -> tuple[bool, dict[int, int]]:
+        """Whether an earlier try had begun the batch, and the offsets it counts on from."""
+        path = self.path(batch, "before")
+        if self.files.exists(path):
+            return True, self._read(path)
+        latest: dict[str, tuple[int, object]] = {}
+        for status in (self.files.listStatus(self.folder) if self.files.exists(self.folder) else []):
+            name, _, state = status.getPath().getName().rpartition(".")
+            if state == "after":
+                writer, _, number = name.rpartition("-")
+                latest[writer] = max(latest.get(writer, (-1, None)), (int(number), status.getPath()), key=lambda x: x[0])
+        following: dict[int, int] = {}
+        for _, newest in latest.values():
+            for partition, offset in self._read(newest).items():
+                following[partition] = max(offset, following.get(partition, 0))
+        self._write(path, following)
+        return False, following
+
+    def commit(self, batch: int, following: dict[int, int]) -> None:
+        self._write(self.path(batch, "after"), following)
 
 
 def with_positions(rows: DataFrame, following: dict[int, int], partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
@@ -75,14 +83,14 @@ def with_positions(rows: DataFrame, following: dict[int, int], partitions: int =
             .withColumn("offset", start + F.row_number().over(order) - 1))
 
 
-def append_batch(rows: DataFrame, batch: int, log: str, partitions: int = DEFAULT_PARTITIONS) -> None:
+def append_batch(rows: DataFrame, batch: int, log: str, partitions: int = DEFAULT_PARTITIONS,
+                 writer: str = "job") -> None:
     """Append one batch of ``key, value, record_ts`` to a log folder; a batch already there changes nothing."""
     spark = rows.sparkSession
-    positions = Positions(spark, log)
+    positions = Positions(spark, log, writer)
     if positions.done(batch):
         return
-    again = positions.begin(batch)
-    following = positions.before(batch)
+    again, following = positions.begin(batch)
     placed = with_positions(rows, following, partitions).persist()
     counts = placed.groupBy("partition").count().collect()  # at most one row for each partition
     new = placed
