@@ -174,8 +174,9 @@ def test_fingerprints_compare_a_text_with_its_edit(spark, docs, rows):
     assert tuple(row["e"]) == (8, 8) and 0.7 < row["l"] < 1
 
 
-def test_next_document_is_exact_across_ranges(spark):
-    keys = [3 * i * i for i in range(500)]
+@pytest.mark.parametrize("base", [0, 2 ** 62])
+def test_next_document_is_exact_across_ranges(spark, base):
+    keys = [base + 3 * i * i for i in range(500)]
     df = spark.createDataFrame([(k, str(k)) for k in keys], "k long, v string").repartition(7)
     got = {r["k"]: r["n"] for r in fingerprints.with_next(df, "k", "v", "n").collect()}
     assert got == {k: str(keys[i - 1]) for i, k in enumerate(keys)}
@@ -217,6 +218,14 @@ def test_perplexity_figures_equal_plain_counts(docs, rows, none):
     assert perplexity.with_verdict(perplexity.measure(none, perplexity.train(none))).count() == 0
 
 
+def test_repeated_words_do_not_depend_on_the_next_text():
+    texts = ["red green blue red green", "blue red green", "blue blue blue blue", "one two three one two three"]
+    model = perplexity.kneser_ney(np.array([1]), np.array([1]))
+    for order in (texts, texts[::-1]):
+        found = perplexity.text_figures(pa.array(order), model)["n_repeat_words"]
+        assert dict(zip(order, found.tolist())) == dict(zip(texts, [0, 0, 4, 6]))
+
+
 def test_raked_weights_meet_all_targets(spark, docs, rows, none):
     cells = spark.createDataFrame([(s, l, 10 + 7 * s * l + s) for s in range(4) for l in range(3)], "s int, l int, tokens long")
     fit = mixing.rake(cells, ["s", "l"], temper=0.5, sweeps=12).toPandas()
