@@ -83,11 +83,13 @@ def with_next(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     borders = df.approxQuantile(key, [i / parts for i in range(1, parts)], 1 / (4 * parts)) if parts > 1 else []
-    top = df.agg(F.max(key)).first()[0]
-    if top is None:
+    # These are rounded numbers, so the greatest key of each range between them is taken as its border.
+    below = F.size(F.filter(F.array(*[F.lit(b) for b in sorted(set(borders))]), lambda b: b < F.col(key).cast("double"))) \
+        if borders else F.lit(0)
+    borders = sorted(r[1] for r in df.where(F.col(key).isNotNull()).groupBy(below.alias("range")).agg(F.max(key)).collect())
+    if not borders:
         return df.withColumn(out, F.lead(value).over(Window.orderBy(key))) if df.isEmpty() else \
             df.withColumn(out, F.col(value))
-    borders = sorted({int(b) for b in borders} | {int(top)})
     step = max(1, int(len(borders) ** 0.5))
     below = lambda keys: F.size(F.filter(keys, lambda b: b < F.col(key)))
     coarse = below(F.array(*[F.lit(b) for b in borders[step - 1::step]])) * step
