@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("order_log", "tier_log", "placed_orders", "tier_updates", "customer_roster")
+TABLES = ("order_log", "tier_log", "placed_orders", "tier_updates", "customer_roster", "surge_orders",
+          "surge_tiers")
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

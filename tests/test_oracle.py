@@ -6,9 +6,11 @@ import pytest
 
 from conftest import data_dir
 from oracle import compare, connect
-from tidejoin.plans import enrichment, event_time, logs, profiles, tiers
+from tidejoin.plans import enrichment, event_time, logs, operations, profiles, tiers
 
 CASES = {
+    "orders_around_tier_changes": (operations.orders_around_tier_changes,
+                                   operations.ORDERS_AROUND_TIER_CHANGES_SQL),
     "window_join_inner": (enrichment.window_join_inner, enrichment.WINDOW_JOIN_INNER_SQL),
     "window_join_left": (enrichment.window_join_left, enrichment.WINDOW_JOIN_LEFT_SQL),
     "window_join_full": (enrichment.window_join_full, enrichment.WINDOW_JOIN_FULL_SQL),

@@ -60,6 +60,13 @@ def resolve_unknown_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(*RESULT_COLUMNS, "known_at")
 
 
+def arrival_bucket(orders: DataFrame) -> dt.timedelta:
+    """The range of arrival numbers, as a time span, that one task looks up when these are the time axis of a join."""
+    lo, hi, n = orders.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+    # Arrival numbers have gaps, so the range follows from the number of orders too.
+    return dt.timedelta(microseconds=((hi or 0) - (lo or 0)) // math.ceil((n + 1) / ORDERS_AT_ONCE) + 1)
+
+
 def late_tier_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that got another tier on arrival than the one their customer held at the order's time.
 
@@ -69,14 +76,11 @@ def late_tier_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived = lambda df: df.withColumn("arrived", F.timestamp_micros("seq"))  # arrival order as a time axis
     orders = arrived(read_table(spark, data_dir, "surge_orders"))
     changes = arrived(read_table(spark, data_dir, "surge_tiers"))
-    lo, hi, n = orders.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
-    # Arrival numbers have gaps, so the share of their range that one task looks up follows from both.
-    bucket = dt.timedelta(microseconds=((hi or 0) - (lo or 0)) // math.ceil((n + 1) / ORDERS_AT_ONCE) + 1)
     fields = ["seq", "order_id", "customer_id", "product_id", "amount", "timestamp"]
     with_tier = lambda kept, name: lambda o, c: [*[o.getField(f).alias(f) for f in kept],
                                                  fill_unmatched(c.getField("tier")).alias(name)]
     given = table_join(orders, changes, "customer_id", time="arrived", result_source="record_ts",
-                       bucket=bucket, joiner=with_tier(fields, "given_tier"))
+                       bucket=arrival_bucket(orders), joiner=with_tier(fields, "given_tier"))
     both = table_join(given, changes, "customer_id", joiner=with_tier([*fields, "given_tier"], "right_tier"))
     root = scratch_root(spark, "late-tier-corrections")
     both.where(F.col("given_tier") != F.col("right_tier")).write.parquet(f"{root}/rows")
