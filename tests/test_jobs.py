@@ -11,7 +11,9 @@ import pytest
 
 from conftest import data_dir, utc
 from plain_rules import ORDER_FIELDS, TIER_FIELDS, check
-from tidejoin.plans import jobs
+from tidejoin.plans import inputs, jobs, logs
+from tidejoin.session import scratch_root
+from tidejoin.sources.logs import read_log
 from tidejoin.sources.tables import read_table
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -86,3 +88,22 @@ def test_stream_stream_jobs_nest(spark, folder):
         assert set(v) == {"order", "customer"}
         side = v["order"] or v["customer"]
         assert r["key"] == side["customerId"]
+
+
+def test_a_batch_job_writes_its_result_log_and_quarantine(spark, folder):
+    root = scratch_root(spark, "batch-job")
+    logs_read = [inputs.order_log(spark, folder), inputs.tier_log(spark, folder)]
+    paths = jobs.batch_job(spark, *logs_read, "stream-table-left", root)
+    positions = defaultdict(list)
+    for r in read_log(spark, paths["output"]).orderBy("partition", "offset").collect():
+        positions[r["partition"]].append((r["offset"], r["record_ts"]))
+    for rows in positions.values():
+        assert [offset for offset, _ in rows] == list(range(len(rows)))
+        assert [t for _, t in rows] == sorted(t for _, t in rows)
+    bad = spark.read.parquet(paths["quarantine"])
+    for topic, query in (("orders", logs.quarantine_order_log), ("customers", logs.quarantine_tier_log)):
+        want = query(spark, folder).select("partition", "offset", "key", "value", "record_ts", "error").collect()
+        got = bad.where(f"topic = '{topic}'").select("partition", "offset", "key", "value", "record_ts", "error").collect()
+        assert Counter(got) == Counter(want) and want
+    with pytest.raises(Exception, match="invalid record in orders"):
+        jobs.batch_job(spark, *logs_read, "stream-table-left", f"{root}/strict", on_error="fail")

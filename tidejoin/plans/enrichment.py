@@ -388,8 +388,8 @@ WHERE c.seq IS NOT NULL OR o.record_ts + INTERVAL 10 SECOND < h.horizon
 
 def result_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, the record-time gap between consecutive enriched-order results."""
-    rows = enriched_orders(spark, data_dir, with_seq=True).select(
-        "customer_id", "order_id", "seq", "record_ts")
+    # The join gives one result for each order record, so the orders alone tell the gaps.
+    rows = placed_orders(spark, data_dir).select("customer_id", "order_id", "seq", "record_ts").distinct()
     rows = with_neighbor(rows, "customer_id", ["record_ts"], time="record_ts", order="seq")
     gap = ((micros("record_ts") - micros("prev_record_ts")) / F.lit(1000)).cast("bigint")
     return rows.select("customer_id", "order_id", "seq", "record_ts", gap.alias("gap_ms"))

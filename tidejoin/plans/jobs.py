@@ -1,9 +1,9 @@
 """The five customer-orders jobs, from raw logs to an output log, in batch form.
 
-Each job decodes both raw logs (invalid records skipped, or the job stopped with
-``on_error="fail"``), keys orders by customer, joins them to tier changes and writes
-JSON records keyed by order id (the outer job: by customer id). The streaming form of
-each job, with a name, checkpoint and resume, is :func:`tidejoin.streaming.jobs.run_job`.
+Each job decodes both raw logs (invalid records go to its quarantine, or stop it with
+``on_error="fail"``), keys orders by customer, joins them to tier changes and appends
+JSON records keyed by order id (the outer job: by customer id) to its result log. The streaming form of
+each job, with a checkpoint and resume, is :func:`tidejoin.streaming.jobs.run_job`.
 
 Records are identified by (partition, offset); the decoded ``seq`` is the offset.
 """
@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidejoin.functions.orders import customer_order, pair
-from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD,
-                                     encode_pair, encode_value)
+from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD, WireRecord, decode,
+                                     encode_pair, encode_value, validate)
 from tidejoin.operators.event_time import with_stream_time
 from tidejoin.operators.joins import table_join, window_join
-from tidejoin.plans.inputs import decoded_orders, decoded_tiers, order_log
+from tidejoin.plans.inputs import decoded_orders, decoded_tiers, order_log, tier_log
+from tidejoin.session import scratch_root
+from tidejoin.sources.logs import read_log, topic_name
+from tidejoin.sources.tables import split_table
+from tidejoin.streaming.jobs import job_paths
+from tidejoin.streaming.log_sink import append_batch
 
 JOB_PREFIX = "customer-orders-"
 JOBS = ("stream-stream-inner", "stream-stream-left", "stream-stream-outer",
@@ -30,11 +35,9 @@ JOIN_WINDOW = "10 seconds"
 
 
 def enrich(orders: DataFrame, changes: DataFrame, kind: str,
-           window: str = JOIN_WINDOW, time: str = "record_ts",
-           order_keys: DataFrame | None = None) -> DataFrame:
+           window: str = JOIN_WINDOW, time: str = "record_ts") -> DataFrame:
     """Run one job's join on decoded frames; returns the output log rows
-    (``key``, ``value``, ``record_ts``). ``order_keys`` optionally gives the as-of join
-    a cheap superset of the orders' (customer_id, time) pairs."""
+    (``key``, ``value``, ``record_ts``)."""
     if kind.startswith("stream-stream-"):
         how = {"inner": "inner", "left": "left", "outer": "full"}[kind.rsplit("-", 1)[1]]
         if how == "full":
@@ -48,26 +51,55 @@ def enrich(orders: DataFrame, changes: DataFrame, kind: str,
         how = kind.rsplit("-", 1)[1]
         rows = table_join(orders, changes, "customer_id", how=how, lookup="as_of", time=time,
                           stream_id=RECORD_IDS, change_order=CHANGE_ORDER,
-                          joiner=customer_order, result_source="record_ts",
-                          stream_keys=order_keys)
+                          joiner=customer_order, result_source="record_ts")
     else:
         raise ValueError(f"unknown job {kind!r}")
     return rows.select(F.col("order_id").alias("key"),
                        encode_value(CUSTOMER_ORDER_RECORD).alias("value"), "record_ts")
 
 
-def raw_order_keys(log: DataFrame) -> DataFrame:
-    """Customer id and record time of every raw order record, read with a streaming
-    JSON path lookup instead of a full decode; a superset of the valid orders' keys."""
-    return log.select(F.get_json_object("value", "$.customerId").alias("customer_id"),
-                      "record_ts")
+def decoded_once(log: DataFrame, record: WireRecord, path: str, on_error: str,
+                 source: str) -> tuple[DataFrame, DataFrame | None]:
+    """Decode a log into tables below ``path``: its valid records, and the invalid ones with their reason.
 
-
-def customer_orders_job(spark: SparkSession, data_dir: str, kind: str,
-                        on_error: str = "skip") -> DataFrame:
-    orders = decoded_orders(spark, data_dir, on_error)
-    changes = decoded_tiers(spark, data_dir, on_error)
-    return enrich(orders, changes, kind, order_keys=raw_order_keys(order_log(spark, data_dir)))
+    Joins read their inputs several times, and decoding costs more than anything else they do.
+    """
+    if on_error == "fail":
+        decode(log, record, on_error, source=source).write.parquet(path)
+        return log.sparkSession.read.parquet(path), None
+    checked = validate(log, record)
+    raw = [F.when(F.col("error").isNotNull(), F.col(c)).alias(c) for c in ("key", "value")]
+    fields = [f.column for f in record.fields]
+    rows = split_table(checked.select(*fields, "record_ts", "partition", F.col("offset").alias("seq"), *raw, "error",
+                                      F.col("error").isNull().alias("valid")), "valid", path)
+    return (rows.where("valid").select(*fields, "record_ts", "partition", "seq"),
+            rows.where("NOT valid").select("partition", F.col("seq").alias("offset"), "key", "value", "record_ts", "error"))
+
+
+def batch_job(spark: SparkSession, orders_log: DataFrame, tiers_log: DataFrame, kind: str, root: str,
+              on_error: str = "skip") -> dict[str, str]:
+    """Run a job once over two whole logs, under its name below ``root``.
+
+    Returns its folders: ``output`` is its result log, ``quarantine`` holds the invalid records of both inputs.
+    """
+    name = f"{JOB_PREFIX}{kind}"
+    paths = job_paths(root, name)
+    paths["output"] = f"{paths['sink']}/{topic_name(name)}"
+    orders, bad_orders = decoded_once(orders_log, ORDER_RECORD, f"{paths['table']}/orders", on_error, "orders")
+    changes, bad_changes = decoded_once(tiers_log, TIER_RECORD, f"{paths['table']}/customers", on_error, "customers")
+    if on_error == "skip":
+        (bad_orders.select(F.lit("orders").alias("topic"), "*")
+         .unionByName(bad_changes.select(F.lit("customers").alias("topic"), "*"))
+         .dropDuplicates(["topic", "partition", "offset"]).write.parquet(paths["quarantine"]))
+    append_batch(enrich(orders, changes, kind), 0, paths["output"])
+    return paths
+
+
+def customer_orders_job(spark: SparkSession, data_dir: str, kind: str, on_error: str = "skip") -> DataFrame:
+    """What a job writes to its result log for the logs of a data folder."""
+    paths = batch_job(spark, order_log(spark, data_dir), tier_log(spark, data_dir), kind,
+                      scratch_root(spark, "batch-jobs"), on_error)
+    return read_log(spark, paths["output"]).select("key", "value", "record_ts")
 
 
 def customer_orders_stream_stream_inner(spark: SparkSession, data_dir: str) -> DataFrame:

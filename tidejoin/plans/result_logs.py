@@ -15,7 +15,7 @@ from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_R
 from tidejoin.operators.joins import next_change_join, table_join, window_join
 from tidejoin.operators.tables import committed_versions
 from tidejoin.plans.inputs import decoded_orders, decoded_tiers, order_log, placed_orders, tier_log, tier_updates
-from tidejoin.plans.jobs import CHANGE_ORDER, JOBS, RECORD_IDS, customer_orders_stream_table_left
+from tidejoin.plans.jobs import CHANGE_ORDER, JOBS, RECORD_IDS, batch_job
 from tidejoin.session import scratch_root
 from tidejoin.sources.logs import publish, read_log, write_log
 from tidejoin.sources.tables import read_table
@@ -48,8 +48,8 @@ def resolve_unknown_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first job writes its result log; this one reads it, so each row keeps its position there.
     """
-    log = f"{scratch_root(spark, 'resolve-unknown')}/customer-orders-stream-table-left-topic"
-    append_batch(customer_orders_stream_table_left(spark, data_dir), 0, log)
+    log = batch_job(spark, order_log(spark, data_dir), tier_log(spark, data_dir), "stream-table-left",
+                    scratch_root(spark, "resolve-unknown"))["output"]
     unknown = decoded_results(read_log(spark, log)).where(F.col("customer_tier") == UNKNOWN_TIER)
     kept = [c for c in RESULT_COLUMNS if c not in ("customer_tier", "record_ts")]
     found = next_change_join(

@@ -7,8 +7,7 @@ written is recognised by position and not written again.
 
 Small files below ``_positions`` in the log folder (hidden from readers) hold the next offset of every
 partition before and after each batch. Several writers may append to one log, one at a time, each
-counting its own batches. A partition is one sequence, as in a message broker, so one task
-numbers it; more partitions spread the work.
+counting its own batches.
 """
 
 from __future__ import annotations
@@ -19,8 +18,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidejoin.operators.common import bucket_of
 from tidejoin.sources.logs import DEFAULT_PARTITIONS, key_partition, read_log, write_log
 
+HOUR = 3_600_000_000  # microseconds
+NO_HOUR = -2**62  # records without a time come first
+
 
 class Positions:
     """The next offset of each partition of a log folder, before and after each batch of a writer."""
@@ -73,14 +76,22 @@ class Positions:
 
 
 def with_positions(rows: DataFrame, following: dict[int, int], partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """``key, value, record_ts`` with ``partition`` and ``offset``, counting on from ``following``."""
+    """``key, value, record_ts`` with ``partition`` and ``offset``, counting on from ``following``.
+
+    Each hour of a partition is numbered on its own, after the number of records in the hours before it.
+    """
     start = F.lit(0).cast("long")
     if following:
         starts = F.create_map(*[F.lit(x) for pair in following.items() for x in pair])
         start = F.coalesce(starts[F.col("partition")].cast("long"), start)
-    order = Window.partitionBy("partition").orderBy("record_ts", "key", "value")
-    return (rows.select("key", "value", F.coalesce(key_partition("key", partitions), F.lit(0)).alias("partition"), "record_ts")
-            .withColumn("offset", start + F.row_number().over(order) - 1))
+    placed = rows.select("key", "value", F.coalesce(key_partition("key", partitions), F.lit(0)).alias("partition"),
+                         "record_ts", F.coalesce(bucket_of("record_ts", HOUR), F.lit(NO_HOUR)).alias("hour"))
+    hours = Window.partitionBy("partition").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("partition", "hour").agg(F.count("*").alias("n")).select(
+        "partition", "hour", F.coalesce(F.sum("n").over(hours), F.lit(0)).alias("before"))
+    order = Window.partitionBy("partition", "hour").orderBy("record_ts", "key", "value")
+    return (placed.join(before, ["partition", "hour"])
+            .withColumn("offset", start + F.col("before") + F.row_number().over(order) - 1).drop("hour", "before"))
 
 
 def append_batch(rows: DataFrame, batch: int, log: str, partitions: int = DEFAULT_PARTITIONS,
@@ -91,6 +102,7 @@ def append_batch(rows: DataFrame, batch: int, log: str, partitions: int = DEFAUL
     if positions.done(batch):
         return
     again, following = positions.begin(batch)
+    rows = rows.select("key", "value", "record_ts").persist()
     placed = with_positions(rows, following, partitions).persist()
     counts = placed.groupBy("partition").count().collect()  # at most one row for each partition
     new = placed
@@ -101,6 +113,7 @@ def append_batch(rows: DataFrame, batch: int, log: str, partitions: int = DEFAUL
     if counts:
         write_log(new, log)
     placed.unpersist()
+    rows.unpersist()
     positions.commit(batch, following | {r["partition"]: following.get(r["partition"], 0) + r["count"] for r in counts})
 
 
