@@ -250,6 +250,21 @@ def test_drawn_tokens_meet_all_targets(spark):
         assert (drawn / drawn.sum()).to_numpy() == pytest.approx((real / real.sum()).to_numpy(), rel=0.01)
 
 
+def test_given_targets_are_met(spark):
+    # Made-up documents; the targets turn the real shares around.
+    df = spark.createDataFrame([(i, prose(i, 30), [None, "en", "de", "fr"][i * 7 % 4], "ab"[i % 5 == 0]) for i in range(600)],
+                               "doc_id long, text string, lang string, source string")
+    want = {"source": {"a": 0.3, "b": 0.7}, "lang": {None: 0.1, "fr": 0.5, "absent": 0.2}}
+    out = mixing.with_chances(df, targets=want).select("record.source", "record.lang", "tokens", "chance").toPandas()
+    drawn = out["tokens"] * out["chance"] / (out["tokens"] * out["chance"]).sum()
+    assert drawn.groupby(out["source"]).sum().to_dict() == pytest.approx(want["source"], rel=0.01)
+    by_lang = drawn.groupby(out["lang"].fillna("none")).sum()
+    assert (by_lang["none"], by_lang["fr"]) == pytest.approx((0.1, 0.5), rel=0.01)
+    assert by_lang["en"] == pytest.approx(0.2, rel=0.05) and by_lang["de"] == pytest.approx(0.2, rel=0.05)
+    with pytest.raises(ValueError, match="leave nothing"):
+        mixing.with_chances(df, targets={"source": {"a": 1.0}})
+
+
 def test_toxicity_knows_misspellings_and_long_texts():
     # Made-up training texts; the words stand for insults.
     rng = random.Random(0)

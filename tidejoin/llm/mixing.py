@@ -6,7 +6,9 @@ The ratio of a cell's raked weight to its real one is the chance at which its do
 drawn, up to one common factor. The factor gives the cell with the highest ratio a chance of 1, so no
 chance is cut off and the drawn tokens are expected to meet every target.
 
-Targets are the real shares, tempered: an exponent below 1 gives rare values more weight.
+Targets can be given, as shares of all tokens: ``{"source": {"web": 0.3}, "lang": {"de": 0.2, None: 0.01}}``. Values
+without one divide what is left by their real shares, tempered: an exponent below 1 gives rare values
+more weight. A target for a value that does not occur is shared out among the others.
 Topics are regions of word space: documents that share many long words fall in one.
 
 Null sources and languages are values of their own. Documents without words weigh one token.
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 from tidejoin.llm.blocks import small_batches, span_hasher, sums_between, text_blocks, word_spans
 from tidejoin.llm.tables import documents
 
+Targets = dict[str, dict[str | int | None, float]]  # by margin, then by value
+
 TEMPER = 0.7
 TOPIC_PLANES = 3  # 2**3 topics
 LONG_WORD = 8  # bytes; shorter words say more about the language than about the topic
@@ -61,27 +65,53 @@ def with_topics(df: DataFrame, text: str = "text") -> DataFrame:
     return whole.mapInArrow(run, f"record {whole.schema[0].dataType.simpleString()}, topic int, tokens long")
 
 
-def rake(cells: DataFrame, margins: list[str], temper: float = TEMPER, sweeps: int = SWEEPS) -> DataFrame:
+def rake(cells: DataFrame, margins: list[str], temper: float = TEMPER, sweeps: int = SWEEPS,
+         targets: Targets | None = None) -> DataFrame:
     """Add ``ratio``, the raked weight over the real one, to a table of cells with their ``tokens``."""
     of = lambda value, margin: F.sum(value).over(Window.partitionBy(margin))
-    share = cells.select("*", *[F.pow(of("tokens", m), F.lit(temper)).alias(f"to_{m}") for m in margins],
+
+    def given(margin: str) -> Column:
+        target = F.lit(None).cast("double")
+        for value, share in (targets or {}).get(margin, {}).items():
+            if not share > 0:
+                raise ValueError(f"the target of {value!r} must be above 0")
+            target = F.when(F.col(margin).eqNullSafe(F.lit(value)), F.lit(float(share))).otherwise(target)
+        return target
+
+    share = cells.select("*", *[given(m).alias(f"given_{m}") for m in margins],
+                         *[F.pow(of("tokens", m), F.lit(temper)).alias(f"own_{m}") for m in margins],
                          *[(F.col("tokens") / of("tokens", m)).alias(f"in_{m}") for m in margins]).checkpoint()
-    sums = share.agg(*[F.sum(F.col(f"to_{m}") * F.col(f"in_{m}")).alias(m) for m in margins]).first()
+    sums = share.agg(*[F.sum(F.col(f"given_{m}") * F.col(f"in_{m}")).alias(f"given_{m}") for m in margins],
+                     *[F.sum(F.when(F.col(f"given_{m}").isNull(), F.col(f"own_{m}") * F.col(f"in_{m}"))).alias(f"own_{m}")
+                       for m in margins]).first()
+    for m in margins:
+        known, rest = sums[f"given_{m}"] or 0.0, sums[f"own_{m}"]
+        if rest and known >= 1:
+            raise ValueError("the targets leave nothing for values without one")
+        share = share.withColumn(f"to_{m}", F.coalesce(F.col(f"given_{m}") / F.lit(1.0 if rest else known or 1.0),
+                                                       F.col(f"own_{m}") * F.lit((1 - known) / (rest or 1.0))))
     fitted = share.withColumn("weight", F.col("tokens").cast("double"))
     for sweep in range(sweeps):
         for m in margins:
-            fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"to_{m}") / F.lit(sums[m]) / of("weight", m))
+            fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"to_{m}") / of("weight", m))
         if sweep % 4 == 3:
             fitted = fitted.checkpoint()  # keeps the plan short
     return fitted.select(*cells.columns, (F.col("weight") / F.col("tokens")).alias("ratio"))
 
 
-def with_chances(df: DataFrame, source: str = "source", lang: str = "lang", text: str = "text") -> DataFrame:
-    """Return each row as struct ``record`` with its ``topic``, ``tokens`` and ``chance`` of being drawn."""
+def with_chances(df: DataFrame, source: str = "source", lang: str = "lang", text: str = "text",
+                 targets: Targets | None = None) -> DataFrame:
+    """Return each row as struct ``record`` with its ``topic``, ``tokens`` and ``chance`` of being drawn.
+
+    ``targets`` are for ``source``, ``lang`` and ``topic``.
+    """
+    names = {"source": "s", "lang": "l", "topic": "t"}
+    targets = {names[margin]: shares for margin, shares in (targets or {}).items()}
     rows = with_topics(df, text)
     rows = rows.select("record", F.col(f"record.{source}").alias("s"), F.col(f"record.{lang}").alias("l"),
                        F.col("topic").alias("t"), "tokens")
-    cells = rake(rows.groupBy("s", "l", "t").agg(F.sum("tokens").alias("tokens")), ["s", "l", "t"]).checkpoint()
+    cells = rake(rows.groupBy("s", "l", "t").agg(F.sum("tokens").alias("tokens")), ["s", "l", "t"],
+                 targets=targets).checkpoint()
     size, top = cells.agg(F.count("*"), F.max("ratio")).first()
     cells = cells.select(F.struct("s", "l", "t").alias("cell"), (F.col("ratio") / F.lit(top or 1.0)).alias("chance"))
     same = F.struct(rows.s, rows.l, rows.t).eqNullSafe(cells.cell)
@@ -94,9 +124,9 @@ def draw(key: Column, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
-def sample_mixture(df: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def sample_mixture(df: DataFrame, key: str = "doc_id", seed: int = 0, targets: Targets | None = None) -> DataFrame:
     """The rows of ``df`` that are drawn."""
-    return with_chances(df).filter(draw(F.col(f"record.{key}"), seed) < F.col("chance")).select("record.*")
+    return with_chances(df, targets=targets).filter(draw(F.col(f"record.{key}"), seed) < F.col("chance")).select("record.*")
 
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
