@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidejoin.operators.event_time import drop_late
+from tidejoin.operators.joins import window_join
 from tidejoin.plans import enrichment, event_time, jobs, logs, streaming, tiers
 from tidejoin.sources.tables import read_table
 from tidejoin.session import scratch_root
 from tidejoin.sources.logs import read_log
-from tidejoin.streaming.jobs import (job_paths, job_query, run_job, run_until_done, start,
+from tidejoin.streaming.jobs import (end_inputs, job_paths, job_query, run_job, run_until_done, start,
                                      stream_anchored_windows, stream_folder)
 
 FOLDER = data_dir("sf0.001")
@@ -71,6 +72,28 @@ def test_stream_full_window_join_keeps_every_order(spark, many_files):
         enrichment.window_join_full(spark, FOLDER))
 
 
+def test_stream_full_window_join_spreads_a_busy_customer(spark):
+    # Made-up records of one customer: an order each minute, and a change 10 s, 11 s or 0 s after it.
+    root = scratch_root(spark, "busy-customer-full")
+    minutes = spark.range(600)
+    orders = minutes.selectExpr("'C1' customer_id", "id seq", "timestamp_seconds(id * 60 + 5) record_ts")
+    changes = minutes.selectExpr("'C1' customer_id", "id seq",
+                                 "timestamp_seconds(id * 60 + 5 + element_at(array(10, 11, 0), int(id % 3) + 1)) record_ts")
+    schema = "customer_id STRING, seq LONG, record_ts TIMESTAMP"
+    for df, folder in ((orders, "orders"), (changes, "changes")):
+        df.unionByName(df.where("seq < 9")).coalesce(1).write.parquet(f"{root}/{folder}")  # the first nine come twice
+    end_inputs(spark, [f"{root}/orders", f"{root}/changes"], [schema] * 2, ["record_ts"] * 2)
+    run_until_done(window_join(
+        stream_folder(spark, f"{root}/orders", schema), stream_folder(spark, f"{root}/changes", schema), "customer_id",
+        how="full", joiner=lambda o, c: [o.getField("seq").alias("o"), c.getField("seq").alias("c")]),
+        "busy-customer-full", f"{root}/out", f"{root}/checkpoint")
+    out = spark.read.parquet(f"{root}/out").where("coalesce(o, c) IS NOT NULL")
+    lone = [i for i in range(600) if i % 3 == 1]
+    assert Counter((r["o"], r["c"]) for r in out.collect()) == Counter(
+        [(i, i) for i in range(600) if i % 3 != 1] + [(i, None) for i in lone] + [(None, i) for i in lone])
+    assert out.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_stream_queries_lose_nothing_when_tables_have_many_files(spark, many_files):
     assert bag(streaming.streaming_current_tier_join(spark, many_files)) == bag(
         enrichment.current_tier_join_left(spark, FOLDER))
