@@ -94,6 +94,13 @@ def test_stream_full_window_join_spreads_a_busy_customer(spark):
     assert out.select(F.input_file_name()).distinct().count() > 1
 
 
+def test_late_drop_counts_are_the_same_for_each_join(spark):
+    dropped = {(r["join"], r["batch_id"]): r["n"] for r in streaming.streaming_late_drop_counts(spark, FOLDER).groupBy(
+        "join", "batch_id").agg(F.sum("rows_dropped").alias("n")).collect()}
+    batches = {b for _, b in dropped}
+    assert all(len({dropped[how, b] for how in ("inner", "left", "full")}) == 1 for b in batches)
+
+
 def test_stream_queries_lose_nothing_when_tables_have_many_files(spark, many_files):
     assert bag(streaming.streaming_current_tier_join(spark, many_files)) == bag(
         enrichment.current_tier_join_left(spark, FOLDER))
