@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -124,3 +125,12 @@ def test_roster_table_merge_in_place(spark, folder):
     want = tiers.merge_tier_changes_into_roster(spark, folder)
     assert Counter(tuple(r[c] for c in cols) for r in final.collect()) == Counter(
         tuple(r[c] for c in cols) for r in want.collect())
+
+
+@pytest.mark.parametrize("query", [
+    enrichment.tier_revenue_daily,
+])
+def test_as_of_join_holds_each_record_once_in_a_task(spark, query):
+    # Copies go in the sorted window; an aggregate by whole records would keep a second set of them in memory.
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window [" in plan and not re.search(r"Aggregate \[[^\]]*__l#", plan)
