@@ -132,6 +132,7 @@ def test_roster_table_merge_in_place(spark, folder):
     enrichment.asof_tier_join_left,
     enrichment.asof_tier_join_by_payload_time,
     enrichment.approx_amount_quantiles_by_tier,
+    enrichment.encode_customer_orders,
 ])
 def test_as_of_join_holds_each_record_once_in_a_task(spark, query):
     # Copies go in the sorted window; an aggregate by whole records would keep a second set of them in memory.
