@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -133,6 +134,7 @@ def test_roster_table_merge_in_place(spark, folder):
     enrichment.asof_tier_join_by_payload_time,
     enrichment.approx_amount_quantiles_by_tier,
     enrichment.encode_customer_orders,
+    partial(enrichment.enriched_orders, with_seq=True),
 ])
 def test_as_of_join_holds_each_record_once_in_a_task(spark, query):
     # Copies go in the sorted window; an aggregate by whole records would keep a second set of them in memory.
