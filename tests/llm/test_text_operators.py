@@ -201,9 +201,21 @@ def test_piece_draws_follow_the_lattice():
     assert share == pytest.approx(0.3 / 0.55, abs=0.02)
 
 
+def spark_row(df, character, times):
+    return df.sparkSession.createDataFrame([(character, times)], "next string, times int")
+
+
 def test_perplexity_figures_equal_plain_counts(docs, rows, none):
     model = perplexity.train(docs)
-    assert np.exp(model.log_probability.reshape(-1, 64)).sum(1) == pytest.approx(1, abs=1e-3)
+    # After each context, the characters that followed it and what is left to all others add up to 1.
+    followers = model.levels[-1].select(F.substring("gram", 1, 3).alias("context"), F.substring("gram", 4, 1).alias("next"))
+    every = (followers.select("context").distinct().limit(20)
+             .crossJoin(model.levels[0].select(F.col("gram").alias("next"), F.lit(1).alias("times"))
+                        .unionByName(spark_row(docs, "\u2603", perplexity.CHARACTERS - model.levels[0].count()))))
+    grams = every.select(F.concat("context", "next").alias("gram"), "context", "times")
+    sums = (grams.join(model.look_up(grams.select("gram")), "gram").groupBy("context")
+            .agg(F.sum(F.col("chance") * F.col("times")).alias("sum")).toPandas()["sum"])
+    assert len(sums) == 20 and sums.to_numpy() == pytest.approx(1, abs=1e-6)
     out = Counter((r["doc_id"], r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"])
                   for r in perplexity.with_verdict(perplexity.measure(docs, model)).collect())
     want = Counter()
@@ -220,12 +232,27 @@ def test_perplexity_figures_equal_plain_counts(docs, rows, none):
 
 def test_repeated_words_do_not_depend_on_the_next_text():
     texts = ["red green blue red green", "blue red green", "blue blue blue blue", "one two three one two three"]
-    model = perplexity.kneser_ney(np.array([1]), np.array([1]))
+    model = perplexity.Known.of([], np.zeros(0))
     for order in (texts, texts[::-1]):
         found = perplexity.text_figures(pa.array(order), model)["n_repeat_words"]
         assert dict(zip(order, found.tolist())) == dict(zip(texts, [0, 0, 4, 6]))
 
 
+def test_perplexity_tells_all_characters_apart(spark, docs):
+    # Made-up text in three scripts; the second has the first one's capitals, accents and signs exchanged.
+    text = " ".join(f"ABBA {w} Ünder смотри 漢字" for w in prose(1, 80).split())
+    swapped = text.translate(str.maketrans("ABÜти漢字", "GHÖим字漢"))
+    df = spark.createDataFrame([(1, text, "en"), (2, swapped, "en")], "doc_id long, text string, lang string")
+    known = perplexity.train(df.where("doc_id = 1"))
+    found = {r["doc_id"]: r["perplexity"] for r in perplexity.measure(df, known).collect()}
+    assert found[2] > 5 * found[1]
+
+
+def test_perplexity_does_not_depend_on_what_is_sent_to_executors(docs):
+    every, few = [perplexity.measure(docs, perplexity.train(docs, common=n)).toPandas()["perplexity"] for n in (1 << 21, 50)]
+    assert sorted(few) == pytest.approx(sorted(every), rel=1e-9)
+
+
 def test_raked_weights_meet_all_targets(spark, docs, rows, none):
     cells = spark.createDataFrame([(s, l, 10 + 7 * s * l + s) for s in range(4) for l in range(3)], "s int, l int, tokens long")
     fit = mixing.rake(cells, ["s", "l"], temper=0.5, sweeps=12).toPandas()

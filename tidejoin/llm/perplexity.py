@@ -1,12 +1,11 @@
 """Quality rules for text: base rules on words and lines, and an n-gram perplexity band.
 
-Spark counts all character 4-grams of all documents. The counts give a modified Kneser-Ney
-model, stored as sorted arrays of n-gram codes with their probabilities. A document whose
-perplexity lies outside the band usual in its language is rejected: text that is too hard to
-predict is noise, text that is too easy repeats itself.
+Spark counts all character 4-grams of all documents and fits a modified Kneser-Ney model to
+the counts. A document whose perplexity lies outside the band usual in its language is rejected:
+text that is too hard to predict is noise, text that is too easy repeats itself.
 
-Characters are grouped into 64 symbols, so a model has at most 64**4 entries however large
-the corpus is, and can be sent to every executor.
+The model grows with the corpus and stays a table. The most frequent n-grams are sent to every
+executor as sorted hash arrays; what a document has beyond them is looked up by a join.
 
 Null and empty texts have no words and fail the base rules. Null languages share a band.
 Repeated rows keep their rows, and other columns are ignored.
@@ -16,120 +15,152 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidejoin.llm.blocks import SPACE, mix, small_batches, span_hasher, sums_between, text_blocks, word_spans
 from tidejoin.llm.tables import documents
 
-ORDER, SYMBOLS = 4, 64
+ORDER = 4
+CHARACTERS = 0x110000  # a character never seen is any of these
+COMMON = 1 << 21  # n-grams sent to every executor
 MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 BAND_WIDTH = 3.0  # how many times the middle half's width the band extends beyond it
 GAP = b"\n" * (ORDER - 1)  # stands before and after each text
 
 
-def _symbol_table() -> np.ndarray:
-    """Symbols of ASCII bytes: white space, digits, each small letter, groups of capitals, punctuation."""
-    t = np.full(256, 39, np.uint32)
-    t[:33], t[10], t[ord("0"):ord("9") + 1] = 0, 1, 2
-    t[97:123] = np.arange(3, 29)
-    t[65:91] = 29 + np.arange(26) % 6
-    for i, c in enumerate(b".,!|"):
-        t[c] = 35 + i
-    return t
-
+def characters(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code point of each character of a block, and where each text begins among them."""
+    starts = (data & 0xC0) != 0x80
+    first = np.flatnonzero(starts)
+    points = data[first].astype(np.uint32)
+    wide = np.flatnonzero(points > 0x7F)
+    size = np.minimum(np.diff(np.append(first, len(data)))[wide], 4)
+    value = points[wide] & (0xFF >> (size + 1)).astype(np.uint32)
+    for k in range(1, 4):
+        more = size > k
+        value[more] = value[more] << 6 | data[first[wide[more]] + k] & 0x3F
+    points[wide] = value
+    return points, np.concatenate([[0], np.cumsum(starts)])[at]
+
+
+def gram_hashes(points: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of ORDER characters."""
+    n, h = len(points) - ORDER + 1, np.uint64(0)
+    for k in range(ORDER):
+        h = h * np.uint64(0x9E3779B97F4A7C15) + points[k:k + n]
+    return mix(h)
 
-_ASCII = _symbol_table()
 
+def gram_texts(points: np.ndarray, at: np.ndarray) -> pa.Array:
+    """The runs of ORDER characters that begin at ``at``, as strings."""
+    joined = points[at[:, None] + np.arange(ORDER)].astype("<u4").tobytes().decode("utf-32-le", "replace")
+    return pa.array([joined[i:i + ORDER] for i in range(0, len(joined), ORDER)], pa.string())
 
-def symbols(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol of each character of a block, and where each text begins among them."""
-    starts = (data & 0xC0) != 0x80
-    following = np.append(data[1:], np.uint8(0)).astype(np.uint32)
-    out = np.where(data < 0x80, _ASCII[data], 40 + (data.astype(np.uint32) * 7 + following) % 24)[starts]
-    return out, np.concatenate([[0], np.cumsum(starts)])[at]
 
-
-def gram_codes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 4-gram that ends at each character as one number, and where each text begins."""
-    s, bounds = symbols(data, at)
-    s = np.concatenate([np.full(ORDER - 1, _ASCII[10], np.uint32), s])
-    n = len(s) - ORDER + 1
-    code = np.zeros(n, np.uint32)
-    for k in range(ORDER):
-        code = code * np.uint32(SYMBOLS) + s[k:k + n]
-    return code, bounds
+@dataclass(frozen=True)
+class Known:
+    """Sorted hashes of n-grams, and the log probability of each one's last character."""
+    hashes: np.ndarray
+    logs: np.ndarray
+
+    @classmethod
+    def of(cls, grams: list[str], chances: np.ndarray) -> Known:
+        points = np.frombuffer("".join(grams).encode("utf-32-le"), np.uint32)
+        hashes = gram_hashes(points)[::ORDER] if grams else np.zeros(0, np.uint64)
+        order = np.argsort(hashes)
+        return cls(hashes[order], np.log(chances)[order])
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Log probabilities; NaN for n-grams that are not here."""
+        if not len(self.hashes):
+            return np.full(len(hashes), np.nan)
+        each, which = np.unique(hashes, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.hashes, each), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == each, self.logs[at], np.nan)[which]
 
 
 @dataclass(frozen=True)
 class Model:
-    """Per order, sorted n-gram codes with their discounted share, and sorted contexts with the share left over."""
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-
-    @cached_property
-    def log_probability(self) -> np.ndarray:
-        """The log probability of each possible 4-gram's last character, unseen ones by backing off."""
-        p = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
-        for n, ((codes, share), (context, left)) in enumerate(zip(self.grams, self.contexts), start=1):
-            rest = np.ones(SYMBOLS ** (n - 1), np.float32)
-            rest[context] = left
-            if n > 1:  # a longer context backs off to the same one without its oldest symbol
-                p = np.tile(p, (SYMBOLS, 1))
-            p *= rest[:, None]
-            p.ravel()[codes] += share
-        return np.log(p, out=p).ravel()
-
-
-def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> Model:
-    """A modified Kneser-Ney model from the counts of all 4-grams."""
-    order = np.argsort(codes)
-    codes, counts = codes[order].astype(np.int64), counts[order].astype(np.int64)
-    grams, contexts = [], []
-    for n in range(ORDER, 0, -1):
-        n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+    """Per order from 1 on, a table ``gram, n, rest, chance``, and the most frequent n-grams of the highest order.
+
+    ``chance`` is the probability of the last character after the others, and ``rest`` what
+    the context leaves to characters that never followed it.
+    """
+    levels: list[DataFrame]
+    common: Known
+
+    def look_up(self, grams: DataFrame) -> DataFrame:
+        """Add ``chance`` to a table of n-grams; those never seen back off to shorter contexts."""
+        chance = F.lit(1 / CHARACTERS)
+        for n, level in enumerate(self.levels, start=1):
+            seen = level.select(F.col("gram").alias(f"gram{n}"), F.col("chance").alias(f"chance{n}"))
+            contexts = (level.groupBy(F.substring("gram", 1, n - 1).alias(f"context{n}"))
+                        .agg(F.first("rest").alias(f"rest{n}")))
+            first = ORDER - n + 1
+            grams = (grams.join(seen, F.substring("gram", first, n) == F.col(f"gram{n}"), "left")
+                     .join(contexts, F.substring("gram", first, n - 1) == F.col(f"context{n}"), "left"))
+            chance = F.coalesce(f"chance{n}", F.coalesce(f"rest{n}", F.lit(1.0)) * chance)
+        return grams.select("gram", chance.alias("chance"))
+
+
+def kneser_ney(counts: DataFrame) -> list[DataFrame]:
+    """The tables of a modified Kneser-Ney model from ``gram, n``, the counts of all n-grams of the highest order."""
+    levels = [counts.checkpoint()]
+    for n in range(ORDER - 1, 0, -1):  # shorter n-grams count in how many longer ones they end
+        levels.append(levels[-1].groupBy(F.substring("gram", 2, n).alias("gram"))
+                      .agg(F.count("*").alias("n")).checkpoint())
+    out = []
+    for n, level in enumerate(reversed(levels), start=1):
+        n1, n2, n3, n4 = (max(1, k) for k in level.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first())
         y = n1 / (n1 + 2 * n2)
-        cut = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .1, .1, .1], [0, .9, 1.8, 2.7])
-        taken = cut[np.minimum(counts, 3)]
-        context, first = np.unique(codes // SYMBOLS, return_index=True)
-        total = np.add.reduceat(counts, first) if len(codes) else counts
-        left = (np.add.reduceat(taken, first) if len(codes) else taken) / total
-        share = (counts - taken) / np.repeat(total, np.diff(np.append(first, len(codes))))
-        grams.append((codes.astype(np.uint32), share.astype(np.float32)))
-        contexts.append((context.astype(np.uint32), left.astype(np.float32)))
-        # Shorter n-grams count in how many longer ones they end.
-        codes, counts = np.unique(codes % SYMBOLS ** (n - 1), return_counts=True)
-    return Model(grams[::-1], contexts[::-1])
-
-
-def train(docs: DataFrame, text: str = "text") -> Model:
-    """Count the 4-grams of every document and fit the model."""
+        cut = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [.1, .1, .1], [.9, 1.8, 2.7])
+        taken = F.element_at(F.array(*[F.lit(float(c)) for c in cut]), F.least("n", F.lit(3)).cast("int"))
+        context = Window.partitionBy(F.substring("gram", 1, n - 1))
+        total = F.sum("n").over(context)
+        rows = level.select("gram", "n", ((F.col("n") - taken) / total).alias("share"),
+                            (F.sum(taken).over(context) / total).alias("rest"))
+        shorter = F.lit(1 / CHARACTERS)
+        if out:
+            below = out[-1].select(F.col("gram").alias("end"), F.col("chance").alias("shorter"))
+            rows, shorter = rows.join(below, F.substring("gram", 2, n - 1) == F.col("end")), F.col("shorter")
+        out.append(rows.select("gram", "n", "rest", (F.col("share") + F.col("rest") * shorter).alias("chance")).checkpoint())
+    return out
+
+
+def train(docs: DataFrame, text: str = "text", common: int = COMMON) -> Model:
+    """Count the n-grams of every document and fit the model; about ``common`` of them go to every executor."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(SYMBOLS ** ORDER, np.uint32)
         for batch in small_batches(batches):
             for _, _, data, at in text_blocks(batch.column(0), GAP):
-                codes, times = np.unique(gram_codes(data, at)[0], return_counts=True)
-                table[codes] += times.astype(np.uint32)
-        seen = np.flatnonzero(table)
-        for part in np.array_split(seen, len(seen) // 500_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(table[part].astype(np.int64))],
-                                             names=["code", "n"])
-
-    # At most 64**4 rows of two numbers reach the caller.
-    rows = (docs.select(text).mapInArrow(count, "code int, n long")
-            .groupBy("code").agg(F.sum("n").alias("n")).toArrow())
-    return kneser_ney(rows["code"].to_numpy(), rows["n"].to_numpy())
-
-
-def text_figures(column: pa.Array, model: Model) -> dict[str, np.ndarray]:
-    """Per text: word and line counts for the base rules, and the mean log probability of its characters."""
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity")
-    parts = {k: [np.zeros(0)] for k in names}
+                points = padded(characters(data, at)[0])
+                _, first, times = np.unique(gram_hashes(points), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([gram_texts(points, first), pa.array(times.astype(np.int64))],
+                                                 names=["gram", "n"])
+
+    levels = kneser_ney(docs.select(text).mapInArrow(count, "gram string, n long")
+                        .groupBy("gram").agg(F.sum("n").alias("n")))
+    often, size = levels[-1], levels[-1].count()
+    if size > common:
+        often = often.where(F.col("n") > often.agg(F.percentile_approx("n", 1 - common / size)).first()[0])
+    rows = often.select("gram", "chance").toArrow()
+    return Model(levels, Known.of(rows["gram"].to_pylist(), rows["chance"].to_numpy()))
+
+
+def padded(points: np.ndarray) -> np.ndarray:
+    """The characters of a block after a gap, so that an n-gram ends at each of them."""
+    return np.concatenate([np.frombuffer(GAP, np.uint8), points])
+
+
+def text_figures(column: pa.Array, common: Known) -> dict[str, np.ndarray | list[pa.Array]]:
+    """Per text: word and line counts for the base rules, its length with the gap, the summed log probability
+    of the characters that ``common`` tells, and the n-grams that it does not have (``others``)."""
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "length", "log_chance")
+    parts, others = {k: [np.zeros(0)] for k in names}, []
     marks = np.zeros(256, bool)
     marks[list(b"#*$%&|<>")] = True
     for _, _, data, at in text_blocks(column, GAP):
@@ -160,26 +191,42 @@ def text_figures(column: pa.Array, model: Model) -> dict[str, np.ndarray]:
                 covered[again + k] = True
         parts["n_repeat_words"].append(np.bincount(doc[covered], minlength=texts))
 
-        codes, bounds = gram_codes(data, at)
-        parts["log_perplexity"].append(-sums_between(model.log_probability[codes], bounds) / np.diff(bounds))
-    return {k: np.concatenate(v) for k, v in parts.items()}
+        points, bounds = characters(data, at)
+        points = padded(points)
+        logs = common.look_up(gram_hashes(points))
+        other = np.flatnonzero(np.isnan(logs))
+        parts["length"].append(np.diff(bounds))
+        parts["log_chance"].append(sums_between(np.nan_to_num(logs), bounds))
+        others.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(other, bounds).astype(np.int32)),
+                                               gram_texts(points, other)))
+    return {k: np.concatenate(v) for k, v in parts.items()} | {"others": others}
 
 
 def measure(docs: DataFrame, model: Model) -> DataFrame:
-    """Return doc_id, lang and the figures of ``text_figures`` for every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """Return doc_id, lang, the word and line counts of ``text_figures`` and the perplexity of every document."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.common)
     whole = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = text_figures(batch.column(2), shared.value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *[pa.array(found[k].astype(np.int64)) for k in whole],
-                 pa.array(np.exp(found["log_perplexity"]))], names=["doc_id", "lang", *whole, "perplexity"])
+                [batch.column(0), batch.column(1), *[pa.array(found[k].astype(np.int64)) for k in (*whole, "length")],
+                 pa.array(found["log_chance"]), pa.concat_arrays([pa.array([], pa.list_(pa.string())), *found["others"]])],
+                names=["doc_id", "lang", *whole, "length", "log_chance", "others"])
 
     columns = docs.select("doc_id", "lang", "text")
-    return columns.mapInArrow(run, f"doc_id {columns.schema[0].dataType.simpleString()}, lang string, "
-                              + ", ".join(f"{k} long" for k in whole) + ", perplexity double")
+    rows = columns.mapInArrow(run, f"doc_id {columns.schema[0].dataType.simpleString()}, lang string, "
+                              + ", ".join(f"{k} long" for k in (*whole, "length"))
+                              + ", log_chance double, others array<string>")
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    log_chance = F.col("log_chance")
+    others = rows.select("row", F.explode("others").alias("gram"))
+    if not others.isEmpty():
+        chances = model.look_up(others.select("gram").distinct())
+        rest = others.join(chances, "gram").groupBy("row").agg(F.sum(F.log("chance")).alias("log_rest"))
+        rows, log_chance = rows.join(rest, "row", "left"), log_chance + F.coalesce("log_rest", F.lit(0.0))
+    return rows.select("doc_id", "lang", *whole, F.exp(-log_chance / F.col("length")).alias("perplexity"))
 
 
 def with_verdict(figures: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
