@@ -140,3 +140,11 @@ def test_as_of_join_holds_each_record_once_in_a_task(spark, query):
     # Copies go in the sorted window; an aggregate by whole records would keep a second set of them in memory.
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Window [" in plan and not re.search(r"Aggregate \[[^\]]*__l#", plan)
+
+
+@pytest.mark.parametrize("query", [enrichment.asof_tier_join_left])
+def test_as_of_join_takes_more_tasks_for_more_records(spark, monkeypatch, query):
+    monkeypatch.setattr("tidejoin.operators.common.ROWS_PER_TASK", 20)
+    records = sum(read_table(spark, data_dir("sf0.001"), t).count() for t in ("placed_orders", "tier_updates"))
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [__k0#" in plan and f", {-(-records // 20)}\n" in plan

@@ -16,7 +16,7 @@ from tidejoin.functions.orders import (UNKNOWN_TIER, customer_order, epoch_secon
 from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD, encode_pair,
                                      encode_value)
 from tidejoin.operators.anti import window_anti_join, window_match_counts
-from tidejoin.operators.common import micros, utc_day
+from tidejoin.operators.common import micros, tasks_for, utc_day
 from tidejoin.operators.event_time import with_neighbor
 from tidejoin.operators.joins import latest_by_key, table_join, window_join
 from tidejoin.plans.inputs import customer_roster, placed_orders, tier_updates
@@ -114,7 +114,7 @@ def enriched_orders(spark: SparkSession, data_dir: str, how: str = "left",
     orders, changes = placed_orders(spark, data_dir), tier_updates(spark, data_dir)
     joiner = _with_seq if with_seq else customer_order
     out = table_join(orders, changes, "customer_id", how=how, lookup="as_of", time=time,
-                     joiner=joiner, result_source="record_ts")
+                     joiner=joiner, result_source="record_ts", tasks=tasks_for(orders, changes))
     cols = ENRICHED_COLUMNS + (["seq"] if with_seq else [])
     return out.select(*cols)
 
@@ -411,6 +411,7 @@ def upsert_enriched_orders(spark: SparkSession, data_dir: str, table: str | None
     """
     from tidejoin.operators.tables import upsert_into
     rows = enriched_orders(spark, data_dir, with_seq=True)
+    rows = rows.repartition(tasks_for(placed_orders(spark, data_dir)), "order_id")
     return upsert_into(spark, table or scratch_root(spark, "enriched-orders"), rows, "order_id", order="seq")
 
 
@@ -426,8 +427,9 @@ def tier_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order count and amount per tier held at order time, each order id once
     in its latest version."""
     from tidejoin.operators.tables import merge_latest
-    rows = merge_latest(None, enriched_orders(spark, data_dir, with_seq=True), "order_id",
-                        order="seq")
+    rows = enriched_orders(spark, data_dir, with_seq=True)
+    rows = merge_latest(None, rows.repartition(tasks_for(placed_orders(spark, data_dir)), "order_id"),
+                        "order_id", order="seq")
     return (rows.groupBy(utc_day("record_ts").alias("day"), "customer_tier")
             .agg(F.count("order_id").alias("orders"), F.sum("amount").alias("amount")))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidejoin.functions.orders import customer_order, pair
 from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD, WireRecord, decode,
                                      encode_pair, encode_value, validate)
+from tidejoin.operators.common import tasks_for
 from tidejoin.operators.event_time import with_stream_time
 from tidejoin.operators.joins import table_join, window_join
 from tidejoin.plans.inputs import decoded_orders, decoded_tiers, order_log, tier_log
@@ -35,7 +36,7 @@ JOIN_WINDOW = "10 seconds"
 
 
 def enrich(orders: DataFrame, changes: DataFrame, kind: str,
-           window: str = JOIN_WINDOW, time: str = "record_ts") -> DataFrame:
+           window: str = JOIN_WINDOW, time: str = "record_ts", tasks: int | None = None) -> DataFrame:
     """Run one job's join on decoded frames; returns the output log rows
     (``key``, ``value``, ``record_ts``)."""
     if kind.startswith("stream-stream-"):
@@ -51,7 +52,7 @@ def enrich(orders: DataFrame, changes: DataFrame, kind: str,
         how = kind.rsplit("-", 1)[1]
         rows = table_join(orders, changes, "customer_id", how=how, lookup="as_of", time=time,
                           stream_id=RECORD_IDS, change_order=CHANGE_ORDER,
-                          joiner=customer_order, result_source="record_ts")
+                          joiner=customer_order, result_source="record_ts", tasks=tasks)
     else:
         raise ValueError(f"unknown job {kind!r}")
     return rows.select(F.col("order_id").alias("key"),
@@ -91,7 +92,7 @@ def batch_job(spark: SparkSession, orders_log: DataFrame, tiers_log: DataFrame,
         (bad_orders.select(F.lit("orders").alias("topic"), "*")
          .unionByName(bad_changes.select(F.lit("customers").alias("topic"), "*"))
          .dropDuplicates(["topic", "partition", "offset"]).write.parquet(paths["quarantine"]))
-    append_batch(enrich(orders, changes, kind), 0, paths["output"])
+    append_batch(enrich(orders, changes, kind, tasks=tasks_for(orders, changes)), 0, paths["output"])
     return paths
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidejoin.functions.orders import fill_unmatched
 from tidejoin.functions.wire import CUSTOMER_ORDER_RECORD, encode_value
-from tidejoin.operators.common import utc_day, utc_hour
+from tidejoin.operators.common import tasks_for, utc_day, utc_hour
 from tidejoin.operators.event_time import with_neighbor, with_stream_time
 from tidejoin.operators.joins import latest_by_key, table_join
 from tidejoin.operators.tables import committed_versions, fold_into, read_folded
@@ -107,6 +107,7 @@ def publish_days(spark: SparkSession, orders: DataFrame, changes: DataFrame, pat
     (with_stream_time(arrivals).withColumn("day", utc_day("record_ts")).withColumn("in_progress", utc_day("stream_time"))
      .drop("stream_time", "__chunk").write.parquet(f"{work}/arrivals"))
     arrivals = spark.read.parquet(f"{work}/arrivals")
+    tasks = tasks_for(arrivals)
     in_progress = arrivals.agg(F.max("in_progress")).first()[0]
     orders, changes = arrivals.where("is_order").drop("tier"), arrivals.where("NOT is_order")
 
@@ -117,9 +118,9 @@ def publish_days(spark: SparkSession, orders: DataFrame, changes: DataFrame, pat
                           & (F.col("final") | (F.col("amended") > F.col("day"))))
               .where("final OR on_time").select("seq", "customer_id", "day", "amount", "record_ts", "final", "on_time"))
     kept = ["seq", "customer_id", "day", "amount", "final", "on_time"]
-    now = table_join(orders, changes, "customer_id", joiner=lambda o, c: [
+    now = table_join(orders, changes, "customer_id", tasks=tasks, joiner=lambda o, c: [
         *[o.getField(f).alias(f) for f in kept], fill_unmatched(c.getField("tier")).alias("tier")])
-    both = table_join(now, _known_by_day(orders, changes), ["customer_id", "day"], joiner=lambda o, c: [
+    both = table_join(now, _known_by_day(orders, changes), ["customer_id", "day"], tasks=tasks, joiner=lambda o, c: [
         *[o.getField(f).alias(f) for f in [*kept, "tier"]], fill_unmatched(c.getField("tier")).alias("tier_then")])
     counted = both.select("day", "amount", F.explode(F.array(
         F.struct(F.col("tier").alias("customer_tier"), F.col("final").alias("now"), F.lit(False).alias("then")),

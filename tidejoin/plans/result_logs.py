@@ -12,6 +12,7 @@ from tidejoin.functions.orders import UNKNOWN_TIER, customer_order, fill_unmatch
 from tidejoin.functions.repair import repair
 from tidejoin.functions.wire import (CUSTOMER_ORDER_RECORD, ORDER_RECORD, TIER_RECORD, decode, encode_value,
                                      quarantine)
+from tidejoin.operators.common import tasks_for
 from tidejoin.operators.joins import next_change_join, table_join, window_join
 from tidejoin.operators.tables import committed_versions
 from tidejoin.plans.inputs import decoded_orders, decoded_tiers, order_log, placed_orders, tier_log, tier_updates
@@ -79,9 +80,10 @@ def late_tier_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["seq", "order_id", "customer_id", "product_id", "amount", "timestamp"]
     with_tier = lambda kept, name: lambda o, c: [*[o.getField(f).alias(f) for f in kept],
                                                  fill_unmatched(c.getField("tier")).alias(name)]
-    given = table_join(orders, changes, "customer_id", time="arrived", result_source="record_ts",
+    tasks = tasks_for(orders, changes)
+    given = table_join(orders, changes, "customer_id", time="arrived", result_source="record_ts", tasks=tasks,
                        bucket=arrival_bucket(orders), joiner=with_tier(fields, "given_tier"))
-    both = table_join(given, changes, "customer_id", joiner=with_tier([*fields, "given_tier"], "right_tier"))
+    both = table_join(given, changes, "customer_id", tasks=tasks, joiner=with_tier([*fields, "given_tier"], "right_tier"))
     root = scratch_root(spark, "late-tier-corrections")
     both.where(F.col("given_tier") != F.col("right_tier")).write.parquet(f"{root}/rows")
     wrong = spark.read.parquet(f"{root}/rows")
@@ -100,6 +102,7 @@ def compare_join_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = ["partition", "seq", "order_id", "customer_id"]
     own = lambda o: [o.getField(c).alias(c) for c in ids]
     held = table_join(orders, changes, "customer_id", stream_id=RECORD_IDS, change_order=CHANGE_ORDER,
+                      tasks=tasks_for(orders, changes),
                       joiner=lambda o, c: [*own(o), c.getField("tier").alias("held_tier")])
     near = (window_join(orders, changes, "customer_id", left_id=RECORD_IDS, right_id=RECORD_IDS,
                         joiner=lambda o, c: [*own(o)[:2], c.getField("tier").alias("tier")])
