@@ -142,7 +142,7 @@ def test_as_of_join_holds_each_record_once_in_a_task(spark, query):
     assert "Window [" in plan and not re.search(r"Aggregate \[[^\]]*__l#", plan)
 
 
-@pytest.mark.parametrize("query", [enrichment.asof_tier_join_left, enrichment.upsert_enriched_orders, enrichment.approx_amount_quantiles_by_tier, enrichment.asof_tier_join_by_payload_time])
+@pytest.mark.parametrize("query", [enrichment.asof_tier_join_left, enrichment.upsert_enriched_orders, enrichment.approx_amount_quantiles_by_tier, enrichment.asof_tier_join_by_payload_time, enrichment.encode_customer_orders])
 def test_as_of_join_takes_more_tasks_for_more_records(spark, monkeypatch, query):
     monkeypatch.setattr("tidejoin.operators.common.ROWS_PER_TASK", 20)
     records = sum(read_table(spark, data_dir("sf0.001"), t).count() for t in ("placed_orders", "tier_updates"))
