@@ -79,6 +79,23 @@ def test_a_change_delivered_again_does_not_bring_an_old_tier_back(spark):
     assert run(spark, root, "stream-table-left")[1] == {"O1": "GOLD", "O2": "SILVER", "O3": "SILVER"}
 
 
+def test_table_jobs_take_no_records_to_python_and_keep_tiers_between_runs(spark):
+    root = scratch_root(spark, "in-the-jvm")
+    tier(spark, root, 1, 5, "GOLD")
+    order(spark, root, 1, 4)
+    order(spark, root, 2, 6)
+    paths, first = run(spark, root, "stream-table-left")
+    assert first == {"O1": "Unknown", "O2": "GOLD"}
+    assert "Pandas" not in paths["queries"][0]._jsq.explainInternal(True)
+    # Read later, an order gets the tier known by then, unless its own batch holds one for its time.
+    tier(spark, root, 2, 3, "SILVER")
+    order(spark, root, 3, 2)
+    order(spark, root, 4, 4)
+    assert run(spark, root, "stream-table-left")[1] == first | {"O3": "GOLD", "O4": "SILVER"}
+    order(spark, root, 5, 9)
+    assert run(spark, root, "stream-table-left")[1]["O5"] == "SILVER"
+
+
 def test_an_invalid_record_delivered_again_is_set_aside_once(spark):
     root = scratch_root(spark, "bad-again")
     tier(spark, root, 1, 1, "GOLD")
