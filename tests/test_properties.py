@@ -154,3 +154,12 @@ def test_as_of_join_takes_more_tasks_for_more_records(spark, monkeypatch, query)
     records = sum(read_table(spark, data_dir("sf0.001"), t).count() for t in ("placed_orders", "tier_updates"))
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [__k0#" in plan and f", {-(-records // 20)}\n" in plan
+
+
+@pytest.mark.parametrize("query", [
+    enrichment.encode_customer_orders,
+])
+def test_changes_carried_over_hours_take_more_tasks_too(spark, monkeypatch, query):
+    monkeypatch.setattr("tidejoin.operators.common.ROWS_PER_TASK", 20)
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"RepartitionByExpression \[__k0#", plan)) == 4
