@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -331,3 +332,27 @@ def test_edit_report_digests(spark):
     half = len(text) // 2
     edited = text[:len(text) - half] + following[:half]
     assert r[0]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("step", ["pieces", "anchors"])
+def test_memory_does_not_grow_with_the_texts_of_a_batch(step):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("aeiourstln", k=rng.randint(3, 9))) for _ in range(600)) for _ in range(500)]
+    vocabulary = pieces.default_vocabulary()
+    vocabulary.trie, vocabulary.spelling, vocabulary.byte_pieces
+    batch = pa.RecordBatch.from_arrays([pa.array(range(500)), pa.array(texts), pa.array([[0]] * 500, pa.list_(pa.int64()))],
+                                       names=["version", "text", "known"])
+
+    def work() -> None:
+        if step == "pieces":
+            pieces.encode_texts(batch.column(1), np.arange(500).astype(np.uint64), vocabulary)
+        else:
+            list(repeated_strings.known_anchors(iter([batch])))
+
+    work()  # tables that are kept for later texts are made once
+    tracemalloc.start()
+    try:
+        work()
+        assert tracemalloc.get_traced_memory()[1] < {"pieces": 200e6, "anchors": 40e6}[step]
+    finally:
+        tracemalloc.stop()

@@ -31,7 +31,7 @@ from tidejoin.llm.tables import documents
 BLANK = 0xFF  # stands for a space; no byte of UTF-8 has this value
 MAX_UNIT = 40  # so that the product of a word's chances stays within a double
 BYTE_CHANCE = 1e-7  # far below any real piece
-BLOCK = 4 << 20  # words that repeat within a block share their work
+BLOCK = 1 << 19  # words that repeat within a block share their work, in three hundred times its memory
 
 
 @dataclass(frozen=True)

@@ -41,6 +41,7 @@ WIDTH = LENGTH + SIDE  # columns of a lined-up piece
 GROUP = 30_000  # pieces sorted together; anchors with more are counted
 SHARE = 4_096  # places of a common anchor that are looked up together
 SMALL_TABLE = 500_000  # anchors up to this number are sent to every executor
+BLOCK = 1 << 18  # bytes of text searched together; the search takes a hundred times as much memory
 PAD = 0xFF  # no byte of UTF-8
 
 
@@ -120,7 +121,7 @@ def known_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
         before = version[-1] if len(version) else before
         batch, version = batch.filter(pa.array(new)), version[new]
         known = batch.column(2)
-        for first, last, data, at in text_blocks(batch.column(1)):
+        for first, last, data, at in text_blocks(batch.column(1), size=BLOCK):
             doc, place, code, start, stop = anchors(data, at)
             own = np.flatnonzero(np.isin(code, np.concatenate([np.asarray(known[i].values) for i in range(first, last)])))
             yield version[first + doc[own]], data, at[doc[own]], place[own], code[own], start[own], stop[own]
@@ -136,24 +137,28 @@ def sorted_repeats(texts: DataFrame, wanted: DataFrame, group: int = GROUP) -> D
                 pa.array([raw[a:b + LENGTH] for a, b in zip(start, stop)], pa.binary())],
                 names=["version", "anchor", "place", "column", "piece"])
 
-    def sort(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates(["version", "place"])
-        sizes = group["piece"].map(len).to_numpy()
-        column, pad = group["column"].to_numpy(), bytes([PAD]) * WIDTH
-        table = np.frombuffer(b"".join(pad[:c] + piece + pad[c + n:] for c, n, piece in zip(column, sizes, group["piece"])),
-                              np.uint8).reshape(-1, WIDTH)
-        found = common_columns(table)
+    def sort(pieces: pa.Table) -> pa.Table:
+        at = pd.DataFrame({name: pieces[name].to_numpy() for name in ("version", "place")})
+        pieces = pieces.filter(pa.array(~at.duplicated()))
+        version, place, column = (pieces[name].to_numpy() for name in ("version", "place", "column"))
+        table, pad, sizes = bytearray(), bytes([PAD]) * WIDTH, []
+        for batch in pieces.select(["column", "piece"]).to_batches(max_chunksize=4_096):
+            texts = batch.column(1).to_pylist()
+            table += b"".join(pad[:c] + piece + pad[c + len(piece):] for c, piece in zip(batch.column(0).to_pylist(), texts))
+            sizes += map(len, texts)
+        del pieces
+        found = common_columns(np.frombuffer(table, np.uint8).reshape(-1, WIDTH))
         starts = np.arange(found.shape[1])
         found &= (starts >= column[:, None]) & (starts + LENGTH <= (column + sizes)[:, None])
         row, first, last = _runs(found)
-        origin = group["place"].to_numpy()[row] - SIDE
-        return pd.DataFrame({"version": group["version"].to_numpy()[row], "start": origin + first,
-                             "stop": origin + last + LENGTH})
+        origin = place[row] - SIDE
+        return pa.table({"version": version[row], "start": origin + first, "stop": origin + last + LENGTH})
 
-    groups = max(1, (wanted.agg(F.sum(F.size("sorted"))).first()[0] or 0) // group)
+    # Anchors share a group until it has a quarter of what one anchor may bring, since the sizes of groups vary.
+    groups = max(1, 4 * (wanted.agg(F.sum(F.size("sorted"))).first()[0] or 0) // group)
     pieces = texts.join(wanted.filter(F.size("sorted") > 0).select("version", "sorted"), "version").mapInArrow(
         cut, "version long, anchor long, place long, column int, piece binary")
-    return pieces.groupBy(F.pmod("anchor", F.lit(groups))).applyInPandas(sort, "version long, start long, stop long")
+    return pieces.groupBy(F.pmod("anchor", F.lit(groups))).applyInArrow(sort, "version long, start long, stop long")
 
 
 def counted_repeats(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -194,7 +199,7 @@ def repeated_ranges(df: DataFrame, text: str = "text", group: int = GROUP) -> Da
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             version = batch.column(0).to_numpy()
-            for first, _, data, at in text_blocks(batch.column(1)):
+            for first, _, data, at in text_blocks(batch.column(1), size=BLOCK):
                 doc, _, code, _, _ = anchors(data, at)
                 yield pa.RecordBatch.from_arrays([pa.array(version[first + doc]), pa.array(code)],
                                                  names=["version", "anchor"])
