@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +151,9 @@ def test_a_value_is_one_json_object_and_nothing_more(spark, value, error):
     assert row["error"] == error
     if "BRONZE" in value:
         assert row["tier"] == "BRONZE"
+
+
+def test_a_property_is_taken_from_a_record_once(spark):
+    log = spark.createDataFrame([], "key string, value string, partition int, offset long, record_ts timestamp")
+    plan = validate(log, ORDER_RECORD)._jdf.queryExecution().analyzed().toString()
+    assert len(re.findall(r"(?:variant_get\([^()]*\$\.|element_at\([^()]*, )amount\b", plan)) == 1

@@ -92,16 +92,16 @@ def timestamp_to_epoch_seconds(ts: Column) -> Column:
     return (F.unix_micros(ts).cast("decimal(38,0)") / F.lit(1000000)).cast("decimal(20,9)")
 
 
-def _parse_time(v: Column, t: Column, name: str) -> Column:
-    as_number = epoch_seconds_to_timestamp(F.try_variant_get(v, f"$.{name}", "decimal(38,18)"))
-    text = F.try_variant_get(v, f"$.{name}", "string")
+def _parse_time(v: Column, t: Column, path: str) -> Column:
+    as_number = epoch_seconds_to_timestamp(F.try_variant_get(v, path, "decimal(38,18)"))
+    text = F.try_variant_get(v, path, "string")
     as_text = F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
     return F.when(_is_number(t), as_number).when(t == "STRING", as_text)
 
 
 def parse_wire_time(v: Column, name: str = "timestamp") -> Column:
     """Timestamp of a JSON number (epoch seconds) or ISO-8601 instant text; null otherwise."""
-    return _parse_time(v, _type_of(v, name), name)
+    return _parse_time(v, _type_of(v, name), f"$.{name}")
 
 
 # Follows the value in the array that is parsed; no payload text ends a record with it.
@@ -115,10 +115,10 @@ def _in_array(value: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
 
 
-def _alone(parsed: Column) -> Column:
+def _alone(parsed: Column, kind: str = "variant") -> Column:
     """The first element, if nothing else stood in the text. A parser stops after a whole
     value and ignores the rest, so the closing element is missing where text followed."""
-    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, F.try_variant_get(parsed, "$[0]", "variant"))
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, F.try_variant_get(parsed, "$[0]", kind))
 
 
 def parse_value(value: Column) -> Column:
@@ -141,15 +141,18 @@ def validate(log: DataFrame, record: WireRecord, value: str = "value",
     raw = F.col(value)
     default = F.col(default_time) if isinstance(default_time, str) else default_time
     base = log.columns
-    d = log.withColumn("__default", default).withColumn("__a", _in_array(raw)).withColumn("__v", _alone(F.col("__a")))
-    v = F.col("__v")
-    d = d.select("*", F.map_keys(v.try_cast("map<string,variant>")).alias("__keys"),
-                 *[_type_of(v, f.json_name).alias(f"__t_{f.json_name}") for f in record.fields])
+    d = log.withColumn("__default", default).withColumn("__a", _in_array(raw))
+    # The properties are taken out once, each as a small VARIANT of its own that the later steps read.
+    d = d.withColumn("__m", _alone(F.col("__a"), "map<string,variant>"))
+    d = d.select("*", F.map_keys("__m").alias("__keys"),
+                 *[F.try_element_at("__m", F.lit(f.json_name)).alias(f"__x_{f.json_name}") for f in record.fields])
+    x = {f.json_name: F.col(f"__x_{f.json_name}") for f in record.fields}
+    d = d.select("*", *[F.schema_of_variant(x[f.json_name]).alias(f"__t_{f.json_name}") for f in record.fields])
     keys = F.col("__keys")
     allowed = F.array(*[F.lit(n) for n in record.names])
-    present = {f.json_name: F.array_contains(keys, f.json_name) for f in record.fields}
+    present = {f.json_name: x[f.json_name].isNotNull() for f in record.fields}
     times = [f for f in record.fields if f.kind == "time"]
-    d = d.select("*", *[_parse_time(v, F.col(f"__t_{f.json_name}"), f.json_name)
+    d = d.select("*", *[_parse_time(x[f.json_name], F.col(f"__t_{f.json_name}"), "$")
                         .alias(f"__p_{f.json_name}") for f in times])
     missing = F.lit(False)
     null_field = F.lit(False)
@@ -180,9 +183,9 @@ def validate(log: DataFrame, record: WireRecord, value: str = "value",
     typed = []
     for f in record.fields:
         if f.kind == "string":
-            c = F.try_variant_get(v, f"$.{f.json_name}", "string")
+            c = F.try_variant_get(x[f.json_name], "$", "string")
         elif f.kind == "number":
-            c = F.try_variant_get(v, f"$.{f.json_name}", "double")
+            c = F.try_variant_get(x[f.json_name], "$", "double")
         else:
             c = F.when(present[f.json_name], F.col(f"__p_{f.json_name}")).otherwise(
                 F.col("__default"))
