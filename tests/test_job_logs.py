@@ -6,10 +6,11 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidejoin.session import scratch_root
-from tidejoin.sources.logs import read_log
-from tidejoin.streaming import jobs
+from tidejoin.sources.logs import read_log, write_log
+from tidejoin.streaming import jobs, log_sink
 from tidejoin.streaming.jobs import run_job
 from tidejoin.streaming.log_sink import Positions, append_batch
 
@@ -127,3 +128,19 @@ def test_a_repeated_batch_keeps_its_positions(spark):
         own = sorted(o for _, p, o in out if p == partition)
         assert own == list(range(len(own)))
     assert sum(out.values()) == 8
+
+
+def test_a_batch_is_kept_once_while_its_positions_are_written(spark, tmp_path, monkeypatch):
+    kept = []
+
+    def write(rows, log):
+        kept.append(len(spark.sparkContext._jsc.getPersistentRDDs()))
+        write_log(rows, log)
+
+    monkeypatch.setattr(log_sink, "write_log", write)
+    rows = spark.range(20).selectExpr("string(id) AS key", "'{}' AS value", "timestamp_seconds(id * 600) AS record_ts")
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    append_batch(rows, 0, f"{tmp_path}/log", partitions=2)
+    assert kept == [before + 1]
+    found = read_log(spark, f"{tmp_path}/log").groupBy("partition").agg(F.sort_array(F.collect_list("offset"))).collect()
+    assert sum(len(r[1]) for r in found) == 20 and all(r[1] == list(range(len(r[1]))) for r in found)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidejoin.operators.common import bucket_of
@@ -75,6 +75,10 @@ class Positions:
         self._write(self.path(batch, "after"), following)
 
 
+def _partition(partitions: int) -> Column:
+    return F.coalesce(key_partition("key", partitions), F.lit(0)).alias("partition")
+
+
 def with_positions(rows: DataFrame, following: dict[int, int], partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """``key, value, record_ts`` with ``partition`` and ``offset``, counting on from ``following``.
 
@@ -84,7 +88,7 @@ def with_positions(rows: DataFrame, following: dict[int, int], partitions: int =
     if following:
         starts = F.create_map(*[F.lit(x) for pair in following.items() for x in pair])
         start = F.coalesce(starts[F.col("partition")].cast("long"), start)
-    placed = rows.select("key", "value", F.coalesce(key_partition("key", partitions), F.lit(0)).alias("partition"),
+    placed = rows.select("key", "value", _partition(partitions),
                          "record_ts", F.coalesce(bucket_of("record_ts", HOUR), F.lit(NO_HOUR)).alias("hour"))
     hours = Window.partitionBy("partition").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     before = placed.groupBy("partition", "hour").agg(F.count("*").alias("n")).select(
@@ -103,16 +107,15 @@ def append_batch(rows: DataFrame, batch: int, log: str, partitions: int = DEFAUL
         return
     again, following = positions.begin(batch)
     rows = rows.select("key", "value", "record_ts").persist()
-    placed = with_positions(rows, following, partitions).persist()
-    counts = placed.groupBy("partition").count().collect()  # at most one row for each partition
-    new = placed
+    new = with_positions(rows, following, partitions)
+    # At most one row for each partition; the positions themselves are worked out once, as they are written.
+    counts = rows.groupBy(_partition(partitions)).count().collect()
     if again and counts and _has_rows(spark, log):
         first = min(following.get(r["partition"], 0) for r in counts)
         there = read_log(spark, log).where(F.col("offset") >= first).select("partition", "offset")
-        new = placed.join(there, ["partition", "offset"], "left_anti")
+        new = new.join(there, ["partition", "offset"], "left_anti")
     if counts:
         write_log(new, log)
-    placed.unpersist()
     rows.unpersist()
     positions.commit(batch, following | {r["partition"]: following.get(r["partition"], 0) + r["count"] for r in counts})
 
